@@ -436,3 +436,15 @@ def low_stock_alerts(spark: SparkSession, folder: str, threshold: int = 20) -> D
     out, ckpt = _stream_paths(spark, "low_stock_alerts")
     stream_jobs.run_to_end(stream_jobs.start_append(rows, out, ckpt, trigger="available_now"))
     return spark.read.parquet(out)
+
+
+# --- planning ----------------------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from posmart.operators.forecast import demand_forecast as forecast
+    return forecast(_raw(spark, folder))
+
+
+def store_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from posmart.operators.segments import store_segments as segments
+    return segments(_raw(spark, folder))

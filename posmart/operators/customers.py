@@ -107,3 +107,54 @@ def cohort_retention(raw: DataFrame) -> DataFrame:
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
 
 
+
+
+# Reference SQL (DuckDB) stating what each customer report returns.
+_KNOWN = "FROM pos_transactions WHERE customer_id IS NOT NULL AND event_time IS NOT NULL"
+_DAY = "CAST(timezone('UTC', event_time) AS DATE)"
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = f"""
+SELECT customer_id, MIN(event_time) AS first_purchase, MAX(event_time) AS last_purchase,
+       COUNT(*) AS lines, COUNT(DISTINCT transaction_id) AS transactions,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       COUNT(DISTINCT store_id) AS stores
+{_KNOWN}
+GROUP BY customer_id
+"""
+
+CUSTOMER_RFM_SEGMENTS_SQL = f"""
+WITH r AS (SELECT customer_id, {_DAY} AS d, total_amount {_KNOWN}),
+c AS (
+  SELECT customer_id, CAST((SELECT MAX(d) + 1 FROM r) - MAX(d) AS INTEGER) AS recency_days,
+         COUNT(DISTINCT d) AS frequency,
+         CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS monetary
+  FROM r GROUP BY customer_id),
+n AS (SELECT COUNT(*) AS n FROM c)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency ASC) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary ASC NULLS FIRST) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM c
+"""
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, {_DAY} AS sale_date {_KNOWN}),
+f AS (SELECT customer_id, MIN(sale_date) AS first_day FROM d GROUP BY customer_id)
+SELECT sale_date, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE sale_date = first_day) AS new_customers,
+       COUNT(*) - COUNT(*) FILTER (WHERE sale_date = first_day) AS returning
+FROM d JOIN f ON d.customer_id = f.customer_id
+GROUP BY sale_date
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id,
+                  CAST(date_trunc('month', timezone('UTC', event_time)) AS DATE) AS month {_KNOWN}),
+c AS (SELECT customer_id, MIN(month) AS cohort_month FROM m GROUP BY customer_id),
+a AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_offset,
+             COUNT(*) AS active
+      FROM m JOIN c ON m.customer_id = c.customer_id GROUP BY ALL),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT a.cohort_month, month_offset, active, cohort_size, active / cohort_size AS retention
+FROM a JOIN s ON a.cohort_month = s.cohort_month
+"""

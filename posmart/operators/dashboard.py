@@ -56,3 +56,25 @@ def sort_rows(df: DataFrame, *keys: str, descending: bool = False) -> DataFrame:
     """Global sort on the given columns."""
     cols = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_first() for k in keys]
     return df.orderBy(*cols)
+
+
+# Reference SQL (DuckDB) for the sample query and the unfiltered dashboard widgets.
+_MONEY = "CAST(SUM(CAST(total_sales AS DECIMAL(18,2))) AS DOUBLE)"
+
+DAILY_REVENUE_BY_STORE_SQL = f"""
+SELECT store_id, sale_date, {_MONEY} AS revenue
+FROM daily_sales_summary GROUP BY ALL ORDER BY sale_date DESC NULLS LAST
+"""
+TOTAL_SALES_SQL = f"SELECT {_MONEY} AS total_sales FROM daily_sales_summary"
+TOTAL_UNITS_SQL = ("SELECT CAST(SUM(total_quantity) AS BIGINT) AS total_quantity "
+                   "FROM daily_sales_summary")
+TOTAL_STORES_SQL = "SELECT COUNT(DISTINCT store_id) AS store_count FROM daily_sales_summary"
+SALES_OVER_TIME_SQL = f"SELECT sale_date, {_MONEY} AS total_sales FROM daily_sales_summary GROUP BY ALL"
+SALES_BY_PRODUCT_SQL = (f"SELECT product_name AS product, {_MONEY} AS total_sales "
+                        "FROM daily_sales_summary GROUP BY ALL")
+SALES_BY_STORE_SQL = f"SELECT store_id, {_MONEY} AS total_sales FROM daily_sales_summary GROUP BY ALL"
+DAILY_SALES_BREAKDOWN_SQL = f"""
+SELECT sale_date, store_id, product_name AS product,
+       CAST(SUM(total_quantity) AS BIGINT) AS total_quantity, {_MONEY} AS total_sales
+FROM daily_sales_summary GROUP BY ALL
+"""

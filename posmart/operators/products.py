@@ -71,3 +71,53 @@ def product_name_conflicts(raw: DataFrame) -> DataFrame:
             .withColumn("n_ids", F.size("product_ids").cast("bigint"))
             .where(F.col("n_ids") >= 2)
             .select("product_name", "product_ids", "n_ids", "lines"))
+
+
+# Reference SQL (DuckDB) stating what each product report returns.
+LINE_TOTAL_CHECK_SQL = """
+WITH r AS (
+  SELECT transaction_id, store_id, event_time, quantity,
+         CAST(unit_price AS DECIMAL(18,2)) AS p, CAST(total_amount AS DECIMAL(18,2)) AS t
+  FROM pos_transactions
+  WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL),
+e AS (SELECT *, ROUND(CAST(quantity AS DECIMAL(12,0)) * p, 2) AS x FROM r)
+SELECT transaction_id, store_id, event_time, quantity, CAST(p AS DOUBLE) AS unit_price,
+       CAST(t AS DOUBLE) AS total_amount, CAST(x AS DOUBLE) AS expected_total,
+       CAST(t - x AS DOUBLE) AS diff
+FROM e WHERE t <> x
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM pos_transactions WHERE product_id IS NOT NULL AND unit_price IS NOT NULL),
+m AS (SELECT product_id, quantile_cont(unit_price, 0.5) AS median_price FROM r GROUP BY product_id)
+SELECT transaction_id, store_id, r.product_id, event_time, unit_price, median_price,
+       unit_price / median_price - 1 AS deviation
+FROM r JOIN m ON r.product_id = m.product_id
+WHERE abs(unit_price - median_price) > 0.5 * median_price
+"""
+
+PRICE_HISTORY_BY_PRODUCT_SQL = """
+WITH r AS (
+  SELECT product_id, event_time, unit_price FROM pos_transactions
+  WHERE product_id IS NOT NULL AND unit_price IS NOT NULL AND event_time IS NOT NULL),
+o AS (
+  SELECT *, CASE WHEN lag(unit_price) OVER w IS NULL OR lag(unit_price) OVER w <> unit_price
+            THEN 1 ELSE 0 END AS new_run
+  FROM r WINDOW w AS (PARTITION BY product_id ORDER BY event_time, unit_price)),
+g AS (
+  SELECT *, SUM(new_run) OVER (PARTITION BY product_id ORDER BY event_time, unit_price
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM o)
+SELECT product_id, MIN(event_time) AS first_seen, ANY_VALUE(unit_price) AS unit_price,
+       MAX(event_time) AS last_seen, COUNT(*) AS lines
+FROM g GROUP BY product_id, run
+"""
+
+PRODUCT_NAME_CONFLICTS_SQL = """
+SELECT product_name, list_sort(list_distinct(list(product_id))) AS product_ids,
+       COUNT(DISTINCT product_id) AS n_ids, COUNT(*) AS lines
+FROM pos_transactions
+WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+GROUP BY product_name
+HAVING COUNT(DISTINCT product_id) >= 2
+"""
