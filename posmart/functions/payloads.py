@@ -49,8 +49,13 @@ def parse_struct(text: Column, schema: T.StructType) -> Column:
 
 
 def object_keys(text: Column) -> Column:
-    """Keys of a JSON object payload; NULL for anything that is not an object."""
-    return F.when(_usable(text), F.json_object_keys(text))
+    """Keys of a JSON object payload; NULL for anything that is not a strict object.
+
+    A strict parse into a string map rejects what Spark's lenient key listing
+    would accept (single quotes, bare NaN) as well as arrays and ``null``.
+    """
+    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
+    return F.when(_usable(text), F.map_keys(as_map))
 
 
 def is_object(text: Column) -> Column:

@@ -1,0 +1,61 @@
+"""Every query with reference SQL returns the same rows as DuckDB runs of that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from posmart import entrypoints as q
+from posmart.operators import customers, dashboard, filters, marts, products, store_reports
+from tests.helpers import assert_same_rows, duck, spark_rows
+
+CASES = [
+    (q.store_daily_kpis, store_reports.STORE_DAILY_KPIS_SQL),
+    (q.category_share_by_store, store_reports.CATEGORY_SHARE_BY_STORE_SQL),
+    (q.payment_method_mix, store_reports.PAYMENT_METHOD_MIX_SQL),
+    (q.hourly_sales_profile, store_reports.HOURLY_SALES_PROFILE_SQL),
+    (q.top_products_by_store, store_reports.TOP_PRODUCTS_BY_STORE_SQL),
+    (q.top_products_daily, store_reports.TOP_PRODUCTS_DAILY_SQL),
+    (q.store_running_totals, store_reports.STORE_RUNNING_TOTALS_SQL),
+    (q.week_over_week_growth, store_reports.WEEK_OVER_WEEK_GROWTH_SQL),
+    (q.sales_rollup, store_reports.SALES_ROLLUP_SQL),
+    (q.returns_report, store_reports.RETURNS_REPORT_SQL),
+    (q.sales_anomaly_days, store_reports.SALES_ANOMALY_DAYS_SQL),
+    (q.price_history_by_product, products.PRICE_HISTORY_BY_PRODUCT_SQL),
+    (q.price_outliers, products.PRICE_OUTLIERS_SQL),
+    (q.line_total_check, products.LINE_TOTAL_CHECK_SQL),
+    (q.product_name_conflicts, products.PRODUCT_NAME_CONFLICTS_SQL),
+    (q.customer_purchase_summary, customers.CUSTOMER_PURCHASE_SUMMARY_SQL),
+    (q.customer_rfm_segments, customers.CUSTOMER_RFM_SEGMENTS_SQL),
+    (q.new_vs_returning_customers, customers.NEW_VS_RETURNING_CUSTOMERS_SQL),
+    (q.cohort_retention, customers.COHORT_RETENTION_SQL),
+    (q.refresh_sales_mart, marts.REFRESH_SALES_MART_SQL),
+    (q.refresh_sales_detail_mart, marts.REFRESH_SALES_DETAIL_MART_SQL),
+    (q.compact_sales_summary, marts.COMPACT_SALES_SUMMARY_SQL),
+    (q.migrate_compact_history, marts.MIGRATE_COMPACT_HISTORY_SQL),
+    (q.mart_drift_check, marts.MART_DRIFT_CHECK_SQL),
+    (q.daily_revenue_by_store, dashboard.DAILY_REVENUE_BY_STORE_SQL),
+    (q.dashboard_total_sales, dashboard.TOTAL_SALES_SQL),
+    (q.dashboard_total_units, dashboard.TOTAL_UNITS_SQL),
+    (q.dashboard_total_stores, dashboard.TOTAL_STORES_SQL),
+    (q.dashboard_sales_over_time, dashboard.SALES_OVER_TIME_SQL),
+    (q.dashboard_sales_by_product, dashboard.SALES_BY_PRODUCT_SQL),
+    (q.dashboard_sales_by_store, dashboard.SALES_BY_STORE_SQL),
+    (q.dashboard_daily_breakdown, dashboard.DAILY_SALES_BREAKDOWN_SQL),
+    (q.recent_raw_events, filters.RECENT_RAW_EVENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder_name, query, sql):
+    folder = f"{data_root}/{folder_name}"
+    expected = duck(folder).execute(sql).fetchall()
+    actual = spark_rows(query(spark, folder))
+    assert_same_rows(actual, expected)
+
+
+def test_daily_revenue_is_sorted_newest_first(spark, sf001):
+    dates = [r.sale_date for r in q.daily_revenue_by_store(spark, sf001).collect()]
+    known = [d for d in dates if d is not None]
+    assert known == sorted(known, reverse=True)
+    assert all(d is None for d in dates[len(known):])
