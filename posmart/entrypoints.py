@@ -50,11 +50,11 @@ def _mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sales_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder, "sale_messages")
+    return tables.spread_scan(_load(spark, folder, "sale_messages"))
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_inventory(_load(spark, folder, "inventory_messages"))
+    return parse_inventory(tables.spread_scan(_load(spark, folder, "inventory_messages")))
 
 
 def _table_name(job: str) -> str:
@@ -339,7 +339,8 @@ def stock_vs_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 
 def quarantine_inventory_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.quarantine_inventory_messages(_load(spark, folder, "inventory_messages"))
+    return feed.quarantine_inventory_messages(
+        tables.spread_scan(_load(spark, folder, "inventory_messages")))
 
 
 # --- streams --------------------------------------------------------------------------

@@ -32,6 +32,18 @@ JSON_OPTIONS = {
 BOM = "﻿"
 
 
+def hold(df: DataFrame) -> DataFrame:
+    """Keep computed columns from being re-evaluated by later filters.
+
+    Catalyst pushes a filter below the projection that computes its columns by
+    substituting their expressions, so a filter on a parsed field would parse
+    the payload again.  A predicate on a generator's output is never pushed
+    below the generator, so passing the row through a one-element ``inline``
+    keeps every parse evaluated exactly once per message.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def payload_text(value: Column | str = "value") -> Column:
     """Payload bytes decoded as UTF-8 text (NULL stays NULL)."""
     v = F.col(value) if isinstance(value, str) else value
@@ -74,9 +86,12 @@ def is_compact(text: Column, parsed: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def conform_sale(text: Column) -> list[Column]:
-    """Raw-table columns of a sales payload, for either generation."""
-    p = parse_struct(text, schemas.SALE_PAYLOAD)
+def conform_sale(text: Column, p: Column) -> list[Column]:
+    """Raw-table columns of a sales payload, for either generation.
+
+    ``p`` is the payload already parsed against :data:`schemas.SALE_PAYLOAD`
+    (see :func:`staged_sales`), so every field reads the one parse.
+    """
     compact = is_compact(text, p)
     detailed = ~compact
 
@@ -98,24 +113,36 @@ def conform_sale(text: Column) -> list[Column]:
     ]
 
 
+def staged_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with ``_text`` (decoded payload) and ``_p`` (its one parse).
+
+    The parse sits in its own projection so that Catalyst evaluates it once per
+    message; fields are then read from the materialised struct.
+    """
+    decoded = messages.select(*[F.col(c) for c in keep], payload_text("value").alias("_text"))
+    return hold(decoded.select(*[F.col(c) for c in keep], "_text",
+                               parse_struct(F.col("_text"), schemas.SALE_PAYLOAD).alias("_p")))
+
+
 def parse_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales messages to raw rows, one per message; ``keep`` carries message columns.
 
-    Decoding runs as a projection: no Python, no shuffle, and it works the same on
+    Decoding runs as projections: no Python, no shuffle, and it works the same on
     a batch and on a streaming DataFrame.
     """
-    text = payload_text("value")
-    return messages.select(*[F.col(c) for c in keep], *conform_sale(text))
+    staged = staged_sales(messages, keep)
+    return staged.select(*[F.col(c) for c in keep], *conform_sale(F.col("_text"), F.col("_p")))
 
 
 def parse_inventory(messages: DataFrame) -> DataFrame:
     """Stock-update messages to typed rows with their broker coordinates."""
-    text = payload_text("value")
-    p = parse_struct(text, schemas.INVENTORY_PAYLOAD)
-    return messages.select(
-        F.col("partition"),
-        F.col("offset"),
-        F.col("timestamp").alias("broker_time"),
+    staged = messages.select("partition", "offset", F.col("timestamp").alias("broker_time"),
+                             payload_text("value").alias("_text"))
+    staged = hold(staged.select("partition", "offset", "broker_time",
+                                parse_struct(F.col("_text"), schemas.INVENTORY_PAYLOAD).alias("_p")))
+    p = F.col("_p")
+    return staged.select(
+        "partition", "offset", "broker_time",
         p["store_id"].alias("store_id"),
         p["product"].alias("product"),
         p["product_id"].alias("product_id"),
@@ -146,15 +173,27 @@ _SALE_TYPE_PROBE = T.StructType(
 )
 
 
-def sale_rejection(text: Column) -> Column:
-    """First reason a sales payload cannot be used, or NULL when it is valid.
+def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with ``value_text``, ``_compact`` and ``reason``: the first reason the
+    payload cannot be used (not_json, missing_field, bad_type, bad_time), or NULL.
 
-    Reasons in order: not_json, missing_field, bad_type, bad_time.
+    The typed, all-text and type-probe parses and the strict object check are each
+    materialised once as columns before the checks read them.
     """
-    typed = parse_struct(text, schemas.SALE_PAYLOAD)
-    raw = parse_struct(text, _all_text(_SALE_ALL))
-    probe = parse_struct(text, _SALE_TYPE_PROBE)
-    compact = is_compact(text, typed)
+    decoded = messages.select(*[F.col(c) for c in keep], payload_text("value").alias("value_text"))
+    text = F.col("value_text")
+    staged = decoded.select(
+        *[F.col(c) for c in keep], "value_text",
+        parse_struct(text, schemas.SALE_PAYLOAD).alias("_typed"),
+        parse_struct(text, _all_text(_SALE_ALL)).alias("_raw"),
+        parse_struct(text, _SALE_TYPE_PROBE).alias("_probe"),
+        object_keys(text).alias("_keys"))
+    staged = hold(staged)
+    typed, raw, probe = F.col("_typed"), F.col("_raw"), F.col("_probe")
+    compact = (F.when(typed["timestamp"].isNotNull(), F.lit(True))
+               .otherwise(F.coalesce(F.array_contains(F.col("_keys"), "timestamp"), F.lit(False))))
+    staged = hold(staged.withColumn("_compact", compact))
+    compact = F.col("_compact")
 
     def present(fields: list[str]) -> Column:
         out = F.lit(True)
@@ -173,12 +212,13 @@ def sale_rejection(text: Column) -> Column:
     compact_types = (probe["store_id"].isNotNull() & text_ok("product") & text_ok("timestamp")
                      & number_ok("quantity") & number_ok("price") & number_ok("total_amount"))
     time_text = F.when(compact, raw["timestamp"]).otherwise(raw["event_time"])
-    return (F.when(~is_object(text), F.lit("not_json"))
-            .when(compact & ~present(COMPACT_REQUIRED), F.lit("missing_field"))
-            .when(~compact & ~present(DETAILED_REQUIRED), F.lit("missing_field"))
-            .when(compact & ~compact_types, F.lit("bad_type"))
-            .when(~compact & ~detailed_types, F.lit("bad_type"))
-            .when(parse_event_time(time_text).isNull(), F.lit("bad_time")))
+    reason = (F.when(F.col("_keys").isNull(), F.lit("not_json"))
+              .when(compact & ~present(COMPACT_REQUIRED), F.lit("missing_field"))
+              .when(~compact & ~present(DETAILED_REQUIRED), F.lit("missing_field"))
+              .when(compact & ~compact_types, F.lit("bad_type"))
+              .when(~compact & ~detailed_types, F.lit("bad_type"))
+              .when(parse_event_time(time_text).isNull(), F.lit("bad_time")))
+    return hold(staged.withColumn("reason", reason))
 
 
 _INVENTORY_REQUIRED = ["store_id", "product", "new_stock_level", "timestamp"]
@@ -189,30 +229,35 @@ _INVENTORY_TYPE_PROBE = T.StructType([
 _INVENTORY_BOOL_PROBE = T.StructType([T.StructField("product", T.BooleanType())])
 
 
-def inventory_rejection(text: Column) -> Column:
-    """First reason a stock update cannot be used, or NULL when it is valid.
-
-    Reasons in order: not_json, missing_field, bad_type, negative_level, bad_time.
-    """
-    typed = parse_struct(text, schemas.INVENTORY_PAYLOAD)
-    raw = parse_struct(text, _all_text(_INVENTORY_REQUIRED))
-    probe = parse_struct(text, _INVENTORY_TYPE_PROBE)
-    bools = parse_struct(text, _INVENTORY_BOOL_PROBE)
+def with_inventory_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with ``value_text`` and ``reason``: the first reason a stock update
+    cannot be used (not_json, missing_field, bad_type, negative_level, bad_time)."""
+    decoded = messages.select(*[F.col(c) for c in keep], payload_text("value").alias("value_text"))
+    text = F.col("value_text")
+    staged = decoded.select(
+        *[F.col(c) for c in keep], "value_text",
+        parse_struct(text, schemas.INVENTORY_PAYLOAD).alias("_typed"),
+        parse_struct(text, _all_text(_INVENTORY_REQUIRED)).alias("_raw"),
+        parse_struct(text, _INVENTORY_TYPE_PROBE).alias("_probe"),
+        parse_struct(text, _INVENTORY_BOOL_PROBE).alias("_bools"),
+        object_keys(text).alias("_keys"))
+    staged = hold(staged)
+    typed, raw, probe, bools = F.col("_typed"), F.col("_raw"), F.col("_probe"), F.col("_bools")
     present = F.lit(True)
     for f in _INVENTORY_REQUIRED:
         present = present & raw[f].isNotNull()
     types_ok = (probe["store_id"].isNotNull() & probe["product"].isNull() & bools["product"].isNull()
                 & typed["new_stock_level"].isNotNull())
-    return (F.when(~is_object(text), F.lit("not_json"))
-            .when(~present, F.lit("missing_field"))
-            .when(~types_ok, F.lit("bad_type"))
-            .when(typed["new_stock_level"] < 0, F.lit("negative_level"))
-            .when(parse_event_time(raw["timestamp"]).isNull(), F.lit("bad_time")))
+    reason = (F.when(F.col("_keys").isNull(), F.lit("not_json"))
+              .when(~present, F.lit("missing_field"))
+              .when(~types_ok, F.lit("bad_type"))
+              .when(typed["new_stock_level"] < 0, F.lit("negative_level"))
+              .when(parse_event_time(raw["timestamp"]).isNull(), F.lit("bad_time")))
+    return hold(staged.withColumn("reason", reason))
 
 
-def unknown_keys(text: Column, compact: Column) -> Column:
-    """True when an object payload has a key outside its generation's fields."""
-    keys = object_keys(text)
+def unknown_keys(keys: Column, compact: Column) -> Column:
+    """True when an object's keys include one outside its generation's fields."""
     detailed = F.array(*[F.lit(f) for f in schemas.DETAILED_FIELDS])
     compact_fields = F.array(*[F.lit(f) for f in schemas.COMPACT_FIELDS])
     allowed = F.when(compact, compact_fields).otherwise(detailed)

@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from posmart import schemas
 from posmart.functions.money import money_sum
 from posmart.functions.payloads import (
-    conform_sale,
-    inventory_rejection,
-    is_compact,
-    is_object,
-    parse_struct,
+    object_keys,
+    parse_sales,
     payload_text,
-    sale_rejection,
     unknown_keys,
+    with_inventory_rejection,
+    with_sale_rejection,
 )
 from posmart.functions.times import hours_between, sale_date
 
@@ -41,20 +39,22 @@ def dedup_sale_messages(messages: DataFrame) -> DataFrame:
     its last message (a later one is a correction).  Messages without an id are
     all kept.
     """
-    text = payload_text("value")
-    objects = messages.where(is_object(text))
+    objects = messages.where(object_keys(payload_text("value")).isNotNull())
     firsts = (objects.groupBy("value")
               .agg(F.min_by(F.struct(*BROKER_ORDER), _broker_key()).alias("_m"))
               .select("value", F.col("_m.partition").alias("partition"),
                       F.col("_m.offset").alias("offset"), F.col("_m.timestamp").alias("timestamp")))
-    parsed = firsts.select("partition", "offset", "timestamp", *conform_sale(payload_text("value")))
+    parsed = parse_sales(firsts, keep=("partition", "offset", "timestamp"))
     cols = ["partition", "offset", *schemas.RAW_COLUMNS]
-    with_id = parsed.where(F.col("transaction_id").isNotNull())
-    latest = (with_id.groupBy("transaction_id")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), _broker_key()).alias("_r"))
-              .select(*[F.col("_r." + c).alias(c) for c in cols]))
-    no_id = parsed.where(F.col("transaction_id").isNull()).select(*cols)
-    return latest.unionByName(no_id)
+    # One aggregation: a transaction id is its own group; a message without an id
+    # is a group of its own, keyed by its broker coordinates.
+    alone = F.col("transaction_id").isNull()
+    key = F.struct(F.col("transaction_id").alias("id"),
+                   F.when(alone, F.col("partition")).alias("p"),
+                   F.when(alone, F.col("offset")).alias("o"))
+    return (parsed.groupBy(key.alias("_k"))
+            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), _broker_key()).alias("_r"))
+            .select(*[F.col("_r." + c).alias(c) for c in cols]))
 
 
 def duplicate_message_report(messages: DataFrame) -> DataFrame:
@@ -64,19 +64,20 @@ def duplicate_message_report(messages: DataFrame) -> DataFrame:
     with a transaction id within their id, so the many messages without an id
     (or without a payload) never form one large window partition.
     """
-    text = payload_text("value")
-    rows = messages.select(*BROKER_ORDER, "value",
-                           conform_sale(text)[0].alias("transaction_id"))
-    by_value = Window.partitionBy("value").orderBy(*BROKER_ORDER)
-    present = (rows.where(F.col("value").isNotNull())
-               .withColumn("_repeat", F.row_number().over(by_value) > 1))
-    absent = rows.where(F.col("value").isNull()).withColumn("_repeat", F.lit(False))
-    by_id = Window.partitionBy("transaction_id").orderBy(*BROKER_ORDER)
-    with_id = (present.where(F.col("transaction_id").isNotNull())
-               .withColumn("_seen_id", F.row_number().over(by_id) > 1))
-    no_id = (present.where(F.col("transaction_id").isNull())
-             .unionByName(absent).withColumn("_seen_id", F.lit(False)))
-    labelled = with_id.unionByName(no_id)
+    rows = parse_sales(messages, keep=(*BROKER_ORDER, "value")).select(
+        *BROKER_ORDER, "value", "transaction_id")
+
+    def own_group(col: str) -> list[F.Column]:
+        # NULL keys are spread: each such message forms a window partition alone.
+        alone = F.col(col).isNull()
+        return [F.col(col), F.when(alone, F.col("partition")), F.when(alone, F.col("offset"))]
+
+    by_value = Window.partitionBy(*own_group("value")).orderBy(*BROKER_ORDER)
+    by_id = Window.partitionBy(*own_group("transaction_id")).orderBy(*BROKER_ORDER)
+    labelled = (rows
+                .withColumn("_repeat", F.col("value").isNotNull() & (F.row_number().over(by_value) > 1))
+                .withColumn("_seen_id", F.col("transaction_id").isNotNull()
+                            & (F.row_number().over(by_id) > 1)))
     return (labelled.groupBy(sale_date("timestamp").alias("broker_date"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(F.col("_repeat"), 1)).alias("repeats"),
@@ -86,35 +87,32 @@ def duplicate_message_report(messages: DataFrame) -> DataFrame:
 
 def quarantine_sale_messages(messages: DataFrame) -> DataFrame:
     """Sales messages that cannot be used, each with the first failing reason."""
-    text = payload_text("value")
-    return (messages.select("partition", "offset", sale_rejection(text).alias("reason"),
-                            text.alias("value_text"))
-            .where(F.col("reason").isNotNull()))
+    checked = with_sale_rejection(messages, keep=("partition", "offset"))
+    return (checked.where(F.col("reason").isNotNull())
+            .select("partition", "offset", "reason", "value_text"))
 
 
 def valid_sale_messages(messages: DataFrame) -> DataFrame:
-    """The complement of :func:`quarantine_sale_messages`."""
-    return messages.where(sale_rejection(payload_text("value")).isNull())
+    """The complement of :func:`quarantine_sale_messages`, as messages."""
+    checked = with_sale_rejection(messages, keep=tuple(messages.columns))
+    return checked.where(F.col("reason").isNull()).select(*messages.columns)
 
 
 def quarantine_inventory_messages(messages: DataFrame) -> DataFrame:
-    text = payload_text("value")
-    return (messages.select("partition", "offset", inventory_rejection(text).alias("reason"),
-                            text.alias("value_text"))
-            .where(F.col("reason").isNotNull()))
+    checked = with_inventory_rejection(messages, keep=("partition", "offset"))
+    return (checked.where(F.col("reason").isNotNull())
+            .select("partition", "offset", "reason", "value_text"))
 
 
 def payload_kind_report(messages: DataFrame) -> DataFrame:
     """Per broker day: message generations, non-object payloads, unknown keys and rejects."""
-    text = payload_text("value")
-    parsed = parse_struct(text, schemas.SALE_PAYLOAD)
-    compact = is_compact(text, parsed)
-    obj = is_object(text)
-    rows = messages.select(
+    checked = with_sale_rejection(messages, keep=("timestamp",))
+    obj = F.col("_keys").isNotNull()
+    rows = checked.select(
         sale_date("timestamp").alias("broker_date"),
-        obj.alias("_obj"), compact.alias("_compact"),
-        (obj & unknown_keys(text, compact)).alias("_unknown"),
-        sale_rejection(text).isNotNull().alias("_rejected"))
+        obj.alias("_obj"), F.col("_compact"),
+        (obj & unknown_keys(F.col("_keys"), F.col("_compact"))).alias("_unknown"),
+        F.col("reason").isNotNull().alias("_rejected"))
     return (rows.groupBy("broker_date")
             .agg(F.count(F.when(F.col("_obj") & ~F.col("_compact"), 1)).alias("detailed"),
                  F.count(F.when(F.col("_obj") & F.col("_compact"), 1)).alias("compact"),
