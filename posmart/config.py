@@ -8,7 +8,6 @@ in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     base = shared_dir(spark)
     return f"{base}/posmart-runs/{job}/{uuid.uuid4().hex}"
-
-
-def strip_scheme(path: str) -> str:
-    """Local path for a ``file:`` URI (used only when listing local folders)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

@@ -70,10 +70,6 @@ def object_keys(text: Column) -> Column:
     return F.when(_usable(text), F.map_keys(as_map))
 
 
-def is_object(text: Column) -> Column:
-    return object_keys(text).isNotNull()
-
-
 def is_compact(text: Column, parsed: Column) -> Column:
     """Kind rule: an object with a key exactly ``timestamp`` is compact.
 

@@ -24,10 +24,6 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_TIME_PATTERN), t.try_cast("timestamp"))
 
 
-def is_iso_time(text: Column | str) -> Column:
-    return parse_event_time(text).isNotNull()
-
-
 def sale_date(ts: Column | str) -> Column:
     """Calendar day of an event in the session zone (UTC for every job)."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)

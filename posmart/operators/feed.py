@@ -9,7 +9,7 @@ that hold a handful of redeliveries each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posmart import schemas
@@ -60,29 +60,40 @@ def dedup_sale_messages(messages: DataFrame) -> DataFrame:
 def duplicate_message_report(messages: DataFrame) -> DataFrame:
     """Per broker day: messages, byte-identical repeats, corrections, NULL payloads.
 
-    Only non-NULL payloads are ranked within their payload, and only messages
-    with a transaction id within their id, so the many messages without an id
-    (or without a payload) never form one large window partition.
+    Built from aggregates only, so a payload resent millions of times or a hot
+    transaction id never lands whole in one task:
+
+    * each distinct payload's first delivery comes from ``min_by`` per payload;
+      repeats on a day are its non-NULL messages minus the first deliveries;
+    * the earliest message of a transaction id is always a first delivery (an
+      earlier copy would carry the same id), so corrections on a day are the
+      first deliveries with an id minus the ids whose earliest message it holds.
+
+    Payloads are decoded once per distinct payload, not once per delivery.
     """
-    rows = parse_sales(messages, keep=(*BROKER_ORDER, "value")).select(
-        *BROKER_ORDER, "value", "transaction_id")
-
-    def own_group(col: str) -> list[F.Column]:
-        # NULL keys are spread: each such message forms a window partition alone.
-        alone = F.col(col).isNull()
-        return [F.col(col), F.when(alone, F.col("partition")), F.when(alone, F.col("offset"))]
-
-    by_value = Window.partitionBy(*own_group("value")).orderBy(*BROKER_ORDER)
-    by_id = Window.partitionBy(*own_group("transaction_id")).orderBy(*BROKER_ORDER)
-    labelled = (rows
-                .withColumn("_repeat", F.col("value").isNotNull() & (F.row_number().over(by_value) > 1))
-                .withColumn("_seen_id", F.col("transaction_id").isNotNull()
-                            & (F.row_number().over(by_id) > 1)))
-    return (labelled.groupBy(sale_date("timestamp").alias("broker_date"))
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count(F.when(F.col("_repeat"), 1)).alias("repeats"),
-                 F.count(F.when(~F.col("_repeat") & F.col("_seen_id"), 1)).alias("corrections"),
-                 F.count(F.when(F.col("value").isNull(), 1)).alias("null_values")))
+    day = sale_date("timestamp")
+    totals = messages.groupBy(day.alias("broker_date")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("value").alias("_present"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
+    firsts = (messages.where(F.col("value").isNotNull()).groupBy("value")
+              .agg(F.min(F.struct(*BROKER_ORDER)).alias("_m"))
+              .select("value", *[F.col("_m." + c).alias(c) for c in BROKER_ORDER]))
+    firsts = parse_sales(firsts, keep=tuple(BROKER_ORDER)).select(*BROKER_ORDER, "transaction_id")
+    per_day_firsts = firsts.groupBy(day.alias("broker_date")).agg(
+        F.count(F.lit(1)).alias("_firsts"),
+        F.count("transaction_id").alias("_firsts_with_id"))
+    earliest = (firsts.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+                .agg(F.min(F.struct(*BROKER_ORDER)).alias("_m"))
+                .groupBy(sale_date("_m.timestamp").alias("broker_date"))
+                .agg(F.count(F.lit(1)).alias("_new_ids")))
+    out = totals.join(per_day_firsts, "broker_date", "left").join(earliest, "broker_date", "left")
+    zero = F.lit(0)
+    return out.select(
+        "broker_date", "messages",
+        (F.col("_present") - F.coalesce("_firsts", zero)).alias("repeats"),
+        (F.coalesce("_firsts_with_id", zero) - F.coalesce("_new_ids", zero)).alias("corrections"),
+        "null_values")
 
 
 def quarantine_sale_messages(messages: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket width: one hour of event time.
-BUCKET_MICROS = 3_600_000_000
+# Default bucket width: one minute of event time.  A bucket bounds how many rows
+# of one key a single window task sorts; the per-key edge summaries it creates
+# are bounded by the minutes in the time span.
+BUCKET_MICROS = 60_000_000
 
 
 def time_bucket(ts: Column | str, width_micros: int = BUCKET_MICROS) -> Column:

@@ -18,12 +18,3 @@ def attach_totals(detail: DataFrame, totals: DataFrame, keys: list[str]) -> Data
     cond = [detail[k].eqNullSafe(renamed["_t_" + k]) for k in keys]
     joined = detail.join(renamed, cond, "left")
     return joined.drop(*["_t_" + k for k in keys])
-
-
-def scalar_of(one_row: DataFrame) -> F.Column:
-    """A one-row, one-column aggregate as a scalar subquery.
-
-    Catalyst runs the subquery once and ships its single value to every task,
-    so no join (and no pairing of rows) is needed to use a grand total.
-    """
-    return one_row.scalar()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from posmart import schemas
 from posmart.functions.payloads import parse_inventory, parse_sales
@@ -107,4 +106,3 @@ def test_decoding_runs_without_python(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/sale_messages.parquet")
     plan = parse_sales(msgs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
