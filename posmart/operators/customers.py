@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from posmart.config import shared_dir
 from posmart.functions.money import money_sum
 from posmart.functions.times import month_start, sale_date
 
@@ -58,6 +59,10 @@ def customer_rfm_segments(raw: DataFrame, as_of: dt.date | None = None) -> DataF
     as_of_col = (F.lit(as_of) if as_of is not None
                  else F.date_add(rows.agg(F.max("_d")).scalar(), 1))
     per = per.withColumn("recency_days", F.date_diff(as_of_col, F.col("_last")).cast("int"))
+    # The per-customer table feeds three rankings and the output; it is written
+    # once to the shared checkpoint folder so the raw table is aggregated once.
+    shared_dir(raw.sparkSession)
+    per = per.checkpoint(eager=True)
     n = per.agg(F.count(F.lit(1))).scalar()
 
     def score(col: str, worse_is_larger: bool) -> DataFrame:

@@ -88,7 +88,18 @@ def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
 
 
 def _by_name(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in table_columns(spark, name)])
+    """Columns in the table's order, rebalanced on the table's partition columns.
+
+    The rebalance lets adaptive execution write each day partition from a few
+    right-sized tasks instead of one small file per task and day.
+    """
+    ordered = df.select(*[F.col(c) for c in table_columns(spark, name)])
+    parts = partition_columns(spark, name)
+    return ordered.hint("rebalance", *parts) if parts else ordered
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
 def append_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
