@@ -73,3 +73,58 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     base = shared_dir(spark)
     return f"{base}/posmart-runs/{job}/{uuid.uuid4().hex}"
+
+
+# --- connector settings -----------------------------------------------------------
+# Settings maps to pass as ``build_session(extra=...)``.  The connectors themselves
+# (the Iceberg runtime, the S3A file system, the Kafka source) must be on the
+# cluster's classpath.
+
+ICEBERG_CATALOG = "org.apache.iceberg.spark.SparkCatalog"
+ICEBERG_EXTENSIONS = "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions"
+
+
+def iceberg_catalog_settings(name: str, kind: str, warehouse: str | None = None,
+                             uri: str | None = None, catalog_impl: str | None = None,
+                             io_impl: str | None = None, default: bool = False) -> dict[str, str]:
+    """Settings registering an Iceberg catalog called ``name``.
+
+    ``kind`` is ``"hadoop"`` (tables under ``warehouse``), ``"hive"`` (a metastore
+    at ``uri``) or ``"custom"`` (``catalog_impl``, e.g. a cloud catalog, with an
+    optional ``io_impl``).  ``default`` makes it the session's default catalog.
+    """
+    prefix = f"spark.sql.catalog.{name}"
+    out = {prefix: ICEBERG_CATALOG, "spark.sql.extensions": ICEBERG_EXTENSIONS}
+    if kind in ("hadoop", "hive"):
+        out[f"{prefix}.type"] = kind
+    elif kind == "custom":
+        if not catalog_impl:
+            raise ValueError("a custom catalog needs catalog_impl")
+        out[f"{prefix}.catalog-impl"] = catalog_impl
+    else:
+        raise ValueError(f"unknown catalog kind {kind!r}")
+    if kind == "hive" and not uri:
+        raise ValueError("a hive catalog needs the metastore uri")
+    if uri:
+        out[f"{prefix}.uri"] = uri
+    if warehouse:
+        out[f"{prefix}.warehouse"] = warehouse
+    if io_impl:
+        out[f"{prefix}.io-impl"] = io_impl
+    if default:
+        out["spark.sql.defaultCatalog"] = name
+    return out
+
+
+def s3a_settings(credentials_provider: str | None = None, path_style: bool = False,
+                 multipart_size: str | None = None) -> dict[str, str]:
+    """Object-store settings for ``s3a://`` warehouses; credentials come from the
+    provider chain named here, never from literal keys."""
+    out = {"spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem"}
+    if credentials_provider:
+        out["spark.hadoop.fs.s3a.aws.credentials.provider"] = credentials_provider
+    if path_style:
+        out["spark.hadoop.fs.s3a.path.style.access"] = "true"
+    if multipart_size:
+        out["spark.hadoop.fs.s3a.multipart.size"] = multipart_size
+    return out

@@ -114,7 +114,7 @@ def cohort_retention(raw: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) stating what each customer report returns.
+# Check SQL (DuckDB dialect) stating what each customer report returns.
 _KNOWN = "FROM pos_transactions WHERE customer_id IS NOT NULL AND event_time IS NOT NULL"
 _DAY = "CAST(timezone('UTC', event_time) AS DATE)"
 

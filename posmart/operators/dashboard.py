@@ -58,7 +58,7 @@ def sort_rows(df: DataFrame, *keys: str, descending: bool = False) -> DataFrame:
     return df.orderBy(*cols)
 
 
-# Reference SQL (DuckDB) for the sample query and the unfiltered dashboard widgets.
+# Check SQL (DuckDB dialect) for the sample query and the unfiltered dashboard widgets.
 _MONEY = "CAST(SUM(CAST(total_sales AS DECIMAL(18,2))) AS DOUBLE)"
 
 DAILY_REVENUE_BY_STORE_SQL = f"""

@@ -47,7 +47,7 @@ def dashboard_filter(mart: DataFrame, start: dt.date | None = None, end: dt.date
     return filter_stores(filter_date_range(mart, start, end), stores)
 
 
-# Reference SQL (DuckDB) for recent raw events with the default ``as_of`` (today, UTC).
+# Check SQL (DuckDB dialect) for recent raw events with the default ``as_of`` (today, UTC).
 RECENT_RAW_EVENTS_SQL = """
 SELECT * FROM pos_transactions
 WHERE event_time > timezone('UTC', CAST(CAST(timezone('UTC', now()) AS DATE) - 1 AS TIMESTAMP))

@@ -73,7 +73,7 @@ def product_name_conflicts(raw: DataFrame) -> DataFrame:
             .select("product_name", "product_ids", "n_ids", "lines"))
 
 
-# Reference SQL (DuckDB) stating what each product report returns.
+# Check SQL (DuckDB dialect) stating what each product report returns.
 LINE_TOTAL_CHECK_SQL = """
 WITH r AS (
   SELECT transaction_id, store_id, event_time, quantity,

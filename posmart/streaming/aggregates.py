@@ -80,9 +80,16 @@ def detail_mart_updates(sales: DataFrame) -> DataFrame:
 SESSION_GAP = "30 minutes 1 microsecond"
 
 
-def customer_sessions(sales: DataFrame) -> DataFrame:
-    """Shopping sessions per customer: purchases at most 30 minutes apart."""
+def customer_sessions(sales: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Shopping sessions per customer: purchases at most 30 minutes apart.
+
+    Without ``lateness`` no event is ever dropped, which needs complete output
+    mode (every session stays in state).  With ``lateness`` (e.g. ``"2 hours"``)
+    a watermark closes sessions, bounds the state and allows append output.
+    """
     rows = sales.where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    if lateness:
+        rows = rows.withWatermark("event_time", lateness)
     return (rows.groupBy("customer_id", F.session_window("event_time", SESSION_GAP).alias("s"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.size(F.collect_set("store_id")).cast("bigint").alias("stores"), _revenue())

@@ -1,4 +1,4 @@
-"""Comparing DataFrame results with reference rows."""
+"""Comparing DataFrame results with expected rows."""
 
 from __future__ import annotations
 

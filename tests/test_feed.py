@@ -6,7 +6,7 @@ import pytest
 
 from posmart.functions.payloads import parse_sales
 from posmart.operators import feed
-from tests import reference_parsers as ref
+from tests import payload_oracle as ref
 from tests.helpers import assert_same_rows, spark_rows
 
 

@@ -9,7 +9,7 @@ import pytest
 from posmart import schemas
 from posmart.functions.payloads import parse_inventory, parse_sales
 from posmart.operators.feed import quarantine_inventory_messages, quarantine_sale_messages
-from tests import reference_parsers as ref
+from tests import payload_oracle as ref
 from tests.helpers import assert_same_rows
 
 # Made-up payloads for the test, covering each rule of the decoding.
@@ -71,7 +71,7 @@ def test_sales_rejections_follow_the_rules(messages):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_sales_decoding_matches_reference_on_sample_tables(spark, data_root, folder_name):
+def test_sales_decoding_matches_oracle_on_sample_tables(spark, data_root, folder_name):
     msgs = spark.read.parquet(f"{data_root}/{folder_name}/sale_messages.parquet")
     values = [(r.partition, r.offset, r.value) for r in msgs.select("partition", "offset", "value").collect()]
     expected = [(p, o, *ref.sale_row(None if v is None else bytes(v))) for p, o, v in values]
@@ -84,7 +84,7 @@ def test_sales_decoding_matches_reference_on_sample_tables(spark, data_root, fol
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_inventory_decoding_matches_reference(spark, data_root, folder_name):
+def test_inventory_decoding_matches_oracle(spark, data_root, folder_name):
     msgs = spark.read.parquet(f"{data_root}/{folder_name}/inventory_messages.parquet")
     values = [(r.partition, r.offset, r.value) for r in msgs.select("partition", "offset", "value").collect()]
     expected = [(p, o, *ref.inventory_row(None if v is None else bytes(v))) for p, o, v in values]

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB runs of that SQL."""
+"""Every query with check SQL returns the same rows as DuckDB runs of that SQL."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder_name, query, sql):
+def test_matches_check_sql(spark, data_root, folder_name, query, sql):
     folder = f"{data_root}/{folder_name}"
     expected = duck(folder).execute(sql).fetchall()
     actual = spark_rows(query(spark, folder))

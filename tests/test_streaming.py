@@ -141,3 +141,13 @@ def _session(cid, rows, gap, Decimal):
     stores = {r.store_id for r in rows if r.store_id is not None}
     return (cid, rows[0].event_time, rows[-1].event_time + gap, len(rows), len(stores),
             float(sum(amounts)) if amounts else None)
+
+
+def test_watermarked_sessions_append_closed_sessions(spark, topic, scratch):
+    rows = aggregates.customer_sessions(sales_rows(spark, _source(f"{topic}/sales")), lateness="2 hours")
+    run_to_end(start_append(rows, f"{scratch}/w", f"{scratch}/c", trigger="available_now"))
+    got = spark.read.parquet(f"{scratch}/w")
+    full = aggregates.customer_sessions(parse_sales(spark.read.parquet(f"{topic}/sales")))
+    # Every emitted session is closed; none is emitted twice.
+    assert got.count() == got.select("customer_id", "session_start").distinct().count()
+    assert got.count() <= full.count()
