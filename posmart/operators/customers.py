@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posmart.config import shared_dir
 from posmart.functions.money import money_sum
 from posmart.functions.times import month_start, sale_date
+from posmart.operators.util import count_strictly_before
 
 
 def _known(raw: DataFrame) -> DataFrame:
@@ -31,20 +32,6 @@ def customer_purchase_summary(raw: DataFrame) -> DataFrame:
                  F.countDistinct("store_id").alias("stores")))
 
 
-def _worse_counts(values: DataFrame, column: str, worse_is_larger: bool) -> DataFrame:
-    """For each distinct value, how many customers are strictly worse.
-
-    Customers are first collapsed to distinct metric values with their counts, so
-    the ordered pass runs over distinct values (days, visit counts, cent amounts)
-    instead of over every customer.
-    """
-    dist = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    order = (F.col(column).desc_nulls_first() if worse_is_larger
-             else F.col(column).asc_nulls_first())
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return dist.select(column, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_worse"))
-
-
 def customer_rfm_segments(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency and spend quintile scores per customer.
 
@@ -66,13 +53,13 @@ def customer_rfm_segments(raw: DataFrame, as_of: dt.date | None = None) -> DataF
     n = per.agg(F.count(F.lit(1))).scalar()
 
     def score(col: str, worse_is_larger: bool) -> DataFrame:
-        return _worse_counts(per.select(col), col, worse_is_larger)
+        # Customers strictly worse come first in this order, so the count of rows
+        # before a value is the number of customers strictly worse than it.
+        return count_strictly_before(per.select(col), col, descending=worse_is_larger)
 
-    # Distinct-value tables are small (bounded by distinct metric values), so they
-    # are broadcast into the per-customer rows.
-    r = score("recency_days", True).withColumnRenamed("_worse", "_rb")
-    f = score("frequency", False).withColumnRenamed("_worse", "_fb")
-    m = score("monetary", False).withColumnRenamed("_worse", "_mb")
+    r = score("recency_days", True).withColumnRenamed("_before", "_rb")
+    f = score("frequency", False).withColumnRenamed("_before", "_fb")
+    m = score("monetary", False).withColumnRenamed("_before", "_mb")
     out = (per.join(r, ["recency_days"], "left")
            .join(f, ["frequency"], "left")
            .join(m, per["monetary"].eqNullSafe(m["monetary"]), "left")

@@ -18,3 +18,31 @@ def attach_totals(detail: DataFrame, totals: DataFrame, keys: list[str]) -> Data
     cond = [detail[k].eqNullSafe(renamed["_t_" + k]) for k in keys]
     joined = detail.join(renamed, cond, "left")
     return joined.drop(*["_t_" + k for k in keys])
+
+
+def count_strictly_before(values: DataFrame, column: str, descending: bool = False,
+                          partitions: int | None = None) -> DataFrame:
+    """For each distinct value of ``column``: how many rows of ``values`` come strictly
+    before it in the order (ascending, NULLs first; or descending, NULLs first).
+
+    Distinct values with their counts are range-partitioned, so every partition holds
+    one contiguous slice of the order; per-partition totals (one row per partition)
+    give each slice's offset, and a window inside each slice adds the running count.
+    No step gathers all values in one task.
+    """
+    from pyspark.sql import Window
+
+    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    order = F.col(column).desc_nulls_first() if descending else F.col(column).asc_nulls_first()
+    n = partitions or values.sparkSession.sparkContext.defaultParallelism
+    ranged = counts.repartitionByRange(n, order).withColumn("_slice", F.spark_partition_id())
+    totals = ranged.groupBy("_slice").agg(F.sum("_n").alias("_slice_n"))
+    offsets = totals.select(
+        "_slice",
+        F.coalesce(F.sum("_slice_n").over(Window.orderBy("_slice")
+                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    inside = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    return (local.join(F.broadcast(offsets), "_slice")
+            .select(column, (F.col("_offset") + F.col("_local")).alias("_before")))

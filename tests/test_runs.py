@@ -55,3 +55,18 @@ def test_runs_and_previous_match_sequential_pass(spark, seed, width):
                      runs)
     got_prev = with_previous(df, keys=["k"], order=["t", "seq"], carry=["v"], width_micros=width)
     assert_same_rows(spark_rows(got_prev.select("k", "t", "seq", "v", "prev_v")), prevs)
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_count_strictly_before_matches_sorting(spark, descending):
+    from posmart.operators.util import count_strictly_before
+    rnd = random.Random(5)
+    values = [rnd.choice([None, 1.0, 2.5, 2.5, 3.0, 7.0, 7.0, 7.0, 9.5]) for _ in range(400)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = {r.x: r._before for r in count_strictly_before(df, "x", descending, partitions=5).collect()}
+
+    def key(v):
+        # NULLs come first in both orders.
+        return (v is not None, -v if (descending and v is not None) else (v or 0))
+    for v in set(values):
+        assert got[v] == sum(1 for w in values if key(w) < key(v))
