@@ -91,3 +91,33 @@ def test_inventory_update_gaps(updates, hours):
             if h > hours:
                 expected.append((s, a, b, h))
     assert_same_rows(spark_rows(inventory.inventory_update_gaps(parsed, hours)), expected)
+
+
+def test_stock_vs_sales_reconciliation(spark, data_root):
+    from posmart.functions.payloads import parse_sales
+    folder = f"{data_root}/sf0.01"
+    parsed = parse_inventory(spark.read.parquet(f"{folder}/inventory_messages.parquet"))
+    sales = parse_sales(spark.read.parquet(f"{folder}/sale_messages.parquet"))
+    pdf = parsed.toPandas().dropna(subset=["store_id", "product", "new_stock_level", "event_time"])
+    pdf = pdf.sort_values(["store_id", "product", *ORDER], kind="stable")
+    falls = {}
+    for (s, p), grp in pdf.groupby(["store_id", "product"], sort=False):
+        prev = None
+        for r in grp.itertuples(index=False):
+            d = falls.setdefault((s, p, r.event_time.date()), [0, 0, 0])
+            d[0] += 1
+            if prev is not None:
+                change = r.new_stock_level - prev
+                d[1] += max(-change, 0)
+                d[2] += max(change, 0)
+            prev = r.new_stock_level
+    got = {(r.store_id, r.product, r.day): r for r in
+           inventory.stock_vs_sales_reconciliation(parsed, sales).collect()}
+    for key, (updates, fall, rise) in falls.items():
+        r = got[key]
+        assert (r.updates, r.stock_fall, r.restocked) == (updates, fall, rise)
+        assert r.shrinkage == max(fall - r.units_sold, 0)
+    sold = {(r.store_id, r.product_name, r.d) for r in sales.where(
+        "store_id is not null and product_name is not null and event_time is not null")
+        .selectExpr("store_id", "product_name", "to_date(event_time) as d").distinct().collect()}
+    assert set(got) == set(falls) | sold

@@ -151,3 +151,31 @@ def test_watermarked_sessions_append_closed_sessions(spark, topic, scratch):
     # Every emitted session is closed; none is emitted twice.
     assert got.count() == got.select("customer_id", "session_start").distinct().count()
     assert got.count() <= full.count()
+
+
+def test_window_sums_equal_plain_bucketing(spark, topic):
+    import datetime as dt
+    from decimal import Decimal
+    rows = parse_sales(spark.read.parquet(f"{topic}/sales")).where(
+        "store_id is not null and event_time is not null").collect()
+    hourly, sliding = {}, {}
+    for r in rows:
+        start = r.event_time.replace(minute=0, second=0, microsecond=0)
+        h = hourly.setdefault((r.store_id, start), [0, None, None])
+        h[0] += 1
+        if r.quantity is not None:
+            h[1] = (h[1] or 0) + r.quantity
+        if r.total_amount is not None:
+            h[2] = (h[2] or Decimal(0)) + Decimal(str(round(r.total_amount, 2)))
+        tick = r.event_time.replace(minute=r.event_time.minute // 10 * 10, second=0, microsecond=0)
+        for k in range(3):
+            s = sliding.setdefault((r.store_id, tick - dt.timedelta(minutes=10 * k)), [0, None])
+            s[0] += 1
+            if r.total_amount is not None:
+                s[1] = (s[1] or Decimal(0)) + Decimal(str(round(r.total_amount, 2)))
+    batch = parse_sales(spark.read.parquet(f"{topic}/sales"))
+    expected_h = [(k[0], k[1], k[1] + dt.timedelta(hours=1), v[0], v[1],
+                   None if v[2] is None else float(v[2])) for k, v in hourly.items()]
+    assert_same_rows(spark_rows(aggregates.hourly_store_windows(batch)), expected_h)
+    expected_s = [(k[0], k[1], v[0], None if v[1] is None else float(v[1])) for k, v in sliding.items()]
+    assert_same_rows(spark_rows(aggregates.sliding_store_windows(batch)), expected_s)
