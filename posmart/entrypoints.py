@@ -310,6 +310,11 @@ def daily_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
 DAILY_STOCK_SCHEMA = jobs.DAILY_STOCK_TABLE
 
 
+def stock_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily stock per store and product with levels carried over days without updates."""
+    return inventory.stock_snapshot_history(_updates(spark, folder))
+
+
 def stock_out_periods(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_out_periods(_updates(spark, folder))
 

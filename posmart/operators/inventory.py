@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posmart.functions.money import money_sum
@@ -172,3 +172,24 @@ def stock_vs_sales_reconciliation(updates: DataFrame, sales: DataFrame) -> DataF
         F.greatest(fall - units, F.lit(0)).alias("shrinkage"),
         (units > fall).alias("sales_without_fall"),
     )
+
+
+def stock_snapshot_history(updates: DataFrame, end: dt.date | None = None) -> DataFrame:
+    """Dense daily stock per store and product, from its first update day to ``end``.
+
+    Each day carries the closing level of its last update, or of the latest earlier
+    day when the pair sent no update that day (``updated`` tells which).  ``end``
+    defaults to the last update day of the whole feed.  The day grid is generated
+    per pair and the carry-forward is a window per pair over days, so its size per
+    task is bounded by the days in the span, not by a busy store's updates.
+    """
+    daily = daily_stock_summary(updates).select(*PAIR, "stock_date", "closing_level")
+    last_day = F.lit(end) if end is not None else daily.agg(F.max("stock_date")).scalar()
+    grid = (daily.groupBy(*PAIR).agg(F.min("stock_date").alias("_first"))
+            .select(*PAIR, F.explode(F.sequence("_first", last_day)).alias("stock_date")))
+    dense = grid.join(daily, [*PAIR, "stock_date"], "left")
+    w = (Window.partitionBy(*PAIR).orderBy("stock_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return dense.select(*PAIR, "stock_date",
+                        F.last("closing_level", ignorenulls=True).over(w).alias("stock_level"),
+                        F.col("closing_level").isNotNull().alias("updated"))

@@ -121,3 +121,19 @@ def test_stock_vs_sales_reconciliation(spark, data_root):
         "store_id is not null and product_name is not null and event_time is not null")
         .selectExpr("store_id", "product_name", "to_date(event_time) as d").distinct().collect()}
     assert set(got) == set(falls) | sold
+
+
+def test_stock_snapshot_history(updates):
+    parsed, valid = updates
+    v = valid.assign(day=valid.event_time.dt.date)
+    closing = v.groupby(["store_id", "product", "day"], sort=False).new_stock_level.last()
+    end = max(v.day)
+    expected = []
+    for (s, p), grp in closing.groupby(level=[0, 1], sort=False):
+        levels = {k[2]: int(val) for k, val in grp.items()}
+        day, level = min(levels), None
+        while day <= end:
+            level = levels.get(day, level)
+            expected.append((s, p, day, level, day in levels))
+            day += dt.timedelta(days=1)
+    assert_same_rows(spark_rows(inventory.stock_snapshot_history(parsed)), expected)
