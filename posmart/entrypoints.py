@@ -159,7 +159,7 @@ def recent_raw_events(spark: SparkSession, folder: str, as_of: dt.date | None =
 
 def refresh_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the five-column mart into a new day-partitioned table and read it back."""
-    raw_table, mart_table = _raw_table_copy(spark, folder), _table_name("sales_mart")
+    raw_table, mart_table = _raw_view(spark, folder), _table_name("sales_mart")
     jobs.create_mart_table(spark, mart_table, jobs.SALES_MART_TABLE,
                            location=run_dir(spark, "sales_mart"))
     jobs.refresh_sales_mart(spark, raw_table, mart_table)
@@ -167,15 +167,16 @@ def refresh_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_sales_detail_mart(spark: SparkSession, folder: str) -> DataFrame:
-    raw_table, mart_table = _raw_table_copy(spark, folder), _table_name("detail_mart")
+    raw_table, mart_table = _raw_view(spark, folder), _table_name("detail_mart")
     jobs.create_mart_table(spark, mart_table, jobs.DETAIL_MART_TABLE,
                            location=run_dir(spark, "detail_mart"))
     jobs.refresh_sales_detail_mart(spark, raw_table, mart_table)
     return spark.table(mart_table).select(*schemas.DETAIL_MART_COLUMNS)
 
 
-def _raw_table_copy(spark: SparkSession, folder: str) -> str:
-    """Register the folder's raw sales as a read-only catalog view for the jobs."""
+def _raw_view(spark: SparkSession, folder: str) -> str:
+    """Register the folder's raw sales (with their event day) as a temporary view,
+    so the mart jobs read it by name like a raw catalog table."""
     name = _table_name("raw")
     jobs.with_event_day(_raw(spark, folder)).createOrReplaceTempView(name)
     return name

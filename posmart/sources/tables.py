@@ -123,7 +123,8 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partitio
     named in ``replace_values`` that hold rows but get none are emptied by a static
     single-partition overwrite; every other partition keeps its files.
     """
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    (df.hint("rebalance", partition_col).write.mode("errorifexists")
+     .partitionBy(partition_col).parquet(staging))
     staged = df.sparkSession.read.parquet(staging)
     with _overwrite_mode(spark, "dynamic"):
         _by_name(spark, staged, name).write.insertInto(name, overwrite=True)
