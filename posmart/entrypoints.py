@@ -34,6 +34,7 @@ from posmart.sources import tables, topics
 from posmart.streaming import aggregates, state
 from posmart.streaming import jobs as stream_jobs
 from posmart.streaming.ingest import inventory_rows, sales_rows
+from posmart.streaming.sinks import read_changelog, read_output
 
 
 def _load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -371,22 +372,22 @@ def ingest_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "ingest_sales")
     stream_jobs.run_to_end(ingest_sales(spark, _sales_source(spark, folder), out, ckpt,
                                         trigger="available_now"))
-    return spark.read.parquet(out).select(*schemas.RAW_COLUMNS)
+    return read_output(spark, out, schemas.RAW).select(*schemas.RAW_COLUMNS)
 
 
 def ingest_inventory_stream(spark: SparkSession, folder: str) -> DataFrame:
     from posmart.streaming.ingest import ingest_inventory
     out, ckpt = _stream_paths(spark, "ingest_inventory")
-    stream_jobs.run_to_end(ingest_inventory(spark, _inventory_source(spark, folder), out, ckpt,
-                                            trigger="available_now"))
-    return spark.read.parquet(out).select(*schemas.INVENTORY_COLUMNS)
+    source = _inventory_source(spark, folder)
+    stream_jobs.run_to_end(ingest_inventory(spark, source, out, ckpt, trigger="available_now"))
+    return read_output(spark, out, inventory_rows(spark, source).schema) \
+        .select(*schemas.INVENTORY_COLUMNS)
 
 
 def _changelog_result(spark: SparkSession, rows: DataFrame, job: str, keys: list[str]) -> DataFrame:
-    from posmart.streaming.sinks import read_changelog
     out, ckpt = _stream_paths(spark, job)
     stream_jobs.run_to_end(stream_jobs.start_changelog(rows, out, ckpt, trigger="available_now"))
-    return read_changelog(spark, out, keys)
+    return read_changelog(spark, out, keys, rows.schema)
 
 
 def hourly_sales_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,14 +421,14 @@ def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     rows = aggregates.customer_sessions(sales_rows(spark, _sales_source(spark, folder)))
     out, ckpt = _stream_paths(spark, "customer_sessions")
     stream_jobs.run_to_end(stream_jobs.start_snapshot(rows, out, ckpt, trigger="available_now"))
-    return spark.read.parquet(out)
+    return read_output(spark, out, rows.schema)
 
 
 def watermarked_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     rows = aggregates.watermarked_hourly_sales(sales_rows(spark, _sales_source(spark, folder)))
     out, ckpt = _stream_paths(spark, "watermarked_hourly")
     stream_jobs.run_to_end(stream_jobs.start_append(rows, out, ckpt, trigger="available_now"))
-    return spark.read.parquet(out)
+    return read_output(spark, out, rows.schema)
 
 
 def stream_dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,14 +436,14 @@ def stream_dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
                                            keep=("timestamp", "partition", "offset")))
     out, ckpt = _stream_paths(spark, "stream_dedup")
     stream_jobs.run_to_end(stream_jobs.start_append(rows, out, ckpt, trigger="available_now"))
-    return spark.read.parquet(out).select(*schemas.RAW_COLUMNS)
+    return read_output(spark, out, rows.schema).select(*schemas.RAW_COLUMNS)
 
 
 def low_stock_alerts(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
     rows = state.low_stock_alerts(inventory_rows(spark, _inventory_source(spark, folder)), threshold)
     out, ckpt = _stream_paths(spark, "low_stock_alerts")
     stream_jobs.run_to_end(stream_jobs.start_append(rows, out, ckpt, trigger="available_now"))
-    return spark.read.parquet(out)
+    return read_output(spark, out, rows.schema)
 
 
 # --- planning ----------------------------------------------------------------------------

@@ -70,6 +70,39 @@ def object_keys(text: Column) -> Column:
     return F.when(_usable(text), F.map_keys(as_map))
 
 
+# Text columns take JSON strings or numbers only.  Spark renders any other JSON
+# value (true, false, an object, an array) as text, so payloads that contain such
+# a value anywhere are parsed once more with those fields typed as boolean, map
+# and array; a field any of them reads marks a non-text value.  Other payloads
+# skip these parses entirely.
+NON_SCALAR_VALUE = r":\s*(true|false|\{|\[)"
+SALE_TEXT_FIELDS = ["transaction_id", "store_id", "product_id", "product_name", "category",
+                    "payment_method", "customer_id", "product"]
+INVENTORY_TEXT_FIELDS = ["store_id", "product", "product_id"]
+
+
+def _typed_as(fields: list[str], data_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(f, data_type) for f in fields])
+
+
+def shape_probe(text: Column, fields: list[str]) -> Column:
+    """Per field, whether the JSON value is a boolean, object or array (NULL struct
+    when the payload holds no such value at all)."""
+    parses = [
+        parse_struct(text, _typed_as(fields, T.BooleanType())),
+        parse_struct(text, _typed_as(fields, T.MapType(T.StringType(), T.StringType()))),
+        parse_struct(text, _typed_as(fields, T.ArrayType(T.StringType()))),
+    ]
+    flags = [F.coalesce(parses[0][f].isNotNull() | parses[1][f].isNotNull()
+                        | parses[2][f].isNotNull(), F.lit(False)).alias(f) for f in fields]
+    return F.when(text.rlike(NON_SCALAR_VALUE), F.struct(*flags))
+
+
+def text_value(p: Column, shapes: Column, field: str) -> Column:
+    """A text field: the string or number's text, NULL for any other JSON value."""
+    return F.when(F.coalesce(shapes[field], F.lit(False)), F.lit(None).cast("string")).otherwise(p[field])
+
+
 def is_compact(text: Column, parsed: Column) -> Column:
     """Kind rule: an object with a key exactly ``timestamp`` is compact.
 
@@ -82,24 +115,28 @@ def is_compact(text: Column, parsed: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def conform_sale(text: Column, p: Column) -> list[Column]:
+def conform_sale(text: Column, p: Column, shapes: Column) -> list[Column]:
     """Raw-table columns of a sales payload, for either generation.
 
-    ``p`` is the payload already parsed against :data:`schemas.SALE_PAYLOAD`
-    (see :func:`staged_sales`), so every field reads the one parse.
+    ``p`` is the payload already parsed against :data:`schemas.SALE_PAYLOAD` and
+    ``shapes`` its :func:`shape_probe` (see :func:`staged_sales`), so every field
+    reads the one parse.
     """
     compact = is_compact(text, p)
     detailed = ~compact
 
+    def txt(name: str) -> Column:
+        return text_value(p, shapes, name)
+
     def only_detailed(name: str) -> Column:
-        return F.when(detailed, p[name]).alias(name)
+        return F.when(detailed, txt(name)).alias(name)
 
     return [
         only_detailed("transaction_id"),
-        p["store_id"].alias("store_id"),
+        txt("store_id").alias("store_id"),
         parse_event_time(F.when(compact, p["timestamp"]).otherwise(p["event_time"])).alias("event_time"),
         only_detailed("product_id"),
-        F.when(compact, p["product"]).otherwise(p["product_name"]).alias("product_name"),
+        F.when(compact, txt("product")).otherwise(txt("product_name")).alias("product_name"),
         only_detailed("category"),
         p["quantity"].alias("quantity"),
         F.when(compact, p["price"]).otherwise(p["unit_price"]).alias("unit_price"),
@@ -116,8 +153,10 @@ def staged_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     message; fields are then read from the materialised struct.
     """
     decoded = messages.select(*[F.col(c) for c in keep], payload_text("value").alias("_text"))
+    text = F.col("_text")
     return hold(decoded.select(*[F.col(c) for c in keep], "_text",
-                               parse_struct(F.col("_text"), schemas.SALE_PAYLOAD).alias("_p")))
+                               parse_struct(text, schemas.SALE_PAYLOAD).alias("_p"),
+                               shape_probe(text, SALE_TEXT_FIELDS).alias("_shapes")))
 
 
 def parse_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -127,21 +166,24 @@ def parse_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     a batch and on a streaming DataFrame.
     """
     staged = staged_sales(messages, keep)
-    return staged.select(*[F.col(c) for c in keep], *conform_sale(F.col("_text"), F.col("_p")))
+    return staged.select(*[F.col(c) for c in keep],
+                         *conform_sale(F.col("_text"), F.col("_p"), F.col("_shapes")))
 
 
 def parse_inventory(messages: DataFrame) -> DataFrame:
     """Stock-update messages to typed rows with their broker coordinates."""
     staged = messages.select("partition", "offset", F.col("timestamp").alias("broker_time"),
                              payload_text("value").alias("_text"))
+    text = F.col("_text")
     staged = hold(staged.select("partition", "offset", "broker_time",
-                                parse_struct(F.col("_text"), schemas.INVENTORY_PAYLOAD).alias("_p")))
-    p = F.col("_p")
+                                parse_struct(text, schemas.INVENTORY_PAYLOAD).alias("_p"),
+                                shape_probe(text, INVENTORY_TEXT_FIELDS).alias("_shapes")))
+    p, shapes = F.col("_p"), F.col("_shapes")
     return staged.select(
         "partition", "offset", "broker_time",
-        p["store_id"].alias("store_id"),
-        p["product"].alias("product"),
-        p["product_id"].alias("product_id"),
+        text_value(p, shapes, "store_id").alias("store_id"),
+        text_value(p, shapes, "product").alias("product"),
+        text_value(p, shapes, "product_id").alias("product_id"),
         p["new_stock_level"].alias("new_stock_level"),
         parse_event_time(p["timestamp"]).alias("event_time"),
     )
@@ -160,13 +202,12 @@ def _all_text(fields: list[str]) -> T.StructType:
 
 
 _SALE_ALL = sorted(set(schemas.DETAILED_FIELDS) | set(schemas.COMPACT_FIELDS))
-# Typed views used only to tell JSON types apart: booleans in text fields and
-# whole numbers where the compact generation needs an integer store id.
-_SALE_TYPE_PROBE = T.StructType(
-    [T.StructField("store_id", T.IntegerType())]
-    + [T.StructField(f, T.BooleanType())
-       for f in ["transaction_id", "event_time", "product_name", "product", "timestamp"]]
-)
+# Typed view telling a whole-number store id (required by the compact generation)
+# apart from any other JSON value.
+_SALE_TYPE_PROBE = T.StructType([T.StructField("store_id", T.LongType())])
+# Required text fields whose JSON type is checked.
+_SALE_CHECKED_TEXTS = ["transaction_id", "store_id", "event_time", "product_name", "product",
+                       "timestamp"]
 
 
 def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -183,6 +224,7 @@ def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> Data
         parse_struct(text, schemas.SALE_PAYLOAD).alias("_typed"),
         parse_struct(text, _all_text(_SALE_ALL)).alias("_raw"),
         parse_struct(text, _SALE_TYPE_PROBE).alias("_probe"),
+        shape_probe(text, _SALE_CHECKED_TEXTS).alias("_shapes"),
         object_keys(text).alias("_keys"))
     staged = hold(staged)
     typed, raw, probe = F.col("_typed"), F.col("_raw"), F.col("_probe")
@@ -198,12 +240,13 @@ def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> Data
         return out
 
     def text_ok(f: str) -> Column:
-        return probe[f].isNull()
+        return ~F.coalesce(F.col("_shapes")[f], F.lit(False))
 
     def number_ok(f: str) -> Column:
         return typed[f].isNotNull()
 
-    detailed_types = (text_ok("transaction_id") & text_ok("event_time") & text_ok("product_name")
+    detailed_types = (text_ok("transaction_id") & text_ok("store_id") & text_ok("event_time")
+                      & text_ok("product_name")
                       & number_ok("quantity") & number_ok("unit_price") & number_ok("total_amount"))
     compact_types = (probe["store_id"].isNotNull() & text_ok("product") & text_ok("timestamp")
                      & number_ok("quantity") & number_ok("price") & number_ok("total_amount"))
@@ -219,10 +262,9 @@ def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> Data
 
 _INVENTORY_REQUIRED = ["store_id", "product", "new_stock_level", "timestamp"]
 _INVENTORY_TYPE_PROBE = T.StructType([
-    T.StructField("store_id", T.IntegerType()),
+    T.StructField("store_id", T.LongType()),
     T.StructField("product", T.DoubleType()),
 ])
-_INVENTORY_BOOL_PROBE = T.StructType([T.StructField("product", T.BooleanType())])
 
 
 def with_inventory_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -235,14 +277,15 @@ def with_inventory_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) ->
         parse_struct(text, schemas.INVENTORY_PAYLOAD).alias("_typed"),
         parse_struct(text, _all_text(_INVENTORY_REQUIRED)).alias("_raw"),
         parse_struct(text, _INVENTORY_TYPE_PROBE).alias("_probe"),
-        parse_struct(text, _INVENTORY_BOOL_PROBE).alias("_bools"),
+        shape_probe(text, ["product"]).alias("_shapes"),
         object_keys(text).alias("_keys"))
     staged = hold(staged)
-    typed, raw, probe, bools = F.col("_typed"), F.col("_raw"), F.col("_probe"), F.col("_bools")
+    typed, raw, probe = F.col("_typed"), F.col("_raw"), F.col("_probe")
+    product_is_text = ~F.coalesce(F.col("_shapes")["product"], F.lit(False))
     present = F.lit(True)
     for f in _INVENTORY_REQUIRED:
         present = present & raw[f].isNotNull()
-    types_ok = (probe["store_id"].isNotNull() & probe["product"].isNull() & bools["product"].isNull()
+    types_ok = (probe["store_id"].isNotNull() & probe["product"].isNull() & product_is_text
                 & typed["new_stock_level"].isNotNull())
     reason = (F.when(F.col("_keys").isNull(), F.lit("not_json"))
               .when(~present, F.lit("missing_field"))

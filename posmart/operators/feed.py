@@ -27,6 +27,16 @@ from posmart.functions.times import hours_between, sale_date
 BROKER_ORDER = ["timestamp", "partition", "offset"]
 
 
+def payload_key() -> list[F.Column]:
+    """Grouping key for identical payload bytes.
+
+    The 64-bit hash leads so that sorting and hashing discriminate on it first
+    (payloads share long common prefixes); the bytes themselves keep the
+    grouping exact.
+    """
+    return [F.xxhash64("value").alias("_h"), F.col("value")]
+
+
 def _broker_key() -> F.Column:
     return F.struct(*[F.col(c) for c in BROKER_ORDER])
 
@@ -40,7 +50,7 @@ def dedup_sale_messages(messages: DataFrame) -> DataFrame:
     all kept.
     """
     objects = messages.where(object_keys(payload_text("value")).isNotNull())
-    firsts = (objects.groupBy("value")
+    firsts = (objects.groupBy(*payload_key())
               .agg(F.min_by(F.struct(*BROKER_ORDER), _broker_key()).alias("_m"))
               .select("value", F.col("_m.partition").alias("partition"),
                       F.col("_m.offset").alias("offset"), F.col("_m.timestamp").alias("timestamp")))
@@ -76,7 +86,7 @@ def duplicate_message_report(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count("value").alias("_present"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
-    firsts = (messages.where(F.col("value").isNotNull()).groupBy("value")
+    firsts = (messages.where(F.col("value").isNotNull()).groupBy(*payload_key())
               .agg(F.min(F.struct(*BROKER_ORDER)).alias("_m"))
               .select("value", *[F.col("_m." + c).alias(c) for c in BROKER_ORDER]))
     firsts = parse_sales(firsts, keep=tuple(BROKER_ORDER)).select(*BROKER_ORDER, "transaction_id")

@@ -15,6 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from posmart.sources.tables import path_exists
 
 EPOCH = "_epoch"
 
@@ -36,9 +39,21 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's output folder read with the stream's schema (empty if it wrote nothing)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_changelog(spark: SparkSession, path: str, keys: list[str],
+                   schema: T.StructType | None = None) -> DataFrame:
     """Newest version of every key written to a changelog."""
-    log = spark.read.parquet(path)
+    if schema is not None:
+        log_schema = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
+        log = read_output(spark, path, log_schema)
+    else:
+        log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != EPOCH]
     latest = (log.groupBy(*keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in values]), EPOCH).alias("_v")))

@@ -35,6 +35,14 @@ CASES = [
     b'\xef\xbb\xbf{"store_id": "880"}',
     b'[{"store_id": "880"}]', b'null', b'{}', b'', None, b'{bad', b'{"store_id": 880,',
     b'not json at all', b"{'store_id': 1}",
+    b'{"store_id": 5000000000, "product": "x", "quantity": 1, "price": 1, "total_amount": 1, '
+    b'"timestamp": "2024-03-01T10:00:00"}',
+    b'{"store_id": true, "product": "x", "quantity": 1, "price": 1, "total_amount": 1, '
+    b'"timestamp": "2024-03-01T10:00:00"}',
+    b'{"transaction_id": {"id": 1}, "store_id": false, "event_time": "2024-03-01T10:00:00", '
+    b'"product_name": ["tea"], "category": "a: true", "quantity": 1, "unit_price": 1, "total_amount": 1}',
+    b'{"transaction_id": "t9", "store_id": "9", "event_time": "2024-03-01T10:00:00", '
+    b'"product_name": "tea: [x]", "category": "true", "quantity": 1, "unit_price": 1, "total_amount": 1}',
 ]
 
 

@@ -179,3 +179,20 @@ def test_window_sums_equal_plain_bucketing(spark, topic):
     assert_same_rows(spark_rows(aggregates.hourly_store_windows(batch)), expected_h)
     expected_s = [(k[0], k[1], v[0], None if v[1] is None else float(v[1])) for k, v in sliding.items()]
     assert_same_rows(spark_rows(aggregates.sliding_store_windows(batch)), expected_s)
+
+
+def test_streams_over_empty_topics_return_empty_results(spark, data_root):
+    from posmart import entrypoints as q
+    folder = f"/tmp/posmart-empty-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    for name in ["sale_messages", "inventory_messages"]:
+        table = pq.read_table(f"{data_root}/sf0.01/{name}.parquet")
+        pq.write_table(table.slice(0, 0), f"{folder}/{name}.parquet")
+    for fn in [q.ingest_sales_stream, q.ingest_inventory_stream, q.hourly_sales_windows,
+               q.sliding_sales_windows, q.customer_sessions, q.stream_dedup_sales,
+               q.stream_store_totals, q.stream_latest_stock, q.low_stock_alerts,
+               q.watermarked_hourly_sales, q.stream_sales_to_mart]:
+        full = fn(spark, f"{data_root}/sf0.001")
+        empty = fn(spark, folder)
+        assert empty.count() == 0, fn.__name__
+        assert empty.schema.simpleString() == full.schema.simpleString(), fn.__name__
