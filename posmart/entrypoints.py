@@ -288,6 +288,7 @@ def publish_sales_events(spark: SparkSession, folder: str) -> DataFrame:
 # --- inventory ----------------------------------------------------------------------
 
 def latest_stock_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite a new inventory mart table with the latest levels and read it back."""
     mart_table = _table_name("stock_mart")
     tables.create_table(spark, mart_table, jobs.STOCK_MART_TABLE, location=run_dir(spark, "stock_mart"))
     jobs.refresh_inventory_mart(spark, _updates(spark, folder), mart_table)
@@ -301,17 +302,15 @@ def stock_levels_as_of(spark: SparkSession, folder: str, at: dt.datetime | None
 
 
 def daily_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily stock mart to a new table partitioned by day and read it back."""
     table = _table_name("daily_stock")
-    jobs.create_mart_table(spark, table, DAILY_STOCK_SCHEMA, location=run_dir(spark, "daily_stock"),
+    jobs.create_mart_table(spark, table, jobs.DAILY_STOCK_TABLE, location=run_dir(spark, "daily_stock"),
                            partition="stock_date")
     jobs.write_daily_stock(spark, _updates(spark, folder), table)
     return spark.table(table).select("store_id", "product", "stock_date", "updates",
                                      "min_level", "max_level", "closing_level")
 
 
-DAILY_STOCK_SCHEMA = jobs.DAILY_STOCK_TABLE
-
-
 def stock_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     """Daily stock per store and product with levels carried over days without updates."""
     return inventory.stock_snapshot_history(_updates(spark, folder))

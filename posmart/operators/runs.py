@@ -25,10 +25,6 @@ def time_bucket(ts: Column | str, width_micros: int = BUCKET_MICROS) -> Column:
     return F.floor(F.unix_micros(t) / F.lit(width_micros)).cast("long")
 
 
-def _order_struct(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                   width_micros: int = BUCKET_MICROS) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row of
