@@ -26,8 +26,9 @@ def inventory_rows(spark: SparkSession, source: TopicSource) -> DataFrame:
     return parse_inventory(read_event_stream(spark, source))
 
 
-def _append_by_day(rows: DataFrame, path: str, checkpoint: str, trigger: str,
-                   name: str | None) -> StreamingQuery:
+def append_raw_stream(rows: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute",
+                      name: str | None = None) -> StreamingQuery:
+    """Append a stream of rows to a folder partitioned by the UTC day of ``event_time``."""
     writer = (rows.withColumn("event_date", sale_date("event_time"))
               .writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
@@ -41,10 +42,10 @@ def _append_by_day(rows: DataFrame, path: str, checkpoint: str, trigger: str,
 def ingest_sales(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
                  trigger: str = "1 minute", name: str | None = None) -> StreamingQuery:
     """Start the sales ingest; both message generations land in the detailed schema."""
-    return _append_by_day(sales_rows(spark, source), path, checkpoint, trigger, name)
+    return append_raw_stream(sales_rows(spark, source), path, checkpoint, trigger, name)
 
 
 def ingest_inventory(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
                      trigger: str = "1 minute", name: str | None = None) -> StreamingQuery:
     """Start the stock-update ingest with broker coordinates on every row."""
-    return _append_by_day(inventory_rows(spark, source), path, checkpoint, trigger, name)
+    return append_raw_stream(inventory_rows(spark, source), path, checkpoint, trigger, name)
