@@ -100,6 +100,10 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return store_reports.sales_rollup(_raw(spark, folder))
 
 
+def basket_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return store_reports.basket_size_profile(_raw(spark, folder))
+
+
 def returns_report(spark: SparkSession, folder: str) -> DataFrame:
     return store_reports.returns_report(_raw(spark, folder))
 
@@ -316,6 +320,14 @@ def stock_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_snapshot_history(_updates(spark, folder))
 
 
+def slow_moving_stock(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 4, 1),
+                      days: int = 14) -> DataFrame:
+    """Products a store holds in stock but did not sell in the last ``days`` days."""
+    stock = inventory.latest_stock_level(_updates(spark, folder))
+    sales = parse_sales(_sales_messages(spark, folder))
+    return inventory.slow_moving_stock(stock, sales, as_of, days)
+
+
 def stock_out_periods(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_out_periods(_updates(spark, folder))
 

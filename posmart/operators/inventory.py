@@ -193,3 +193,24 @@ def stock_snapshot_history(updates: DataFrame, end: dt.date | None = None) -> Da
     return dense.select(*PAIR, "stock_date",
                         F.last("closing_level", ignorenulls=True).over(w).alias("stock_level"),
                         F.col("closing_level").isNotNull().alias("updated"))
+
+
+def slow_moving_stock(stock: DataFrame, sales: DataFrame, as_of: dt.date, days: int = 14) -> DataFrame:
+    """Store products holding stock that sold nothing in the ``days`` before ``as_of``.
+
+    ``stock`` is :func:`latest_stock_level` output; ``sales`` are parsed sales.  The
+    last sale per store and product name before ``as_of`` is one partially
+    aggregated ``max``; it is joined to the (one row per pair) stock table.
+    ``last_sale`` is NULL for a product never sold at that store.
+    """
+    cutoff = F.lit(as_of).cast("timestamp")
+    last = (sales.where(F.col("store_id").isNotNull() & F.col("product_name").isNotNull()
+                        & (F.col("event_time") < cutoff) & (F.col("quantity") > 0))
+            .groupBy("store_id", F.col("product_name").alias("product"))
+            .agg(F.max("event_time").alias("last_sale")))
+    joined = stock.where(F.col("stock_level") > 0).join(last, PAIR, "left")
+    idle = F.date_diff(F.lit(as_of), F.to_date("last_sale"))
+    return (joined.where(F.col("last_sale").isNull()
+                         | (F.col("last_sale") < F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")))
+            .select(*PAIR, "stock_level", F.col("as_of").alias("level_as_of"), "last_sale",
+                    idle.alias("days_since_sale")))

@@ -86,3 +86,31 @@ def test_store_segments_assign_every_store_once(raw):
     assert all(0 <= r.segment < 3 for r in got)
     again = {r.store_id: r.segment for r in store_segments(raw, k=3).collect()}
     assert again == {r.store_id: r.segment for r in got}
+
+
+def test_basket_size_profile_equals_plain_grouping(raw):
+    from decimal import Decimal
+    from posmart.operators.store_reports import basket_size_profile
+    baskets = defaultdict(lambda: [0, 0, Decimal(0), False])
+    for r in raw.where(F.col("store_id").isNotNull() & F.col("transaction_id").isNotNull()).collect():
+        b = baskets[(r.store_id, r.transaction_id)]
+        b[0] += 1
+        b[1] += r.quantity or 0
+        if r.total_amount is not None:
+            b[2] += Decimal(str(round(r.total_amount, 2)))
+            b[3] = True
+    per_store = defaultdict(list)
+    for (s, _), b in baskets.items():
+        per_store[s].append(b)
+    got = {r.store_id: r for r in basket_size_profile(raw).collect()}
+    assert set(got) == set(per_store)
+    for s, bs in per_store.items():
+        r = got[s]
+        assert r.transactions == len(bs)
+        assert r.avg_lines == pytest.approx(sum(b[0] for b in bs) / len(bs))
+        valued = sorted(float(b[2]) for b in bs if b[3])
+        if valued:
+            assert r.avg_basket_value == pytest.approx(sum(valued) / len(valued))
+            lo = sum(1 for v in valued if v < r.median_basket_value)
+            hi = sum(1 for v in valued if v <= r.median_basket_value)
+            assert lo - 0.01 * len(valued) <= 0.5 * len(valued) <= hi + 0.01 * len(valued)

@@ -137,3 +137,27 @@ def test_stock_snapshot_history(updates):
             expected.append((s, p, day, level, day in levels))
             day += dt.timedelta(days=1)
     assert_same_rows(spark_rows(inventory.stock_snapshot_history(parsed)), expected)
+
+
+def test_slow_moving_stock(spark, data_root):
+    from posmart.functions.payloads import parse_sales
+    folder = f"{data_root}/sf0.01"
+    parsed = parse_inventory(spark.read.parquet(f"{folder}/inventory_messages.parquet"))
+    sales = parse_sales(spark.read.parquet(f"{folder}/sale_messages.parquet"))
+    as_of = dt.date(2026, 3, 20)
+    stock = inventory.latest_stock_level(parsed).collect()
+    last = {}
+    for r in sales.collect():
+        if (r.store_id is None or r.product_name is None or r.event_time is None
+                or r.quantity is None or r.quantity <= 0 or r.event_time >= dt.datetime(2026, 3, 20)):
+            continue
+        k = (r.store_id, r.product_name)
+        last[k] = max(last.get(k, r.event_time), r.event_time)
+    expected = []
+    for r in stock:
+        t = last.get((r.store_id, r.product))
+        if r.stock_level > 0 and (t is None or t < dt.datetime(2026, 3, 6)):
+            expected.append((r.store_id, r.product, r.stock_level, r.as_of, t,
+                             None if t is None else (as_of - t.date()).days))
+    got = inventory.slow_moving_stock(inventory.latest_stock_level(parsed), sales, as_of, 14)
+    assert_same_rows(spark_rows(got), expected)

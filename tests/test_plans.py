@@ -25,7 +25,8 @@ BATCH = [
     q.payload_kind_report, q.quarantine_sale_messages, q.late_arrivals_by_day,
     q.stock_levels_as_of, q.stock_snapshot_history, q.stock_out_periods, q.restock_events,
     q.inventory_update_gaps, q.days_of_cover, q.inventory_turnover,
-    q.stock_vs_sales_reconciliation, q.quarantine_inventory_messages,
+    q.stock_vs_sales_reconciliation, q.quarantine_inventory_messages, q.slow_moving_stock,
+    q.basket_size_profile,
 ]
 
 
