@@ -139,7 +139,8 @@ def test_stock_snapshot_history(updates):
     assert_same_rows(spark_rows(inventory.stock_snapshot_history(parsed)), expected)
 
 
-def test_slow_moving_stock(spark, data_root):
+@pytest.mark.parametrize("days", [1, 14])
+def test_slow_moving_stock(spark, data_root, days):
     from posmart.functions.payloads import parse_sales
     folder = f"{data_root}/sf0.01"
     parsed = parse_inventory(spark.read.parquet(f"{folder}/inventory_messages.parquet"))
@@ -156,8 +157,9 @@ def test_slow_moving_stock(spark, data_root):
     expected = []
     for r in stock:
         t = last.get((r.store_id, r.product))
-        if r.stock_level > 0 and (t is None or t < dt.datetime(2026, 3, 6)):
+        if r.stock_level > 0 and (t is None or t < dt.datetime(2026, 3, 20) - dt.timedelta(days=days)):
             expected.append((r.store_id, r.product, r.stock_level, r.as_of, t,
                              None if t is None else (as_of - t.date()).days))
-    got = inventory.slow_moving_stock(inventory.latest_stock_level(parsed), sales, as_of, 14)
+    got = inventory.slow_moving_stock(inventory.latest_stock_level(parsed), sales, as_of, days)
     assert_same_rows(spark_rows(got), expected)
+    assert expected
