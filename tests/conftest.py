@@ -17,7 +17,8 @@ def spark():
     from posmart.config import build_session
 
     session = build_session("local[8]", app_name="posmart-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="posmart-wh-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="posmart-tests-"))
