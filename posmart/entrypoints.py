@@ -273,7 +273,14 @@ def payload_kind_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_sale_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.quarantine_sale_messages(_sales_messages(spark, folder))
+    """Split the feed into new quarantine and raw tables; return the quarantine table."""
+    quarantine, raw = _table_name("sales_quarantine"), _table_name("raw")
+    tables.create_table(spark, quarantine, jobs.QUARANTINE_TABLE,
+                        location=run_dir(spark, "sales_quarantine"))
+    jobs.create_raw_table(spark, raw, location=run_dir(spark, "raw"))
+    jobs.quarantine_sales(spark, _sales_messages(spark, folder), quarantine, raw,
+                          staging=run_dir(spark, "sales_checked"))
+    return spark.table(quarantine)
 
 
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,8 +364,16 @@ def stock_vs_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 
 def quarantine_inventory_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.quarantine_inventory_messages(
-        tables.spread_scan(_load(spark, folder, "inventory_messages")))
+    """Split stock updates into new quarantine and inventory tables; return the quarantine."""
+    quarantine, inv = _table_name("stock_quarantine"), _table_name("inventory")
+    tables.create_table(spark, quarantine, jobs.QUARANTINE_TABLE,
+                        location=run_dir(spark, "stock_quarantine"))
+    tables.create_table(spark, inv, jobs.INVENTORY_RAW_TABLE, partitioned_by="event_date",
+                        location=run_dir(spark, "inventory"))
+    messages = tables.spread_scan(_load(spark, folder, "inventory_messages"))
+    jobs.quarantine_stock_updates(spark, messages, quarantine, inv,
+                                  staging=run_dir(spark, "stock_checked"))
+    return spark.table(quarantine)
 
 
 # --- streams --------------------------------------------------------------------------

@@ -16,7 +16,12 @@ from pyspark.sql import types as T
 
 from posmart import schemas
 from posmart.config import use_utc
-from posmart.functions.payloads import parse_sales
+from posmart.functions.payloads import (
+    parse_inventory,
+    parse_sales,
+    with_inventory_rejection,
+    with_sale_rejection,
+)
 from posmart.functions.times import sale_date
 from posmart.operators.feed import dedup_sale_messages, new_sales_rows
 from posmart.operators.inventory import daily_stock_summary, latest_stock_level
@@ -28,6 +33,24 @@ from posmart.operators.marts import (
 )
 from posmart.sources import tables
 
+QUARANTINE_TABLE = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value_text", T.StringType()),
+])
+INVENTORY_RAW_TABLE = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("broker_time", T.TimestampType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("new_stock_level", T.IntegerType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("event_date", T.DateType()),
+])
+
 # Table layouts: the partition column is kept last.
 RAW_TABLE = T.StructType(list(schemas.RAW.fields) + [T.StructField("event_date", T.DateType())])
 SALES_MART_TABLE = T.StructType([
@@ -153,3 +176,37 @@ def refresh_inventory_mart(spark: SparkSession, updates: DataFrame, mart_table:
 def write_daily_stock(spark: SparkSession, updates: DataFrame, table: str) -> None:
     use_utc(spark)
     tables.overwrite_table(spark, daily_stock_summary(updates), table)
+
+
+def _checked(messages: DataFrame, rejection, staging: str) -> DataFrame:
+    """Messages with their rejection reason, written once to ``staging`` so that
+    the quarantine and the valid rows come from one evaluation of the checks."""
+    checked = rejection(messages, keep=tuple(messages.columns)).select(*messages.columns, "reason")
+    checked.write.mode("errorifexists").parquet(staging)
+    return messages.sparkSession.read.parquet(staging)
+
+
+def quarantine_sales(spark: SparkSession, messages: DataFrame, quarantine_table: str,
+                     raw_table: str, staging: str) -> None:
+    """Split the sales feed: failing messages with their reason go to the quarantine
+    table, valid ones are decoded and appended to the raw table.  Every message
+    lands in exactly one of the two."""
+    use_utc(spark)
+    checked = _checked(messages, with_sale_rejection, staging)
+    failed = checked.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "reason", F.col("value").cast("string").alias("value_text"))
+    tables.append_rows(spark, failed, quarantine_table)
+    valid = parse_sales(checked.where(F.col("reason").isNull()).drop("reason"))
+    tables.append_rows(spark, with_event_day(valid), raw_table)
+
+
+def quarantine_stock_updates(spark: SparkSession, messages: DataFrame, quarantine_table: str,
+                             inventory_table: str, staging: str) -> None:
+    """Split the stock-update feed into a quarantine table and the typed inventory table."""
+    use_utc(spark)
+    checked = _checked(messages, with_inventory_rejection, staging)
+    failed = checked.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "reason", F.col("value").cast("string").alias("value_text"))
+    tables.append_rows(spark, failed, quarantine_table)
+    valid = parse_inventory(checked.where(F.col("reason").isNull()).drop("reason"))
+    tables.append_rows(spark, with_event_day(valid), inventory_table)

@@ -132,3 +132,25 @@ def test_recent_events_prunes_day_partitions(spark, sf001, scratch):
     assert times and min(times) > dt.datetime(2026, 2, 19)
     expected = spark.table(raw).where(F.col("event_time") > F.lit(dt.datetime(2026, 2, 19))).count()
     assert len(times) == expected
+
+
+def test_quarantine_jobs_lose_no_message(spark, sf001, scratch):
+    from posmart.operators.feed import quarantine_inventory_messages, quarantine_sale_messages
+    sales = spark.read.parquet(f"{sf001}/sale_messages.parquet")
+    q_table, raw = _name("q"), _name("raw")
+    tables.create_table(spark, q_table, jobs.QUARANTINE_TABLE, location=f"{scratch}/{q_table}")
+    jobs.create_raw_table(spark, raw, location=f"{scratch}/{raw}")
+    jobs.quarantine_sales(spark, sales, q_table, raw, staging=f"{scratch}/s1")
+    quarantined = spark.table(q_table)
+    assert_same_rows(spark_rows(quarantined), spark_rows(quarantine_sale_messages(sales)))
+    assert quarantined.count() + spark.table(raw).count() == sales.count()
+    assert spark.table(raw).where(F.col("store_id").isNull()).count() == 0
+
+    stock = spark.read.parquet(f"{sf001}/inventory_messages.parquet")
+    q2, inv = _name("q2"), _name("inv")
+    tables.create_table(spark, q2, jobs.QUARANTINE_TABLE, location=f"{scratch}/{q2}")
+    tables.create_table(spark, inv, jobs.INVENTORY_RAW_TABLE, partitioned_by="event_date",
+                        location=f"{scratch}/{inv}")
+    jobs.quarantine_stock_updates(spark, stock, q2, inv, staging=f"{scratch}/s2")
+    assert_same_rows(spark_rows(spark.table(q2)), spark_rows(quarantine_inventory_messages(stock)))
+    assert spark.table(q2).count() + spark.table(inv).count() == stock.count()
