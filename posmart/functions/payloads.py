@@ -29,7 +29,8 @@ JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-BOM = "﻿"
+# Unicode byte-order mark, which makes a payload invalid when it leads.
+BOM = "\ufeff"
 
 
 def hold(df: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def _usable(text: Column) -> Column:
-    # A leading byte-order mark makes the payload invalid rather than skipped.
+    # A leading byte-order mark makes the payload invalid rather than being skipped.
     return text.isNotNull() & ~text.startswith(BOM)
 
 
