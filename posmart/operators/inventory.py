@@ -95,8 +95,7 @@ def inventory_update_gaps(updates: DataFrame, hours: float = 6.0) -> DataFrame:
     edges = (buckets.select("store_id", F.col("_lo").alias("event_time"))
              .unionByName(buckets.select("store_id", F.col("_hi").alias("event_time")))
              .distinct())
-    pairs = with_previous(edges, keys=["store_id"], order=["event_time"], carry=["event_time"],
-                          width_micros=max(width, 86_400_000_000))
+    pairs = with_previous(edges, keys=["store_id"], order=["event_time"], carry=["event_time"])
     gap = hours_between("event_time", "prev_event_time")
     return (pairs.where(F.col("prev_event_time").isNotNull() & (gap > F.lit(hours)))
             .select("store_id", F.col("prev_event_time").alias("gap_start"),

@@ -1,12 +1,13 @@
-"""Ordered-sequence operators that stay balanced under key skew.
+"""Ordered-sequence operators that stay balanced under any key or time skew.
 
 Reports such as price periods, stock-out periods and restocks need each row's
-neighbour in time order within a key.  A window partitioned by the key alone
-would send a hot key (a best-selling product, the busiest store) to a single
-task.  Here rows are partitioned by key *and* time bucket instead; each bucket
-is processed by an ordinary window, and only the rows at bucket edges are
-stitched together through per-bucket summaries, whose size per key is bounded
-by the number of buckets in the time span, not by the number of rows.
+neighbour in order within a key.  A window partitioned by the key would send a
+hot key (a best-selling product, the busiest store) to one task, and any fixed
+time bucket can itself hold a hot burst.  Here rows are range-partitioned on
+(key, order) instead: Spark samples the sort keys and cuts the whole order into
+slices of similar size, splitting a hot key across as many slices as it needs.
+Each slice is processed by an ordinary window, and only the rows at slice
+edges are stitched together, through a summary of at most two rows per slice.
 """
 
 from __future__ import annotations
@@ -14,74 +15,87 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket width: one minute of event time.  A bucket bounds how many rows
-# of one key a single window task sorts; the per-key edge summaries it creates
-# are bounded by the minutes in the time span.
-BUCKET_MICROS = 60_000_000
+SLICE = "_slice"
 
 
-def time_bucket(ts: Column | str, width_micros: int = BUCKET_MICROS) -> Column:
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / F.lit(width_micros)).cast("long")
+def _slices(df: DataFrame, sort_cols: list[str], slices: int | None) -> DataFrame:
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [F.col(c).asc_nulls_first() for c in sort_cols]
+    return df.repartitionByRange(n, *ordered).withColumn(SLICE, F.spark_partition_id())
+
+
+def _same_keys(keys: list[str], other: dict[str, Column]) -> Column:
+    out = F.lit(True)
+    for k in keys:
+        out = out & F.col(k).eqNullSafe(other[k])
+    return out
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-                  width_micros: int = BUCKET_MICROS) -> DataFrame:
+                  slices: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row of
-    the same key in ``order`` (the first column of ``order`` is a timestamp)."""
-    b = "_bucket"
-    rows = df.withColumn(b, time_bucket(order[0], width_micros))
-    w = Window.partitionBy(*keys, b).orderBy(*order)
+    the same key in ``order`` (NULL on a key's first row)."""
+    sort_cols = [*keys, *order]
+    rows = _slices(df, sort_cols, slices)
+    w = Window.partitionBy(SLICE).orderBy(*sort_cols)
     rows = rows.withColumn("_pos", F.row_number().over(w))
+    same = _same_keys(keys, {k: F.lag(k).over(w) for k in keys})
     for c in carry:
-        rows = rows.withColumn("prev_" + c, F.lag(c).over(w))
-    # Last row of every (key, bucket), then the previous non-empty bucket's last row.
-    last = (rows.groupBy(*keys, b)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in carry]), "_pos").alias("_last")))
-    wb = Window.partitionBy(*keys).orderBy(b)
-    edge = last.select(*keys, b, F.lag("_last").over(wb).alias("_before"))
-    edge_r = edge.select(*[F.col(k).alias("_e_" + k) for k in keys], F.col(b).alias("_e_b"), "_before")
-    cond = [rows[k].eqNullSafe(edge_r["_e_" + k]) for k in keys] + [rows[b] == edge_r["_e_b"]]
-    joined = rows.join(edge_r, cond, "left")
+        rows = rows.withColumn("prev_" + c, F.when(same, F.lag(c).over(w)))
+    # The last row of every slice, then each slice's previous non-empty slice's last row.
+    last = (rows.groupBy(SLICE)
+            .agg(F.max_by(F.struct(*[F.col(c).alias("_k_" + c) for c in keys],
+                                   *[F.col(c).alias("_c_" + c) for c in carry]), "_pos").alias("_last")))
+    before = last.select(SLICE, F.lag("_last").over(Window.orderBy(SLICE)).alias("_before"))
+    # One row per slice: a bounded broadcast.
+    joined = rows.join(F.broadcast(before), SLICE, "left")
+    first_of_slice = F.col("_pos") == 1
+    continues = _same_keys(keys, {k: F.col("_before")["_k_" + k] for k in keys})
     for c in carry:
         joined = joined.withColumn(
-            "prev_" + c, F.when(F.col("_pos") == 1, F.col("_before")[c]).otherwise(F.col("prev_" + c)))
-    return joined.drop("_pos", "_before", "_e_b", *["_e_" + k for k in keys], b)
+            "prev_" + c,
+            F.when(first_of_slice, F.when(continues, F.col("_before")["_c_" + c]))
+            .otherwise(F.col("prev_" + c)))
+    return joined.drop("_pos", "_before", SLICE)
 
 
 def run_segments(df: DataFrame, keys: list[str], order: list[str], value: str,
-                 width_micros: int = BUCKET_MICROS) -> DataFrame:
+                 slices: int | None = None) -> DataFrame:
     """Maximal runs of consecutive rows with an equal ``value`` per key.
 
     Returns ``keys``, ``value``, ``first_time``/``last_time`` (the first order
     column at the run's first and last row), ``rows`` and ``next_time`` (the first
     order column of the row after the run, NULL for a key's last run).
     """
-    b = "_bucket"
     t = order[0]
+    sort_cols = [*keys, *order]
     rows = df.select(*keys, *[c for c in order if c not in keys], *([value] if value not in order else []))
-    rows = rows.withColumn(b, time_bucket(t, width_micros))
-    w = Window.partitionBy(*keys, b).orderBy(*order)
+    rows = _slices(rows, sort_cols, slices)
+    w = Window.partitionBy(SLICE).orderBy(*sort_cols)
+    same_prev = _same_keys(keys, {k: F.lag(k).over(w) for k in keys})
+    same_next = _same_keys(keys, {k: F.lead(k).over(w) for k in keys})
     prev_v = F.lag(value).over(w)
-    rows = (rows.withColumn("_new", F.when(prev_v.isNull() | (prev_v != F.col(value)), 1).otherwise(0))
-            .withColumn("_next_t", F.lead(t).over(w))
+    new_run = ~same_prev | prev_v.isNull() | (prev_v != F.col(value))
+    rows = (rows.withColumn("_new", F.when(new_run, 1).otherwise(0))
+            .withColumn("_next_t", F.when(same_next, F.lead(t).over(w)))
             .withColumn("_pos", F.row_number().over(w)))
     rows = rows.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = (rows.groupBy(*keys, b, "_run")
-            .agg(F.first(value).alias(value),
+    runs = (rows.groupBy(SLICE, "_run")
+            .agg(*[F.first(k).alias(k) for k in keys],
+                 F.first(value).alias(value),
                  F.min(t).alias("first_time"), F.max(t).alias("last_time"),
                  F.count(F.lit(1)).alias("rows"),
                  F.max_by("_next_t", "_pos").alias("next_time")))
-    wr = Window.partitionBy(*keys, b)
-    runs = runs.withColumn("_runs_in_bucket", F.max("_run").over(wr))
-    edge_flag = (F.col("_run") == 1) | (F.col("_run") == F.col("_runs_in_bucket"))
+    runs = runs.withColumn("_runs_in_slice", F.max("_run").over(Window.partitionBy(SLICE)))
+    edge_flag = (F.col("_run") == 1) | (F.col("_run") == F.col("_runs_in_slice"))
     interior = runs.where(~edge_flag)
     edges = runs.where(edge_flag)
-    # Stitch edge runs: a bucket's first run continues the previous edge run when
-    # that one closed its own bucket and holds the same value.
-    we = Window.partitionBy(*keys).orderBy(b, "_run")
+    # Stitch edge runs (at most two per slice): a slice's first run continues the
+    # previous edge run of the same key when that one closed its slice and holds
+    # the same value.
+    we = Window.partitionBy(*keys).orderBy(SLICE, "_run")
     prev_val = F.lag(value).over(we)
-    prev_closes = F.lag(F.col("_run") == F.col("_runs_in_bucket")).over(we)
+    prev_closes = F.lag(F.col("_run") == F.col("_runs_in_slice")).over(we)
     joins = (F.col("_run") == 1) & prev_closes & (prev_val == F.col(value))
     edges = edges.withColumn("_start", F.when(joins, 0).otherwise(1))
     edges = (edges.withColumn("_grp", F.sum("_start").over(we.rowsBetween(Window.unboundedPreceding, 0)))
@@ -91,6 +105,6 @@ def run_segments(df: DataFrame, keys: list[str], order: list[str], value: str,
                    F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
                    F.sum("rows").alias("rows"),
                    F.max_by(F.coalesce("next_time", "_after"),
-                            F.struct("last_time", F.col(b), "_run")).alias("next_time")))
+                            F.struct(F.col(SLICE), "_run")).alias("next_time")))
     cols = [*keys, value, "first_time", "last_time", "rows", "next_time"]
     return interior.select(*cols).unionByName(merged.select(*cols))

@@ -1,5 +1,6 @@
-"""Bucketed ordered-sequence helpers equal a plain sequential pass, including
-runs and neighbours that cross many bucket edges."""
+"""Range-sliced ordered-sequence helpers equal a plain sequential pass, including
+runs and neighbours that cross many slice edges, and the distributed ranking
+equals counting after a sort."""
 
 from __future__ import annotations
 
@@ -45,15 +46,15 @@ def _brute(rows):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("width", [1_000_000, 60_000_000, 10_000_000_000])
-def test_runs_and_previous_match_sequential_pass(spark, seed, width):
+@pytest.mark.parametrize("slices", [1, 3, 17])
+def test_runs_and_previous_match_sequential_pass(spark, seed, slices):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "k string, t timestamp, seq long, v double")
     runs, prevs = _brute(rows)
-    got = run_segments(df, keys=["k"], order=["t", "seq"], value="v", width_micros=width)
+    got = run_segments(df, keys=["k"], order=["t", "seq"], value="v", slices=slices)
     assert_same_rows(spark_rows(got.select("k", "v", "first_time", "last_time", "rows", "next_time")),
                      runs)
-    got_prev = with_previous(df, keys=["k"], order=["t", "seq"], carry=["v"], width_micros=width)
+    got_prev = with_previous(df, keys=["k"], order=["t", "seq"], carry=["v"], slices=slices)
     assert_same_rows(spark_rows(got_prev.select("k", "t", "seq", "v", "prev_v")), prevs)
 
 
