@@ -278,8 +278,7 @@ def quarantine_sale_messages(spark: SparkSession, folder: str) -> DataFrame:
     tables.create_table(spark, quarantine, jobs.QUARANTINE_TABLE,
                         location=run_dir(spark, "sales_quarantine"))
     jobs.create_raw_table(spark, raw, location=run_dir(spark, "raw"))
-    jobs.quarantine_sales(spark, _sales_messages(spark, folder), quarantine, raw,
-                          staging=run_dir(spark, "sales_checked"))
+    jobs.quarantine_sales(spark, _sales_messages(spark, folder), quarantine, raw)
     return spark.table(quarantine)
 
 
@@ -371,8 +370,7 @@ def quarantine_inventory_messages(spark: SparkSession, folder: str) -> DataFrame
     tables.create_table(spark, inv, jobs.INVENTORY_RAW_TABLE, partitioned_by="event_date",
                         location=run_dir(spark, "inventory"))
     messages = tables.spread_scan(_load(spark, folder, "inventory_messages"))
-    jobs.quarantine_stock_updates(spark, messages, quarantine, inv,
-                                  staging=run_dir(spark, "stock_checked"))
+    jobs.quarantine_stock_updates(spark, messages, quarantine, inv)
     return spark.table(quarantine)
 
 

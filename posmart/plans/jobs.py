@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,35 +179,38 @@ def write_daily_stock(spark: SparkSession, updates: DataFrame, table: str) -> No
     tables.overwrite_table(spark, daily_stock_summary(updates), table)
 
 
-def _checked(messages: DataFrame, rejection, staging: str) -> DataFrame:
-    """Messages with their rejection reason, written once to ``staging`` so that
-    the quarantine and the valid rows come from one evaluation of the checks."""
-    checked = rejection(messages, keep=tuple(messages.columns)).select(*messages.columns, "reason")
-    checked.write.mode("errorifexists").parquet(staging)
-    return messages.sparkSession.read.parquet(staging)
+def _split(spark: SparkSession, messages: DataFrame, rejection, decode, quarantine_table: str,
+           target_table: str) -> None:
+    """Write failing messages with their reason to ``quarantine_table`` and the decoded
+    valid ones to ``target_table``; every message lands in exactly one of the two.
+
+    The checked messages are persisted so both writes reuse one evaluation of the
+    checks; blocks lost with an executor are recomputed from the same input.
+    """
+    use_utc(spark)
+    checked = (rejection(messages, keep=tuple(messages.columns))
+               .select(*messages.columns, "reason")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        failed = checked.where(F.col("reason").isNotNull()).select(
+            "partition", "offset", "reason", F.col("value").cast("string").alias("value_text"))
+        tables.append_rows(spark, failed, quarantine_table)
+        valid = decode(checked.where(F.col("reason").isNull()).drop("reason"))
+        tables.append_rows(spark, with_event_day(valid), target_table)
+    finally:
+        checked.unpersist()
 
 
 def quarantine_sales(spark: SparkSession, messages: DataFrame, quarantine_table: str,
-                     raw_table: str, staging: str) -> None:
-    """Split the sales feed: failing messages with their reason go to the quarantine
-    table, valid ones are decoded and appended to the raw table.  Every message
-    lands in exactly one of the two."""
-    use_utc(spark)
-    checked = _checked(messages, with_sale_rejection, staging)
-    failed = checked.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", F.col("value").cast("string").alias("value_text"))
-    tables.append_rows(spark, failed, quarantine_table)
-    valid = parse_sales(checked.where(F.col("reason").isNull()).drop("reason"))
-    tables.append_rows(spark, with_event_day(valid), raw_table)
+                     raw_table: str) -> None:
+    """Split the sales feed: rejects to the quarantine table, valid messages decoded
+    into the raw table."""
+    _split(spark, messages, with_sale_rejection, parse_sales, quarantine_table, raw_table)
 
 
 def quarantine_stock_updates(spark: SparkSession, messages: DataFrame, quarantine_table: str,
-                             inventory_table: str, staging: str) -> None:
-    """Split the stock-update feed into a quarantine table and the typed inventory table."""
-    use_utc(spark)
-    checked = _checked(messages, with_inventory_rejection, staging)
-    failed = checked.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", F.col("value").cast("string").alias("value_text"))
-    tables.append_rows(spark, failed, quarantine_table)
-    valid = parse_inventory(checked.where(F.col("reason").isNull()).drop("reason"))
-    tables.append_rows(spark, with_event_day(valid), inventory_table)
+                             inventory_table: str) -> None:
+    """Split the stock-update feed: rejects to the quarantine table, valid updates
+    typed into the inventory table."""
+    _split(spark, messages, with_inventory_rejection, parse_inventory, quarantine_table,
+           inventory_table)

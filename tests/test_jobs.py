@@ -140,7 +140,7 @@ def test_quarantine_jobs_lose_no_message(spark, sf001, scratch):
     q_table, raw = _name("q"), _name("raw")
     tables.create_table(spark, q_table, jobs.QUARANTINE_TABLE, location=f"{scratch}/{q_table}")
     jobs.create_raw_table(spark, raw, location=f"{scratch}/{raw}")
-    jobs.quarantine_sales(spark, sales, q_table, raw, staging=f"{scratch}/s1")
+    jobs.quarantine_sales(spark, sales, q_table, raw)
     quarantined = spark.table(q_table)
     assert_same_rows(spark_rows(quarantined), spark_rows(quarantine_sale_messages(sales)))
     assert quarantined.count() + spark.table(raw).count() == sales.count()
@@ -151,6 +151,6 @@ def test_quarantine_jobs_lose_no_message(spark, sf001, scratch):
     tables.create_table(spark, q2, jobs.QUARANTINE_TABLE, location=f"{scratch}/{q2}")
     tables.create_table(spark, inv, jobs.INVENTORY_RAW_TABLE, partitioned_by="event_date",
                         location=f"{scratch}/{inv}")
-    jobs.quarantine_stock_updates(spark, stock, q2, inv, staging=f"{scratch}/s2")
+    jobs.quarantine_stock_updates(spark, stock, q2, inv)
     assert_same_rows(spark_rows(spark.table(q2)), spark_rows(quarantine_inventory_messages(stock)))
     assert spark.table(q2).count() + spark.table(inv).count() == stock.count()
