@@ -430,15 +430,31 @@ def stream_store_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _changelog_result(spark, rows, "store_totals", ["store_id"])
 
 
+def _merged_mart(spark: SparkSession, rows: DataFrame, job: str, schema, keys: list[str],
+                 partition_col: str) -> DataFrame:
+    base = run_dir(spark, job)
+    table = _table_name(job)
+    tables.create_table(spark, table, schema, partitioned_by=partition_col, location=f"{base}/table")
+    stream_jobs.run_to_end(stream_jobs.start_partition_merge(
+        rows, table, keys, partition_col, checkpoint=f"{base}/checkpoint",
+        staging_root=f"{base}/staging", trigger="available_now"))
+    return spark.table(table)
+
+
 def stream_latest_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a store-partitioned inventory mart current from the stock-update stream."""
     rows = aggregates.latest_stock(inventory_rows(spark, _inventory_source(spark, folder)))
-    return _changelog_result(spark, rows, "latest_stock", ["store_id", "product"])
+    mart = _merged_mart(spark, rows, "stream_stock_mart", jobs.STREAM_STOCK_MART_TABLE,
+                        ["store_id", "product"], "store_id")
+    return mart.select("store_id", "product", "stock_level", "as_of")
 
 
 def stream_sales_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the day-partitioned detailed mart current from the sales stream."""
     rows = aggregates.detail_mart_updates(sales_rows(spark, _sales_source(spark, folder)))
     keys = ["store_id", "sale_date", "product_id", "product_name", "category"]
-    return _changelog_result(spark, rows, "stream_mart", keys).select(*schemas.DETAIL_MART_COLUMNS)
+    mart = _merged_mart(spark, rows, "stream_mart", jobs.DETAIL_MART_TABLE, keys, "sale_date")
+    return mart.select(*schemas.DETAIL_MART_COLUMNS)
 
 
 def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,7 +125,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partitio
     """
     (df.hint("rebalance", partition_col).write.mode("errorifexists")
      .partitionBy(partition_col).parquet(staging))
-    staged = df.sparkSession.read.parquet(staging)
+    staged = df.sparkSession.read.schema(df.schema).parquet(staging)
     with _overwrite_mode(spark, "dynamic"):
         _by_name(spark, staged, name).write.insertInto(name, overwrite=True)
     wanted = set(replace_values or [])

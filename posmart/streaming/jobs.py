@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from posmart.streaming.sinks import changelog_writer, snapshot_writer, trigger_options
+from posmart.streaming.sinks import (
+    changelog_writer,
+    partition_merge_writer,
+    snapshot_writer,
+    trigger_options,
+)
 
 
 def _named(writer, name: str | None):
@@ -30,6 +35,16 @@ def start_changelog(rows: DataFrame, path: str, checkpoint: str, trigger: str =
     return _named(writer, name).start()
 
 
+def start_partition_merge(rows: DataFrame, table: str, keys: list[str], partition_col: str,
+                          checkpoint: str, staging_root: str, trigger: str = "1 minute",
+                          name: str | None = None) -> StreamingQuery:
+    """Merge the groups each micro-batch changed (update mode) into a partitioned table."""
+    writer = (rows.writeStream.outputMode("update")
+              .foreachBatch(partition_merge_writer(table, keys, partition_col, staging_root))
+              .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)))
+    return _named(writer, name).start()
+
+
 def start_snapshot(rows: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute",
                    name: str | None = None) -> StreamingQuery:
     """Replace a snapshot folder with the complete result each micro-batch."""

@@ -7,10 +7,13 @@
   overwrite, so a replayed batch replaces its own earlier attempt.  Reading the
   changelog keeps the newest version of each key, which is an upsert.
 * Complete outputs replace a snapshot folder each micro-batch.
+* Marts kept current by a stream merge each micro-batch's changed rows into the
+  partitions of a catalog table that those rows touch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +67,36 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
     return write
+
+
+def partition_merge_writer(table: str, keys: list[str], partition_col: str,
+                           staging_root: str) -> Callable[[DataFrame, int], None]:
+    """Merge each micro-batch's changed rows into a partitioned catalog table.
+
+    The batch holds the current value of every changed key (update output of a
+    running aggregate).  Only the partitions those keys live in are rewritten:
+    their other rows are kept, the changed ones replaced.  The new partition
+    contents are staged first, so the table is never read while it is being
+    overwritten, and a replayed batch rewrites the same partitions to the same
+    contents.
+    """
+    from posmart.sources.tables import overwrite_partitions
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.persist()
+        try:
+            if changed.isEmpty():
+                return
+            touched = changed.select(partition_col).distinct()
+            current = spark.table(table)
+            in_touched = current.join(
+                touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+            cond = [in_touched[k].eqNullSafe(changed[k]) for k in keys]
+            kept = in_touched.join(changed, cond, "left_anti")
+            merged = kept.unionByName(changed.select(*current.columns))
+            overwrite_partitions(spark, merged, table, partition_col,
+                                 staging=f"{staging_root}/{epoch_id}-{uuid.uuid4().hex}")
+        finally:
+            changed.unpersist()
+    return write

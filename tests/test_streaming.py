@@ -196,3 +196,20 @@ def test_streams_over_empty_topics_return_empty_results(spark, data_root):
         empty = fn(spark, folder)
         assert empty.count() == 0, fn.__name__
         assert empty.schema.simpleString() == full.schema.simpleString(), fn.__name__
+
+
+def test_partition_merge_keeps_marts_current_across_batches(spark, topic, scratch):
+    from posmart.plans import jobs
+    from posmart.sources import tables
+    from posmart.streaming.jobs import start_partition_merge
+    name = f"t_stream_mart_{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, name, jobs.DETAIL_MART_TABLE, partitioned_by="sale_date",
+                        location=f"{scratch}/mart")
+    keys = ["store_id", "sale_date", "product_id", "product_name", "category"]
+    rows = aggregates.detail_mart_updates(sales_rows(spark, _source(f"{topic}/sales")))
+    for _ in range(2):
+        run_to_end(start_partition_merge(rows, name, keys, "sale_date", f"{scratch}/c",
+                                         f"{scratch}/staging", trigger="available_now"))
+    expected = marts.daily_sales_detail(parse_sales(spark.read.parquet(f"{topic}/sales")))
+    got = spark.table(name).select(*expected.columns)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
