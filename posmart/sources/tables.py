@@ -113,6 +113,12 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str) -> None:
         _by_name(spark, df, name).write.insertInto(name, overwrite=True)
 
 
+def insert_overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Replace exactly the partitions ``df`` has rows for (dynamic overwrite)."""
+    with _overwrite_mode(spark, "dynamic"):
+        _by_name(spark, df, name).write.insertInto(name, overwrite=True)
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partition_col: str,
                          staging: str, replace_values: Iterable | None = None) -> None:
     """Replace only the partitions ``df`` covers, plus the listed ones.

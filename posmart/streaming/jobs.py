@@ -36,11 +36,11 @@ def start_changelog(rows: DataFrame, path: str, checkpoint: str, trigger: str =
 
 
 def start_partition_merge(rows: DataFrame, table: str, keys: list[str], partition_col: str,
-                          checkpoint: str, staging_root: str, trigger: str = "1 minute",
+                          checkpoint: str, trigger: str = "1 minute",
                           name: str | None = None) -> StreamingQuery:
     """Merge the groups each micro-batch changed (update mode) into a partitioned table."""
     writer = (rows.writeStream.outputMode("update")
-              .foreachBatch(partition_merge_writer(table, keys, partition_col, staging_root))
+              .foreachBatch(partition_merge_writer(table, keys, partition_col))
               .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)))
     return _named(writer, name).start()
 

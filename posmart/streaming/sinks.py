@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,18 +68,19 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def partition_merge_writer(table: str, keys: list[str], partition_col: str,
-                           staging_root: str) -> Callable[[DataFrame, int], None]:
+def partition_merge_writer(table: str, keys: list[str],
+                           partition_col: str) -> Callable[[DataFrame, int], None]:
     """Merge each micro-batch's changed rows into a partitioned catalog table.
 
     The batch holds the current value of every changed key (update output of a
     running aggregate).  Only the partitions those keys live in are rewritten:
-    their other rows are kept, the changed ones replaced.  The new partition
-    contents are staged first, so the table is never read while it is being
-    overwritten, and a replayed batch rewrites the same partitions to the same
-    contents.
+    their other rows are kept, the changed ones replaced.  The merged rows are
+    checkpointed to the shared checkpoint folder first, which cuts their lineage
+    from the table about to be overwritten; a replayed batch rewrites the same
+    partitions to the same contents.
     """
-    from posmart.sources.tables import overwrite_partitions
+    from posmart.config import shared_dir
+    from posmart.sources.tables import insert_overwrite_partitions
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -94,9 +94,9 @@ def partition_merge_writer(table: str, keys: list[str], partition_col: str,
                 touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
             cond = [in_touched[k].eqNullSafe(changed[k]) for k in keys]
             kept = in_touched.join(changed, cond, "left_anti")
-            merged = kept.unionByName(changed.select(*current.columns))
-            overwrite_partitions(spark, merged, table, partition_col,
-                                 staging=f"{staging_root}/{epoch_id}-{uuid.uuid4().hex}")
+            shared_dir(spark)
+            merged = kept.unionByName(changed.select(*current.columns)).checkpoint(eager=True)
+            insert_overwrite_partitions(spark, merged, table)
         finally:
             changed.unpersist()
     return write
