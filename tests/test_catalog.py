@@ -20,6 +20,7 @@ def test_namespace_table_insert_and_inspect(spark, scratch):
     location = f"{scratch}/smoke"
     tables.create_table(spark, name, schema, location=location)
     tables.create_table(spark, name, schema, location=location)
+    # Made-up smoke rows.
     tables.insert_values(spark, name, [(2, "test2"), (1, "test1")], ["id", "name"], stamp_column="ts")
     rows = sort_rows(tables.scan_table(spark, name), "id").collect()
     assert [(r.id, r.name) for r in rows] == [(1, "test1"), (2, "test2")]

@@ -9,6 +9,7 @@ from posmart.sources.topics import TopicSource, read_event_stream, replay_events
 
 
 def test_iceberg_catalog_settings():
+    # Bucket, host and class names below are made up for the test.
     hadoop = config.iceberg_catalog_settings("lake", "hadoop", warehouse="s3a://b/wh", default=True)
     assert hadoop["spark.sql.catalog.lake"] == config.ICEBERG_CATALOG
     assert hadoop["spark.sql.catalog.lake.type"] == "hadoop"
@@ -28,6 +29,7 @@ def test_iceberg_catalog_settings():
 
 
 def test_s3a_settings_carry_no_keys():
+    # A made-up provider class name; no credential appears anywhere.
     s = config.s3a_settings("com.example.ProviderChain", path_style=True, multipart_size="64M")
     assert s["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert s["spark.hadoop.fs.s3a.multipart.size"] == "64M"

@@ -34,6 +34,7 @@ def test_refresh_sales_mart_is_idempotent_and_drops_stale_days(spark, sf001, scr
     raw = _raw_table(spark, sf001, scratch)
     mart = _name("mart")
     jobs.create_mart_table(spark, mart, jobs.SALES_MART_TABLE, location=f"{scratch}/{mart}")
+    # A made-up stale mart row on a day the raw table does not have.
     stale = spark.createDataFrame([("999", "ghost", 1, 1.0, dt.date(1999, 1, 1))],
                                   "store_id string, product string, total_quantity bigint, "
                                   "total_sales double, sale_date date")
