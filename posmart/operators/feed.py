@@ -1,10 +1,10 @@
 """Health and exactly-once views of the sales and stock-update feeds.
 
 Broker order is (broker timestamp, partition, offset).  "First" and "last"
-messages are picked with ``min_by``/``max_by`` aggregates over that order,
-which combine map-side; only the reports that label every message (repeat or
-not) sort rows, and they do so within a payload or a transaction id, groups
-that hold a handful of redeliveries each.
+messages are picked with ``min``/``min_by``/``max_by`` aggregates over that
+order, which combine map-side, so even a payload delivered millions of times or
+a transaction corrected over and over never gathers in one task.  No report
+here ranks messages with a window.
 """
 
 from __future__ import annotations
