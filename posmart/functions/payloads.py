@@ -87,21 +87,26 @@ def _typed_as(fields: list[str], data_type: T.DataType) -> T.StructType:
 
 
 def shape_probe(text: Column, fields: list[str]) -> Column:
-    """Per field, whether the JSON value is a boolean, object or array (NULL struct
-    when the payload holds no such value at all)."""
-    parses = [
-        parse_struct(text, _typed_as(fields, T.BooleanType())),
-        parse_struct(text, _typed_as(fields, T.MapType(T.StringType(), T.StringType()))),
-        parse_struct(text, _typed_as(fields, T.ArrayType(T.StringType()))),
-    ]
-    flags = [F.coalesce(parses[0][f].isNotNull() | parses[1][f].isNotNull()
-                        | parses[2][f].isNotNull(), F.lit(False)).alias(f) for f in fields]
-    return F.when(text.rlike(NON_SCALAR_VALUE), F.struct(*flags))
+    """The payload parsed with ``fields`` typed as boolean (``b``), map (``m``) and
+    array (``a``); NULL when the payload holds no such value at all.  Materialise
+    it as a column (as the staging helpers do) and read it with :func:`non_text`."""
+    return F.when(text.rlike(NON_SCALAR_VALUE), F.struct(
+        parse_struct(text, _typed_as(fields, T.BooleanType())).alias("b"),
+        parse_struct(text, _typed_as(fields, T.MapType(T.StringType(), T.StringType()))).alias("m"),
+        parse_struct(text, _typed_as(fields, T.ArrayType(T.StringType()))).alias("a"),
+    ))
+
+
+def non_text(shapes: Column, field: str) -> Column:
+    """Whether ``field`` holds a boolean, object or array (never NULL)."""
+    hit = (shapes["b"][field].isNotNull() | shapes["m"][field].isNotNull()
+           | shapes["a"][field].isNotNull())
+    return F.coalesce(hit, F.lit(False))
 
 
 def text_value(p: Column, shapes: Column, field: str) -> Column:
     """A text field: the string or number's text, NULL for any other JSON value."""
-    return F.when(F.coalesce(shapes[field], F.lit(False)), F.lit(None).cast("string")).otherwise(p[field])
+    return F.when(non_text(shapes, field), F.lit(None).cast("string")).otherwise(p[field])
 
 
 def is_compact(text: Column, parsed: Column) -> Column:
@@ -116,14 +121,13 @@ def is_compact(text: Column, parsed: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def conform_sale(text: Column, p: Column, shapes: Column) -> list[Column]:
+def conform_sale(p: Column, shapes: Column, compact: Column) -> list[Column]:
     """Raw-table columns of a sales payload, for either generation.
 
-    ``p`` is the payload already parsed against :data:`schemas.SALE_PAYLOAD` and
-    ``shapes`` its :func:`shape_probe` (see :func:`staged_sales`), so every field
-    reads the one parse.
+    ``p`` is the payload already parsed against :data:`schemas.SALE_PAYLOAD`,
+    ``shapes`` its :func:`shape_probe` and ``compact`` its kind (all materialised
+    by :func:`staged_sales`), so every field reads the one parse.
     """
-    compact = is_compact(text, p)
     detailed = ~compact
 
     def txt(name: str) -> Column:
@@ -148,16 +152,18 @@ def conform_sale(text: Column, p: Column, shapes: Column) -> list[Column]:
 
 
 def staged_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Messages with ``_text`` (decoded payload) and ``_p`` (its one parse).
+    """Messages with ``_text`` (decoded payload), ``_p`` (its one parse), ``_shapes``
+    (non-text probes) and ``_compact`` (its generation).
 
     The parse sits in its own projection so that Catalyst evaluates it once per
     message; fields are then read from the materialised struct.
     """
     decoded = messages.select(*[F.col(c) for c in keep], payload_text("value").alias("_text"))
     text = F.col("_text")
-    return hold(decoded.select(*[F.col(c) for c in keep], "_text",
-                               parse_struct(text, schemas.SALE_PAYLOAD).alias("_p"),
-                               shape_probe(text, SALE_TEXT_FIELDS).alias("_shapes")))
+    parsed = hold(decoded.select(*[F.col(c) for c in keep], "_text",
+                                 parse_struct(text, schemas.SALE_PAYLOAD).alias("_p"),
+                                 shape_probe(text, SALE_TEXT_FIELDS).alias("_shapes")))
+    return hold(parsed.withColumn("_compact", is_compact(text, F.col("_p"))))
 
 
 def parse_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -168,7 +174,7 @@ def parse_sales(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     staged = staged_sales(messages, keep)
     return staged.select(*[F.col(c) for c in keep],
-                         *conform_sale(F.col("_text"), F.col("_p"), F.col("_shapes")))
+                         *conform_sale(F.col("_p"), F.col("_shapes"), F.col("_compact")))
 
 
 def parse_inventory(messages: DataFrame) -> DataFrame:
@@ -241,7 +247,7 @@ def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> Data
         return out
 
     def text_ok(f: str) -> Column:
-        return ~F.coalesce(F.col("_shapes")[f], F.lit(False))
+        return ~non_text(F.col("_shapes"), f)
 
     def number_ok(f: str) -> Column:
         return typed[f].isNotNull()
@@ -282,7 +288,7 @@ def with_inventory_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) ->
         object_keys(text).alias("_keys"))
     staged = hold(staged)
     typed, raw, probe = F.col("_typed"), F.col("_raw"), F.col("_probe")
-    product_is_text = ~F.coalesce(F.col("_shapes")["product"], F.lit(False))
+    product_is_text = ~non_text(F.col("_shapes"), "product")
     present = F.lit(True)
     for f in _INVENTORY_REQUIRED:
         present = present & raw[f].isNotNull()

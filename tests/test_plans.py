@@ -59,3 +59,24 @@ def test_dashboard_date_filter_prunes_mart_partitions(spark, data_root, scratch)
     expected = (spark.read.parquet(f"{data_root}/sf0.01/daily_sales_summary.parquet")
                 .where("sale_date between date'2026-02-01' and date'2026-02-07'"))
     assert df.first()[0] == pytest.approx(dashboard.total_sales(expected).first()[0])
+
+
+def test_each_payload_parse_appears_once(spark, data_root):
+    from posmart.functions.payloads import parse_sales
+    from posmart.operators.feed import quarantine_sale_messages
+    msgs = spark.read.parquet(f"{data_root}/sf0.001/sale_messages.parquet")
+    # Typed, all-text and store-id parses, the strict object parse, and three
+    # shape parses that run only for payloads holding a non-text value.
+    q_plan = quarantine_sale_messages(msgs)._jdf.queryExecution().optimizedPlan().toString()
+    assert q_plan.count("from_json(") == 7
+    # One typed parse, three gated shape parses and the rarely needed key listing.
+    p_plan = parse_sales(msgs).where("store_id is not null")._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert p_plan.count("from_json(") == 5
+
+
+def test_spread_scan_adds_no_shuffle_to_a_wide_scan(spark):
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert tables.spread_scan(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert tables.spread_scan(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
