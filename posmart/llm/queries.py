@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posmart.llm import decontamination, near_dedup, packing, secret_scan, tokens, toxicity
+from posmart.llm import decontamination, near_dedup, packing, quality, secret_scan, sharding, tokens, toxicity, url_filter
 from posmart.sources.tables import read_table
 
 
@@ -61,3 +61,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a copy of a benchmark item, edited copies included."""
     found = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or through its aliases."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document and whether it is kept."""
+    return quality.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes."""
+    placed = sharding.shard(read_table(spark, folder, "documents"))
+    return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
