@@ -212,6 +212,7 @@ class CompiledTokenizer:
 
     def encode(self, column: pa.Array, ids: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """Tokens in each text of the column, and all ids in order if asked for."""
+        column = column.cast(pa.string())
         data, offsets = text_bytes(column)
         special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         marked = np.zeros(len(column), dtype=bool)
