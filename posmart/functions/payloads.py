@@ -57,8 +57,16 @@ def _usable(text: Column) -> Column:
 
 
 def parse_struct(text: Column, schema: T.StructType) -> Column:
-    """Strict ``from_json``; NULL for unusable text."""
-    return F.when(_usable(text), F.from_json(text, schema, JSON_OPTIONS))
+    """Strict ``from_json``; NULL for unusable text.
+
+    The parser stops after the first value and ignores what follows.  So the text is
+    parsed as the only element of a list with a field after it: trailing text, a second
+    object or a stray bracket then break the whole.
+    """
+    whole = T.StructType([T.StructField("v", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), whole, JSON_OPTIONS)
+    only = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["v"]) == 1), p["v"][0]))[0]
+    return F.when(_usable(text), only)
 
 
 def object_keys(text: Column) -> Column:

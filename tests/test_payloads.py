@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from posmart import schemas
 from posmart.functions.payloads import parse_inventory, parse_sales
@@ -114,3 +116,23 @@ def test_decoding_runs_without_python(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/sale_messages.parquet")
     plan = parse_sales(msgs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_text_after_a_payload_makes_it_invalid(spark):
+    from posmart.functions.payloads import parse_struct
+    from posmart.functions.times import parse_event_time
+
+    good = '{"a":"x"}'
+    # Deliberately corrupted payloads.
+    texts = [good, good + " ", good + " xyz", good + good, good + "]", good + "}", good + "]}", good + "," + good]
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_struct(F.col("t"), schema).alias("p")).collect()
+    assert [r["p"] is not None for r in rows] == [True, True] + [False] * 6
+    times = spark.createDataFrame([("2026-03-01T10:00:00",), ("2026-03-01T10:00:00\n",)], "t string")
+    assert [r[0] is None for r in times.select(parse_event_time("t")).collect()] == [False, True]
+
+
+def test_huge_amounts_are_summed(spark):
+    from posmart.functions.money import money_sum
+
+    assert spark.createDataFrame([(1e17,), (2.5,)], "a double").select(money_sum("a")).first()[0] == pytest.approx(1e17)
