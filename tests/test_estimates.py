@@ -65,20 +65,31 @@ def test_demand_forecast_equals_weekday_means(raw):
         .select("store_id", "product_name", F.to_date("event_time").alias("d"), "quantity").collect()
     last = max(r.d for r in rows)
     start = last - dt.timedelta(days=27)
-    sums = defaultdict(int)
-    series = set()
+    weeks = ((last - min(r.d for r in rows)).days + 7) / 7
+    sums, whole = defaultdict(int), defaultdict(int)
+    recent = set()
     for r in rows:
+        whole[(r.store_id, r.product_name, r.d.isoweekday())] += r.quantity
         if start <= r.d <= last:
             sums[(r.store_id, r.product_name, r.d.isoweekday())] += r.quantity
-            series.add((r.store_id, r.product_name))
+            recent.add((r.store_id, r.product_name))
     got = demand_forecast(raw).collect()
-    assert len(got) == 14 * len(series)
+    assert len(got) == 14 * len({(r.store_id, r.product_name) for r in rows})
     for r in got:
         assert last < r.forecast_date <= last + dt.timedelta(days=14)
-        expected = sums.get((r.store_id, r.product, r.forecast_date.isoweekday()), 0) / 4
+        day = (r.store_id, r.product, r.forecast_date.isoweekday())
+        expected = sums.get(day, 0) / 4 if day[:2] in recent else whole.get(day, 0) / weeks
         assert r.forecast_units == pytest.approx(expected)
 
 
+def test_a_stray_future_sale_does_not_move_the_forecast(raw):
+    stray = raw.where("store_id IS NOT NULL AND product_name IS NOT NULL AND quantity IS NOT NULL").limit(1) \
+        .withColumn("event_time", F.lit("2030-01-01").cast("timestamp"))
+    before = {(r.store_id, r.product, r.forecast_date): r.forecast_units for r in demand_forecast(raw).collect()}
+    after = {(r.store_id, r.product, r.forecast_date): r.forecast_units for r in demand_forecast(raw.unionByName(stray)).collect()}
+    assert before == after
+
+
 def test_store_segments_assign_every_store_once(raw):
     got = store_segments(raw, k=3).collect()
     stores = {r.store_id for r in raw.where(F.col("store_id").isNotNull()).select("store_id").distinct().collect()}
@@ -114,3 +125,11 @@ def test_basket_size_profile_equals_plain_grouping(raw):
             lo = sum(1 for v in valued if v < r.median_basket_value)
             hi = sum(1 for v in valued if v <= r.median_basket_value)
             assert lo - 0.01 * len(valued) <= 0.5 * len(valued) <= hi + 0.01 * len(valued)
+
+
+def test_store_segments_of_an_empty_table_have_the_same_columns(raw):
+    # A store whose sales and returns cancel out has a revenue of zero.
+    row = raw.where("store_id IS NOT NULL AND total_amount > 0 AND category IS NOT NULL").limit(1).cache()
+    zero = row.unionByName(row.withColumn("total_amount", -F.col("total_amount")))
+    assert store_segments(zero).count() == 1
+    assert store_segments(raw.limit(0)).columns == store_segments(zero).columns
