@@ -15,13 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from posmart.config import shared_dir
+
 SLICE = "_slice"
 
 
 def _slices(df: DataFrame, sort_cols: list[str], slices: int | None) -> DataFrame:
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in sort_cols]
-    return df.repartitionByRange(n, *ordered).withColumn(SLICE, F.spark_partition_id())
+    # Slices are read twice, and must be the same both times: they are stored in between.
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(n, *ordered).withColumn(SLICE, F.spark_partition_id()).checkpoint()
 
 
 def _same_keys(keys: list[str], other: dict[str, Column]) -> Column:

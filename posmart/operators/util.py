@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posmart.config import shared_dir
+
 
 def attach_totals(detail: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-key totals onto detail rows with NULL-safe keys.
@@ -35,7 +37,9 @@ def count_strictly_before(values: DataFrame, column: str, descending: bool = Fal
     counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(column).desc_nulls_first() if descending else F.col(column).asc_nulls_first()
     n = partitions or values.sparkSession.sparkContext.defaultParallelism
-    ranged = counts.repartitionByRange(n, order).withColumn("_slice", F.spark_partition_id())
+    # Slices are read twice, and must be the same both times: they are stored in between.
+    shared_dir(values.sparkSession)
+    ranged = counts.repartitionByRange(n, order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_slice").agg(F.sum("_n").alias("_slice_n"))
     offsets = totals.select(
         "_slice",
