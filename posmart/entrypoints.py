@@ -51,11 +51,11 @@ def _mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sales_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.spread_scan(_load(spark, folder, "sale_messages"))
+    return _load(spark, folder, "sale_messages")
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_inventory(tables.spread_scan(_load(spark, folder, "inventory_messages")))
+    return parse_inventory(_load(spark, folder, "inventory_messages"))
 
 
 def _table_name(job: str) -> str:
@@ -369,7 +369,7 @@ def quarantine_inventory_messages(spark: SparkSession, folder: str) -> DataFrame
                         location=run_dir(spark, "stock_quarantine"))
     tables.create_table(spark, inv, jobs.INVENTORY_RAW_TABLE, partitioned_by="event_date",
                         location=run_dir(spark, "inventory"))
-    messages = tables.spread_scan(_load(spark, folder, "inventory_messages"))
+    messages = _load(spark, folder, "inventory_messages")
     jobs.quarantine_stock_updates(spark, messages, quarantine, inv)
     return spark.table(quarantine)
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
+# Wide enough for any amount that a faulty till may send; larger ones fail loudly.
+CENTS = "decimal(28,2)"
 
 
 def cents(col: Column | str) -> Column:

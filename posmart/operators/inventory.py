@@ -44,7 +44,8 @@ def latest_stock_level(updates: DataFrame) -> DataFrame:
 
 
 def stock_levels_as_of(updates: DataFrame, at: dt.datetime) -> DataFrame:
-    """Level per store and product as it stood at instant ``at``."""
+    """Level per store and product as it stood at instant ``at`` (UTC if it has no zone)."""
+    at = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
     return latest_stock_level(updates.where(F.col("event_time") <= F.lit(at)))
 
 

@@ -44,7 +44,7 @@ def price_outliers(raw: DataFrame, tolerance: float = 0.5) -> DataFrame:
     return (joined.where(off)
             .select("transaction_id", "store_id", "product_id", "event_time", "unit_price",
                     "median_price",
-                    (F.col("unit_price") / F.col("median_price") - 1).alias("deviation")))
+                    (F.try_divide("unit_price", "median_price") - 1).alias("deviation")))
 
 
 def price_history_by_product(raw: DataFrame) -> DataFrame:

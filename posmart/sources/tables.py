@@ -23,20 +23,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    Parquet splits on row groups, so a small table can arrive as one or two
-    partitions; for per-row heavy work (JSON decoding) the rows are dealt
-    round-robin over the available cores.  A large table already has at least
-    that many splits and is returned unchanged, without a shuffle.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A whole catalog table."""
     return spark.table(name)

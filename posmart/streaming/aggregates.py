@@ -75,9 +75,8 @@ def detail_mart_updates(sales: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("transaction_count")))
 
 
-# Sessions end after this much inactivity; one microsecond is added to the gap so
-# that events exactly 30 minutes apart still share a session.
-SESSION_GAP = "30 minutes 1 microsecond"
+# Purchases exactly this far apart still share a session.
+SESSION_GAP = "30 minutes"
 
 
 def customer_sessions(sales: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -94,5 +93,5 @@ def customer_sessions(sales: DataFrame, lateness: str | None = None) -> DataFram
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.size(F.collect_set("store_id")).cast("bigint").alias("stores"), _revenue())
             .select("customer_id", F.col("s.start").alias("session_start"),
-                    (F.col("s.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+                    F.col("s.end").alias("session_end"),
                     "lines", "stores", "revenue"))

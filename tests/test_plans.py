@@ -73,10 +73,3 @@ def test_each_payload_parse_appears_once(spark, data_root):
     p_plan = parse_sales(msgs).where("store_id is not null")._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert p_plan.count("from_json(") == 5
-
-
-def test_spread_scan_adds_no_shuffle_to_a_wide_scan(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert tables.spread_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert tables.spread_scan(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
