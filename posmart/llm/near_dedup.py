@@ -174,12 +174,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.coalesce(held * (100 + percent) / percent - F.col("n"), F.lit(float("inf"))).alias("reach"))
             .where(F.col("reach") >= F.col("least") - 0.001))
     several = rows.groupBy("mark").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-    rows = written(rows.join(several.select("mark"), "mark").join(signed.select(F.col("id").alias("rep"), "marks"), "rep"))
-    left, right = (rows.select("mark", *[F.col(x).alias(x + c) for x in ("rep", "n", "label", "reach", "marks")]) for c in "ab")
+    rows = written(rows.join(several.select("mark"), "mark"))
+    posted = rows.groupBy("rep").agg(F.expr("bit_or(shiftleft(1L, mark & 63))").alias("posted"))  # a bit for each coordinate
+    rows = written(rows.join(posted, "rep").join(signed.select(F.col("id").alias("rep"), "marks"), "rep"))
+    # Two documents meet under the first mark that both are still posted under, not under each.
+    meet = F.filter(F.array_intersect("marksa", "marksb"), lambda m: F.getbit(
+        F.col("posteda").bitwiseAND(F.col("postedb")), m.bitwiseAND(63)) == 1)
+    left, right = (rows.select("mark", *[F.col(x).alias(x + c) for x in ("rep", "n", "label", "reach", "posted", "marks")]) for c in "ab")
     small = (left.join(right, "mark")
              .where((F.col("labela") < F.col("labelb")) & sizes_fit("na", "nb")
                     & (F.col("nb") <= F.col("reacha") + 0.001) & (F.col("na") <= F.col("reachb") + 0.001)
-                    & (F.size(F.array_intersect("marksa", "marksb")) >= MATCHES))
+                    & (F.size(F.array_intersect("marksa", "marksb")) >= MATCHES)
+                    & (meet[0] == F.col("mark")))
              .select(F.col("repa").alias("a"), F.col("repb").alias("b")))
 
     links = first.unionByName(compared(small.unionByName(alike).distinct()).where(similar).select("a", "b"))
