@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posmart import schemas
@@ -99,6 +99,21 @@ def encode_sales(raw: DataFrame) -> DataFrame:
     return raw.select(F.lit(None).cast("binary").alias("key"), F.to_json(body).alias("value"))
 
 
+def encode_inventory(updates: DataFrame) -> DataFrame:
+    """Typed stock updates as unkeyed JSON messages.
+
+    A whole-number ``store_id`` is written as a JSON number; any other id, such as
+    one with leading zeros, stays text. NULL columns are left out of the object.
+    """
+    def body(store_id: Column) -> Column:
+        return F.to_json(F.struct(store_id.alias("store_id"), "product", "product_id", "new_stock_level",
+                                  iso_utc_text("event_time").alias("timestamp")))
+
+    store = F.col("store_id")
+    value = F.when(store.rlike(r"\A(0|[1-9][0-9]{0,17})\z"), body(store.try_cast("long"))).otherwise(body(store))
+    return updates.select(F.lit(None).cast("binary").alias("key"), value.alias("value"))
+
+
 def publish_events(messages: DataFrame, sink: TopicSource) -> None:
     """Write key/value messages to a broker topic or as text files to a folder."""
     if sink.kind == "kafka":

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from posmart import schemas
-from posmart.functions.payloads import parse_sales
+from posmart.functions.payloads import parse_inventory, parse_sales
 from posmart.operators import marts
 from posmart.operators.filters import recent_events
 from posmart.plans import jobs
@@ -124,6 +124,22 @@ def test_publish_then_ingest_gives_back_the_rows(spark, sf001, scratch):
     assert_same_rows(spark_rows(back), spark_rows(raw.select(*schemas.RAW_COLUMNS)), digits=12)
 
 
+def test_published_stock_updates_read_back(spark, sf001, scratch):
+    columns = ["store_id", "product", "product_id", "new_stock_level", "event_time"]
+    updates = parse_inventory(spark.read.parquet(f"{sf001}/inventory_messages.parquet")).select(*columns)
+    # Made-up rows: ids that aren't plain numbers, and NULLs.
+    at = dt.datetime(2026, 3, 1, 9, 30, 0, 5)
+    odd = spark.createDataFrame([("007", "Tee", None, 4, at), ("north", "Tee", "P000001", 0, None),
+                                 ("", None, None, None, at), (None, "Tee", None, 1, at)], updates.schema)
+    updates = updates.unionByName(odd)
+    messages = topics.encode_inventory(updates)
+    assert messages.where("value LIKE '{\"store_id\":880,%'").count() > 0
+    out = f"{scratch}/published_stock"
+    topics.publish_events(messages, topics.TopicSource(kind="files", path=out))
+    back = parse_inventory(topics.read_published(spark, out)).select(*columns)
+    assert_same_rows(spark_rows(back), spark_rows(updates))
+
+
 def test_recent_events_prunes_day_partitions(spark, sf001, scratch):
     raw = _raw_table(spark, sf001, scratch)
     df = recent_events(spark.table(raw), dt.date(2026, 2, 20), day_column="event_date")
