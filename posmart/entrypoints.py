@@ -442,10 +442,14 @@ def _merged_mart(spark: SparkSession, rows: DataFrame, job: str, schema, keys: l
 
 
 def stream_latest_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a store-partitioned inventory mart current from the stock-update stream."""
-    rows = aggregates.latest_stock(inventory_rows(spark, _inventory_source(spark, folder)))
+    """Keep an inventory mart current from the stock-update stream.
+
+    The mart is partitioned by a hash of the store id: as a partition value, an empty
+    id would read back as NULL."""
+    rows = (aggregates.latest_stock(inventory_rows(spark, _inventory_source(spark, folder)))
+            .withColumn("store_part", F.pmod(F.hash("store_id"), F.lit(64))))
     mart = _merged_mart(spark, rows, "stream_stock_mart", jobs.STREAM_STOCK_MART_TABLE,
-                        ["store_id", "product"], "store_id")
+                        ["store_id", "product"], "store_part")
     return mart.select("store_id", "product", "stock_level", "as_of")
 
 

@@ -77,12 +77,13 @@ STOCK_MART_TABLE = T.StructType([
     T.StructField("stock_level", T.IntegerType()),
     T.StructField("as_of", T.TimestampType()),
 ])
-# Inventory mart kept current by a stream, partitioned by store.
+# Inventory mart kept current by a stream, partitioned by a hash of the store.
 STREAM_STOCK_MART_TABLE = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("stock_level", T.IntegerType()),
     T.StructField("as_of", T.TimestampType()),
     T.StructField("store_id", T.StringType()),
+    T.StructField("store_part", T.IntegerType()),
 ])
 DAILY_STOCK_TABLE = T.StructType([
     T.StructField("store_id", T.StringType()),

@@ -3,12 +3,16 @@ final result equals the batch computation over the same messages."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
+from posmart import entrypoints as q
+from posmart import schemas
 from posmart.functions.payloads import parse_inventory, parse_sales
 from posmart.operators import inventory, marts
 from posmart.sources.topics import TopicSource
@@ -80,6 +84,18 @@ def test_latest_stock_stream_equals_batch(spark, topic, scratch):
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
+def test_inventory_mart_keeps_empty_store_ids(spark, scratch, monkeypatch):
+    # Made-up updates of a store whose id is an empty text, in two files, so in two batches.
+    at = dt.datetime(2026, 3, 1, 9)
+    for n, (product, level) in enumerate([("Tee", 4), ("Mug", 2)]):
+        value = json.dumps({"store_id": "", "product": product, "new_stock_level": level, "timestamp": at.isoformat()})
+        (spark.createDataFrame([(None, value.encode(), "inventory_updates", 0, n, at, 0)], schemas.MESSAGE)
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+    monkeypatch.setattr(q, "_inventory_source", lambda *_: _source(f"{scratch}/in"))
+    got = q.stream_latest_stock(spark, scratch)
+    assert sorted((r.store_id, r.product, r.stock_level) for r in got.collect()) == [("", "Mug", 2), ("", "Tee", 4)]
+
+
 def test_first_arrivals_across_batches_and_restart(spark, topic, scratch):
     src = _source(f"{topic}/sales")
     rows = state.first_arrivals(sales_rows(spark, src, keep=("timestamp", "partition", "offset")))
@@ -119,7 +135,6 @@ def test_customer_sessions_equal_gap_rule(spark, topic, scratch):
     rows = aggregates.customer_sessions(sales_rows(spark, _source(f"{topic}/sales")))
     run_to_end(start_snapshot(rows, f"{scratch}/s", f"{scratch}/c", trigger="available_now"))
     got = spark.read.parquet(f"{scratch}/s")
-    import datetime as dt
     from decimal import Decimal
     pdf = parse_sales(spark.read.parquet(f"{topic}/sales")).toPandas()
     pdf = pdf[pdf.customer_id.notna() & pdf.event_time.notna()].sort_values(["customer_id", "event_time"])
@@ -154,7 +169,6 @@ def test_watermarked_sessions_append_closed_sessions(spark, topic, scratch):
 
 
 def test_window_sums_equal_plain_bucketing(spark, topic):
-    import datetime as dt
     from decimal import Decimal
     rows = parse_sales(spark.read.parquet(f"{topic}/sales")).where(
         "store_id is not null and event_time is not null").collect()
@@ -182,7 +196,6 @@ def test_window_sums_equal_plain_bucketing(spark, topic):
 
 
 def test_streams_over_empty_topics_return_empty_results(spark, data_root):
-    from posmart import entrypoints as q
     folder = f"/tmp/posmart-empty-{uuid.uuid4().hex}"
     os.makedirs(folder)
     for name in ["sale_messages", "inventory_messages"]:
