@@ -1,12 +1,12 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
 Items are compared word by word (A-Z lower-cased, ASCII punctuation and white space
-separate words).  A pass over the corpus counts how often it holds each item's n-grams,
-and the rarer half of each item's n-grams become its seeds.  Wherever a document holds a
-seed, a Smith-Waterman alignment of the whole item against the text around it scores the
-copy, with changed, missing and added words.  Items are taken in blocks of bounded size
-and each block goes over all documents, so texts are never shuffled and neither table
-needs to fit anywhere.
+separate words).  Wherever a document holds three words in a row of an item, the text
+around them is a candidate.  Candidates that hold too few of the item's words to reach
+the threshold in any order are left out; a Smith-Waterman alignment of the whole item
+scores the others, with changed, missing and added words.  Items are taken in blocks of
+bounded size and each block goes over all documents, so texts are never shuffled and
+neither table needs to fit anywhere.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from posmart.llm.words import hash_words, mix, text_bytes
 NGRAM = 3
 LEAST_WORDS = 8
 BLOCK_WORDS = 1_000_000
+CANDIDATES = 1_000_000  # looked at together
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -94,20 +95,32 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
         yield ids, items
 
 
-def _frequencies(texts: DataFrame, keys: Broadcast) -> np.ndarray:
-    """How often the corpus holds each key."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(keys.value), dtype=np.int64)
-        for batch in batches:
-            words, _ = hash_words(*text_bytes(batch.column(0)), punctuation=True)
-            total += np.bincount(_hits(words, keys.value)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["key", "n"])
+def _of_item(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that tell the words of one item from the same words of another."""
+    return mix(words + (owner.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of the items in order, the item and place of each, and the sorted
+    hashes of the items' own words."""
+    words, sizes = np.concatenate(items), np.array([len(x) for x in items])
+    owner = np.repeat(np.arange(len(items)), sizes)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    inside = np.flatnonzero(place + NGRAM <= sizes[owner])
+    grams = _ngrams(words)[inside]
+    order = np.argsort(grams, kind="stable")
+    return grams[order], owner[inside][order], place[inside][order], np.unique(_of_item(words, owner))
+
 
-    rows = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(keys.value), dtype=np.int64)
-    out[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return out
+def _highest(words: np.ndarray, low: np.ndarray, high: np.ndarray, owner: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """A score that no alignment of each item with its window exceeds: that of the
+    window's best stretch if every word that the item has anywhere were a match."""
+    at = low[:, None] + np.arange((high - low).max())
+    hashes = _of_item(words[np.minimum(at, len(words) - 1)], owner[:, None])
+    held = (own[np.minimum(np.searchsorted(own, hashes), len(own) - 1)] == hashes) & (at < high[:, None])
+    sums = np.zeros((len(at), at.shape[1] + 1), dtype=np.int64)
+    np.cumsum(np.where(held, MATCH, max(MISMATCH, GAP)), axis=1, out=sums[:, 1:])
+    return (sums - np.minimum.accumulate(sums, axis=1)).max(axis=1)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5,
@@ -117,25 +130,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5,
 
     ``score`` is the alignment's score as a share of a perfect copy's (1.0), at least
     ``threshold``; the two word positions say where the copy lies.  Items of fewer than
-    ``LEAST_WORDS`` words, NULL texts and NULL item ids match nothing.  Repeated rows
-    give repeated results.  An empty table on either side gives no rows.
+    ``LEAST_WORDS`` words, NULL texts and NULL item ids match nothing, nor do copies
+    without three unchanged words in a row.  Repeated rows give repeated results.  An
+    empty table on either side gives no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind, item_kind = texts.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
     schema = f"id {kind}, item_id {item_kind}, score double, first_word long, end_word long"
     context, found = docs.sparkSession.sparkContext, None
     for ids, items in _blocks(benchmark, item_column, item_text):
-        grams = [_ngrams(words) for words in items]
-        keys = np.unique(np.concatenate(grams))
-        counts = _frequencies(texts, context.broadcast(keys))
-        seeds = []
-        for item, own in enumerate(grams):
-            common = counts[np.searchsorted(keys, own)]
-            for at in np.argsort(common, kind="stable")[:-(-len(own) // 2)]:
-                seeds.append((own[at], item, at))
-        seeds.sort()
-        block = context.broadcast((np.array([s[0] for s in seeds], np.uint64), np.array([s[1] for s in seeds]),
-                                   np.array([s[2] for s in seeds]), ids, items))
+        block = context.broadcast((*_seeds(items), ids, items))
         matches = texts.mapInArrow(_matcher(block, threshold), schema)
         found = matches if found is None else found.unionByName(matches)
     return written(found) if found is not None else docs.sparkSession.createDataFrame([], schema)
@@ -143,40 +147,48 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5,
 
 def _matcher(block: Broadcast, threshold: float):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, owners, places, ids, items = block.value
+        seeds, owners, places, own, ids, items = block.value
         keys, lowest = np.unique(seeds, return_index=True)
         many = np.diff(np.append(lowest, len(seeds)))
+        sizes = np.array([len(x) for x in items])
         for batch in batches:
             words, first = hash_words(*text_bytes(batch.column(1)), punctuation=True)
-            at, key = _hits(words, keys)
-            of = np.repeat(lowest[key], many[key]) + np.arange(many[key].sum()) - np.repeat(np.cumsum(many[key]) - many[key], many[key])
-            at = np.repeat(at, many[key])
-            row = np.searchsorted(first, at, side="right") - 1
-            inside = at + NGRAM <= first[row + 1]
-            row, owner, begin = row[inside], owners[of][inside], (at - places[of])[inside]
-            # One window for all seeds of an item that put it at about the same place.
-            size = np.array([len(x) for x in items])[owner]
-            candidates = np.unique(np.column_stack([row, owner, begin // np.maximum(8, size // 2)]), axis=0, return_index=True)[1]
-            candidates = candidates[np.argsort(size[candidates], kind="stable")]
+            hits, found = _hits(words, keys)
+            rows = np.searchsorted(first, hits, side="right") - 1
+            inside = hits + NGRAM <= first[rows + 1]
+            hits, found, rows = hits[inside], found[inside], rows[inside]
             best: dict[tuple[int, int], tuple] = {}
-            for k in range(0, len(candidates), 512):
-                part = candidates[k:k + 512]
-                slack = size[part] // 2 + 4
-                low = np.maximum(first[row[part]], begin[part] - slack)
-                high = np.minimum(first[row[part] + 1], begin[part] + size[part] + slack)
-                score, start, end = align([items[o] for o in owner[part]], [words[a:b] for a, b in zip(low, high, strict=True)])
-                for c, s, b, e, base in zip(part, score / (MATCH * size[part]), start, end, low, strict=True):
-                    pair = (int(row[c]), int(owner[c]))
-                    if s >= threshold and (pair not in best or s > best[pair][0]):
-                        shift = int(base - first[row[c]])
-                        best[pair] = (float(s), int(b) + shift, int(e) + shift)
-            rows = list(best)
-            if not rows:
+            # Common n-grams have many owners, so hits are spread over their owners in parts.
+            parts = np.cumsum(many[found]) // CANDIDATES
+            for some in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(parts)) + 1):
+                key, n = found[some], many[found[some]]
+                of = np.repeat(lowest[key] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                row, owner, begin = np.repeat(rows[some], n), owners[of], np.repeat(hits[some], n) - places[of]
+                # One window for all seeds of an item that put it at about the same place.
+                size = sizes[owner]
+                candidates = np.unique(np.column_stack([row, owner, begin // np.maximum(8, size // 2)]), axis=0, return_index=True)[1]
+                candidates = candidates[np.argsort(size[candidates], kind="stable")]
+                slack = size // 2 + 4
+                low = np.maximum(first[row], begin - slack)
+                high = np.minimum(first[row + 1], begin + size + slack)
+                likely = [part[_highest(words, low[part], high[part], owner[part], own) / (MATCH * size[part]) >= threshold]
+                          for part in np.split(candidates, range(512, len(candidates), 512)) if len(part)]
+                candidates = np.concatenate([candidates[:0], *likely])
+                for k in range(0, len(candidates), 512):
+                    part = candidates[k:k + 512]
+                    score, start, end = align([items[o] for o in owner[part]], [words[a:b] for a, b in zip(low[part], high[part], strict=True)])
+                    for c, s, b, e in zip(part, score / (MATCH * size[part]), start, end, strict=True):
+                        pair = (int(row[c]), int(owner[c]))
+                        if s >= threshold and (pair not in best or s > best[pair][0]):
+                            shift = int(low[c] - first[row[c]])
+                            best[pair] = (float(s), int(b) + shift, int(e) + shift)
+            pairs = list(best)
+            if not pairs:
                 continue
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array([r for r, _ in rows])),
-                 pa.array([ids[o] for _, o in rows]),
-                 *(pa.array([best[p][c] for p in rows], t) for c, t in enumerate((pa.float64(), pa.int64(), pa.int64())))],
+                [batch.column(0).take(pa.array([r for r, _ in pairs])),
+                 pa.array([ids[o] for _, o in pairs]),
+                 *(pa.array([best[p][c] for p in pairs], t) for c, t in enumerate((pa.float64(), pa.int64(), pa.int64())))],
                 names=["id", "item_id", "score", "first_word", "end_word"])
 
     return match
