@@ -7,6 +7,8 @@ it with, however many steps away.  An explicit allow anywhere among them outweig
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from posmart.llm.tables import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_TAG = r"""(?i)<(?:base|link|meta)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_ATTRIBUTE = r"""([^\s"'<>/=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+# What follows the seconds in the content of a refresh redirect.
+_TARGET = r"""(?i)^[\d.\s]*+[;,]?+\s*+(?:url\s*+=\s*+)?+["']?+([^"'\s]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -36,13 +42,57 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column
     return out
 
 
+def resolve(base: Column, target: Column) -> Column:
+    """The absolute URL that a link's target means on the page ``base``; empty for no target."""
+    origin, path = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*", 0), path_of(base)
+    place = (F.when(target.startswith("/"), target)
+             .when(target.startswith("?"), F.concat(path, target))
+             .otherwise(F.concat(F.regexp_replace(path, r"[^/]*$", ""), target)))
+    place = F.when(place.startswith("/") | place.startswith("?"), place).otherwise(F.concat(F.lit("/"), place))
+    # Steps such as ``..`` are taken in the path only.
+    steps = F.split(F.regexp_extract(place, r"^[^?#]*", 0), "/")
+    walked = F.aggregate(steps, F.expr("cast(array() as array<string>)"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    tidy = F.when(place.rlike(r"^[^?#]*/\.{1,2}(/|$|[?#])"), F.concat(F.array_join(walked, "/"), F.regexp_extract(place, r"[?#].*$", 0))).otherwise(place)
+    return (F.when(target == "", "").when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"^[^/?#]+:", 0), target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(base, r"^[^#]*", 0), target))
+            .otherwise(F.concat(origin, tidy)))
+
+
+def _tags(html: Column) -> Column:
+    """The base, link and meta tags of a page: ``tag``, and its attributes by lower-case name."""
+    def read(tag: Column) -> Column:
+        names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(1)), F.lower)
+        values = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(2)), lambda v: F.replace(
+            F.trim(F.regexp_replace(v, r"""^["']|["']$""", "")), F.lit("&amp;"), F.lit("&")))
+
+        def value(name: str) -> Column:
+            return F.coalesce(F.get(values, F.array_position(names, name).cast("int") - 1), F.lit("")).alias(name.replace("-", "_"))
+
+        return F.struct(F.lower(F.substring(tag, 2, 4)).alias("tag"), *map(value, ("href", "rel", "http-equiv", "content")))
+
+    return F.transform(F.regexp_extract_all(html, F.lit(_TAG), F.lit(0)), read)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of URLs for the same content: a page's canonical link, the target of
     its refresh redirect, and its URL without query, fragment and file ending."""
     plain = F.concat(F.lit("https://"), host_of(F.col("url")), F.regexp_replace(path_of(F.col("url")), r"(/|\.html?)$", ""))
-    canonical = F.regexp_extract("html", r"""(?i)<link[^>]{0,500}?rel=["']?canonical["']?[^>]{0,500}?href=["']([^"'>]+)""", 1)
-    refresh = F.regexp_extract("html", r"""(?i)<meta[^>]{0,500}?http-equiv=["']?refresh["']?[^>]{0,500}?url=([^"'>\s]+)""", 1)
-    return (pages.where(F.col("url").contains("://")).select(F.col("url").alias("a"), F.explode(F.array(plain, canonical, refresh)).alias("b"))
+    known = pages.where(F.col("url").contains("://"))
+
+    def first(fits: Callable[[Column], Column], value: str) -> Column:
+        return F.coalesce(F.get(F.filter("tags", fits), F.lit(0))[value], F.lit(""))
+
+    canonical = first(lambda t: (t["tag"] == "link") & t["rel"].rlike(r"(?i)(^|\s)canonical(\s|$)"), "href")
+    refresh = F.regexp_extract(first(lambda t: (t["tag"] == "meta") & (F.lower(t["http_equiv"]) == "refresh"), "content"), _TARGET, 1)
+    base = first(lambda t: (t["tag"] == "base") & (t["href"] != ""), "href")
+    linked = (known.where(F.col("html").rlike(r"(?i)canonical|refresh")).select("url", _tags(F.col("html")).alias("tags"))
+              .select("url", base.alias("base"), F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
+              .withColumn("base", F.when(F.col("base") == "", F.col("url")).otherwise(resolve(F.col("url"), F.col("base")))))
+    return (known.select(F.col("url").alias("a"), plain.alias("b"))
+            .unionByName(linked.select(F.col("url").alias("a"), resolve(F.col("base"), F.col("target")).alias("b")))
             .where("b LIKE '%://%'"))
 
 
