@@ -2,8 +2,8 @@
 
 Everything runs as column expressions.  Known forms are regular expressions.  Beyond
 them, every long unbroken string is a candidate: a window slides over it and keeps the
-Shannon entropy of its characters, for hexadecimal strings and for mixed ones against
-a bound of their own.  Each step updates the counts of the one character that enters
+Shannon entropy of its characters, for hexadecimal strings, for letters of one case with
+digits and for mixed ones against a bound of their own.  Each step updates the counts of the one character that enters
 and the one that leaves.  Strings on the allow-list, and those that a known form
 already covers, aren't reported again.
 """
@@ -36,8 +36,16 @@ FORMS = (
     Form("access", r"AKIA[A-Z0-9]+", 0, 16),
     Form("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-# Character classes of candidate strings with the entropy, in bits, that one window must reach.
-CLASSES = ((r"[0-9A-Fa-f]{20,}", 3.0), (r"[A-Za-z0-9+/_=-]{20,}", 3.85))
+# Character classes of candidate strings with the entropy, in bits, that one window must
+# reach, and the bound for strings with digits and letters of both cases.  Of random strings
+# of 20 characters about 1 % stay below the bounds for letters with digits (3 % for
+# hexadecimal ones).  Letters of one case need a digit before a letter, so that long words,
+# also with a number at their end, are none.
+CLASSES = (
+    (r"[0-9A-Fa-f]{20,}", 3.0, 3.0),
+    (r"(?<![A-Za-z0-9])(?:(?=[a-z]*+[0-9]++[a-z])[a-z0-9]{20,}+|(?=[A-Z]*+[0-9]++[A-Z])[A-Z0-9]{20,}+)(?![A-Za-z0-9])", 3.4, 3.4),
+    (r"[A-Za-z0-9+/_=-]{20,}", 3.85, 3.64),
+)
 # Strings that look random but are public: placeholders, alphabets and digits in order.
 ALLOWED = r"(?i)example|placeholder|changeme|x{6}|0123456789|abcdefghij|qwertyuiop"
 
@@ -103,8 +111,11 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         return named(F.filter(spans(text, form.pattern), lambda s: F.length(
             F.regexp_extract(s["value"], form.pattern, form.group)) >= form.least), rank, form.kind)
 
-    def random_strings(pattern: str, bound: float) -> Column:
-        return F.filter(spans(text, pattern), lambda s: ~s["value"].rlike(allowed) & (window_entropy(s["value"]) >= bound))
+    def random_strings(pattern: str, bound: float, varied: float) -> Column:
+        def least(value: Column) -> Column:
+            return F.when(value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]"), varied).otherwise(bound)
+
+        return F.filter(spans(text, pattern), lambda s: ~s["value"].rlike(allowed) & (window_entropy(s["value"]) >= least(s["value"])))
 
     known = [known_form(rank, form) for rank, form in enumerate(FORMS)]
     random = [random_strings(*c) for c in CLASSES]
@@ -112,10 +123,15 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def apart(found: Column, others: Column) -> Column:
         return F.filter(found, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
 
-    rows = docs.select(F.col(id_column).alias("id"), F.concat(*known).alias("known"), random[0].alias("hex"), random[1].alias("mixed"))
-    hexadecimal = named(apart(F.col("hex"), F.col("known")), len(FORMS), "random")
-    mixed = named(apart(apart(F.col("mixed"), F.col("known")), F.col("hex")), len(FORMS), "random")
-    return rows.select("id", F.array_sort(F.concat("known", hexadecimal, mixed)).alias("spans"))
+    names = ("hex", "single", "mixed")
+    rows = docs.select(F.col(id_column).alias("id"), F.concat(*known).alias("known"), *[r.alias(n) for r, n in zip(random, names, strict=True)])
+    others = []
+    for k, name in enumerate(names):
+        left = apart(F.col(name), F.col("known"))
+        for before in names[:k]:
+            left = apart(left, F.col(before))
+        others.append(named(left, len(FORMS), "random"))
+    return rows.select("id", F.array_sort(F.concat("known", *others)).alias("spans"))
 
 
 def digest(found: Column) -> Column:
