@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posmart.llm import decontamination, near_dedup, packing, quality, secret_scan, sharding, tokens, toxicity, url_filter
+from posmart.llm import align, decontamination, near_dedup, nearest, packing, phrases, quality, secret_scan, sharding, tokens, toxicity, url_filter
 from posmart.sources.tables import read_table
 
 
@@ -81,3 +81,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard(read_table(spark, folder, "documents"))
     return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in each document."""
+    models = byte_bpe(tokenizer_folder), os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = align.align_documents(read_table(spark, folder, "documents"), *models)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = align.score_links(found.withColumn("groups", digest), len(align.aligner(*models).b_bytes))
+    return scored.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         F.col("groups").alias("groups_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, by inner product, of every one whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), nearest.quantized(F.col("embedding")).alias("vector"))
+    found = nearest.top_k(vectors, vectors.where("id % 50 = 0"), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language among those found 30 times or more."""
+    return phrases.collocations(phrases.count_phrases(read_table(spark, folder, "documents"), 30), 2000)
