@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from posmart.llm.tables import written
 
-CACHED_WORDS = 100_000  # the words kept by a worker: up to twice as many
+CACHED_WORDS = 200_000  # the words kept by a worker: up to twice as many
 CHUNK = 512  # words that are tokenised in one call
 COMMON_PAIRS = 1 << 19  # id pairs that are sent to every task
 _CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
@@ -80,7 +80,8 @@ class Aligner:
             self.b_bytes[k] = bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
         self.words_stand_alone = not any(_CROSSES.search(p) for p in pieces)
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
-        self.names = [np.array([f"{k}{end}" for k in range(max(len(self.a_bytes), len(pieces)))], dtype=object) for end in ",|;"]
+        self.width = max(len(self.a_bytes), len(pieces))
+        self.names = np.array([f"{k}{end}" for end in ",|;" for k in range(self.width)], dtype=object)
         self.code = np.int32 if len(self.a_bytes) * len(pieces) < 1 << 31 else np.int64
         self.new: dict[str, tuple] = {}
         self.old: dict[str, tuple] = {}
@@ -115,7 +116,7 @@ class Aligner:
         order = np.argsort(side, kind="stable")
         side, ids = side[order], np.concatenate([a, b_ids])[order]
         last = np.append(side[1:] != side[:-1], True)
-        texts = np.where(last, np.where(side & 1, self.names[2][ids], self.names[1][ids]), self.names[0][ids])
+        texts = self.names[ids + self.width * (last * (1 + (side & 1)))].tolist()
 
         # Distinct ids of each group with their counts, and every pair of them.
         ak, an = np.unique(a_group * len(self.a_bytes) + a, return_counts=True)
@@ -132,11 +133,11 @@ class Aligner:
         token, pair = np.searchsorted(side, 2 * stops), np.searchsorted(group[left], stops)
         n_a, n_b = np.searchsorted(a_group, stops), np.searchsorted(b_group, stops)
         code_bytes, link_bytes, width = codes.tobytes(), links.tobytes(), codes.itemsize
-        was = (0, 0, 0, 0, 0)
-        for word, *now in zip(words, token.tolist(), pair.tolist(), n_a.tolist(), n_b.tolist(), stops.tolist(), strict=True):
-            self.new[word] = (now[2] - was[2], now[3] - was[3], now[4] - was[4], "".join(texts[was[0]:now[0]]),
-                              code_bytes[width * was[1]:width * now[1]], link_bytes[8 * was[1]:8 * now[1]])
-            was = now
+        sizes = np.diff(n_a + (n_b << 32), prepend=0).tolist()  # both in one number
+        t = p = 0
+        for word, size, t_end, p_end in zip(words, sizes, token.tolist(), pair.tolist(), strict=True):
+            self.new[word] = size, "".join(texts[t:t_end]), code_bytes[width * p:width * p_end], link_bytes[8 * p:8 * p_end]
+            t, p = t_end, p_end
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """``n_a, n_b, n_groups, groups``, and the distinct id pairs with their links, for each text."""
@@ -158,14 +159,16 @@ class Aligner:
                 self._learn([word])
         out = []
         for words in split:
-            known = [self.new[w] for w in words]
+            known = list(map(self.new.__getitem__, words))
             if not known or None in known:
                 out.append((0, 0, 0, "", np.zeros(0, self.code), np.zeros(0, np.int64)))
                 continue
-            n_a, n_b, n_groups, names, codes, links = zip(*known, strict=True)
+            sizes, names, codes, links = zip(*known, strict=True)
+            size = sum(sizes)
             codes, at = np.unique(np.frombuffer(b"".join(codes), dtype=self.code), return_inverse=True)
             links = np.bincount(at, np.frombuffer(b"".join(links), dtype=np.int64)).astype(np.int64)
-            out.append((sum(n_a), sum(n_b), sum(n_groups), "".join(names)[:-1], codes, links))
+            names = "".join(names)[:-1]
+            out.append((size & 0xFFFFFFFF, size >> 32, names.count("|"), names, codes, links))
         return out
 
 

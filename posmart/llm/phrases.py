@@ -4,11 +4,12 @@ A sample of the documents proposes frequent phrases.  One pass over all document
 counts every word, and every longer phrase whose two parts without the last and without
 the first word were proposed: the proposed phrases and their negative border.  If a border
 phrase turns out frequent, phrases around it may have been left out, so further passes
-count what the phrases known by then allow, until nothing new is frequent.  The counts are
-exact; the sample only decides how many passes it takes.
+count what the phrases known by then allow, until nothing new is frequent.
 
-Proposed phrases go to the tasks as a bit map of fixed size.  A chance hit in it has one
-more phrase counted and changes no result.
+These passes count hashes, as most border phrases occur only once or twice.  The last one
+counts the frequent phrases by their text, so the result is exact even if hashes collide;
+the sample only decides how many passes it takes.  Sets of phrases go to the tasks as bit
+maps of fixed size.  A chance hit in one has another phrase counted and changes no result.
 """
 
 from __future__ import annotations
@@ -23,13 +24,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from posmart.llm.tables import written
 from posmart.llm.words import mix
 
 LONGEST = 4
-SLICE = 1 << 22  # bytes of text that are worked on at once
+SLICE = 1 << 21  # bytes of text that are worked on at once
 BITS = 26  # a bit map has 2 ** BITS bits
 _ENDS = re.compile(rb"[.,;:!?\n\x0b\f\r]")
 _BREAK = b"\xff"  # stands for the end of a piece; no UTF-8 text holds it
@@ -105,16 +105,50 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(words.codes)
         hashes = words.hashes[at]
         for size in range(1, LONGEST):
-            found, n = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+            yield _hash_counts(hashes, size)
             goes_on = words.codes[at + size] != 0
             at = at[goes_on]
             hashes = _longer(hashes[goes_on], words.hashes[at + size])
 
 
-def _counted(maps: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts phrases whose shorter parts are all in the last of ``maps``, without those that
-    a pass with an earlier map has counted.  The first pass also counts words."""
+def _hash_counts(hashes: np.ndarray, size: int) -> pa.RecordBatch:
+    """Counted hashes; the last bit says that a phrase is too long to be part of another."""
+    found, n = np.unique(hashes & ~np.uint64(1) | np.uint64(size == LONGEST), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+
+def _reached(words: _Words, maps: list) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size from 2 on: the places of phrases whose shorter parts are all in the last
+    of ``maps``, which of them an earlier map allows as well, and their hashes."""
+    at = np.flatnonzero(words.codes)
+    hashes = words.hashes.copy()  # of the phrases that begin at each place
+    reached = np.ones((len(maps), len(at)), dtype=bool)
+    for size in range(2, LONGEST + 1):
+        inside = np.zeros((len(maps), len(hashes)), dtype=bool)
+        for k, bits in enumerate(maps):
+            inside[k, at] = reached[k] & _bit(hashes[at], bits.value)
+        both = inside[:, at] & inside[:, at + 1]
+        at, reached = at[both[-1]], both[:, both[-1]]
+        hashes[at] = _longer(hashes[at], words.hashes[at + size - 1])
+        yield size, at, reached[:-1].any(axis=0), hashes[at]
+
+
+def _hashed(maps: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts by hash what the last of ``maps`` allows and the passes with earlier ones have
+    not counted.  The first pass also counts words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, text in _slices(batches):
+            words = _Words(group, text)
+            if len(maps) == 1:
+                yield _hash_counts(words.hashes[words.codes != 0], 1)
+            for size, _, before, hashes in _reached(words, maps):
+                yield _hash_counts(hashes[~before], size)
+
+    return run
+
+
+def _named(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts by text the phrases that are in ``known``, and all words of a language."""
     def rows(group: str, size: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([group] * len(n), pa.string()), pa.array(np.full(len(n), size, dtype=np.int32)), pa.array(phrases, pa.binary()),
@@ -124,36 +158,15 @@ def _counted(maps: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         for group, text in _slices(batches):
             words = _Words(group, text)
             at = np.flatnonzero(words.codes)
-            if len(maps) == 1:
-                yield rows(group, 0, [b""], np.array([len(at)]))
-                yield rows(group, 1, list(words.distinct[1:]), np.bincount(words.codes)[1:])
-            hashes = words.hashes.copy()  # of the phrases that begin at each place
-            reached = np.ones((len(maps), len(at)), dtype=bool)
-            for size in range(2, LONGEST + 1):
-                inside = np.zeros((len(maps), len(hashes)), dtype=bool)
-                for k, bits in enumerate(maps):
-                    inside[k, at] = reached[k] & _bit(hashes[at], bits.value)
-                both = inside[:, at] & inside[:, at + 1]
-                at, reached = at[both[-1]], both[:, both[-1]]
-                hashes[at] = _longer(hashes[at], words.hashes[at + size - 1])
-                fresh = at[~reached[:-1].any(axis=0)]
-                _, first, n = np.unique(hashes[fresh], return_index=True, return_counts=True)
-                yield rows(group, size, [b" ".join(words.words[b:b + size]) for b in fresh[first].tolist()], n)
+            yield rows(group, 0, [b""], np.array([len(at)]))
+            for size, begins, hashes in [(1, at, words.hashes[at]), *((s, b, h) for s, b, _, h in _reached(words, [known]))]:
+                held = _bit(hashes, known.value)
+                _, first, n = np.unique(hashes[held], return_index=True, return_counts=True)
+                yield rows(group, size, [b" ".join(words.words[b:b + size]) for b in begins[held][first].tolist()], n)
 
     return run
 
 
-@F.pandas_udf(T.LongType())
-def _phrase_hash(group: pd.Series, phrase: pd.Series) -> pd.Series:
-    out = []
-    for g, p in zip(group, phrase, strict=True):
-        first, *rest = _word_hashes(g, bytes(p).split(b" "))[:, None]
-        for word in rest:
-            first = _longer(first, word)
-        out.append(first.view(np.int64)[0])
-    return pd.Series(out, dtype="int64")
-
-
 def count_phrases(docs: DataFrame, least: int, group_column: str = "lang", text_column: str = "text",
                   no_group: str = "und", fraction: float = 0.05) -> DataFrame:
     """``lang, size, phrase, n``: every phrase of 1 to 4 words that occurs ``least`` times or
@@ -172,14 +185,16 @@ def count_phrases(docs: DataFrame, least: int, group_column: str = "lang", text_
                 .groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"))
     maps, passes = [context.broadcast(_bit_map(proposed))], []
     while True:
-        counted = texts.mapInArrow(_counted(maps), "lang string, size int, phrase binary, n long")
-        passes.append(written(counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-                              .where((F.col("n") >= least) | (F.col("size") == 0))))
+        counted = texts.mapInArrow(_hashed(maps), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        passes.append(written(counted.where(F.col("n") >= least).select("hash")))
         found = reduce(DataFrame.unionByName, passes)
-        known = _bit_map(found.where(F.col("size").between(1, LONGEST - 1)).select(_phrase_hash("lang", "phrase").alias("hash")))
-        if not (known & ~maps[-1].value).any():
-            return found.withColumn("phrase", F.col("phrase").cast("string"))
-        maps.append(context.broadcast(known))
+        parts = _bit_map(found.where("hash & 1 = 0"))
+        if not (parts & ~maps[-1].value).any():
+            break
+        maps.append(context.broadcast(parts))
+    named = texts.mapInArrow(_named(context.broadcast(_bit_map(found))), "lang string, size int, phrase binary, n long")
+    return written(named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+                   .where((F.col("n") >= least) | (F.col("size") == 0)).withColumn("phrase", F.col("phrase").cast("string")))
 
 
 def collocations(counts: DataFrame, top: int, covered: int = 80) -> DataFrame:
