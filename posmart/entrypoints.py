@@ -408,6 +408,21 @@ def ingest_inventory_stream(spark: SparkSession, folder: str) -> DataFrame:
         .select(*schemas.INVENTORY_COLUMNS)
 
 
+def ingest_and_refresh_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole path of a sale: append the sales topic to the raw table as a stream, then
+    rebuild the five-column mart from that table."""
+    from posmart.streaming.ingest import append_to_table
+    raw_table, mart_table = _table_name("raw"), _table_name("sales_mart")
+    base = run_dir(spark, "ingest_and_refresh")
+    jobs.create_raw_table(spark, raw_table, location=f"{base}/raw", streamed=True)
+    tables.append_rows(spark, jobs.with_event_day(_raw(spark, folder)), raw_table)
+    stream_jobs.run_to_end(append_to_table(sales_rows(spark, _sales_source(spark, folder)), raw_table,
+                                           f"{base}/checkpoint", trigger="available_now"))
+    jobs.create_mart_table(spark, mart_table, jobs.SALES_MART_TABLE, location=f"{base}/mart")
+    jobs.refresh_sales_mart(spark, raw_table, mart_table)
+    return spark.table(mart_table).select(*schemas.SALES_MART_COLUMNS)
+
+
 def _changelog_result(spark: SparkSession, rows: DataFrame, job: str, keys: list[str]) -> DataFrame:
     out, ckpt = _stream_paths(spark, job)
     stream_jobs.run_to_end(stream_jobs.start_changelog(rows, out, ckpt, trigger="available_now"))

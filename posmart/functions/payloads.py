@@ -13,6 +13,8 @@ message is ever dropped here.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,17 +58,53 @@ def _usable(text: Column) -> Column:
     return text.isNotNull() & ~text.startswith(BOM)
 
 
-def parse_struct(text: Column, schema: T.StructType) -> Column:
-    """Strict ``from_json``; NULL for unusable text.
+def _whole(text: Column, data_type: T.DataType) -> Column:
+    """One-element list with ``text`` parsed as ``data_type``; NULL or another size unless
+    ``text`` is exactly one JSON value.
 
     The parser stops after the first value and ignores what follows.  So the text is
     parsed as the only element of a list with a field after it: trailing text, a second
-    object or a stray bracket then break the whole.
+    object or a stray bracket then break the whole.  A text that closes this list itself
+    needs a closing bracket; those few texts must also parse as a field's value.
+    """
+    def ends(parsed: Column) -> Column:
+        return F.coalesce(parsed["end"] == 1, F.lit(False))
+
+    listed = T.StructType([T.StructField("v", T.ArrayType(data_type)), T.StructField("end", T.IntegerType())])
+    field = T.StructType([T.StructField("v", T.MapType(T.StringType(), T.StringType())), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), listed, JSON_OPTIONS)
+    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), field, JSON_OPTIONS)
+    usable = _usable(text) & (~text.contains("]") | ends(alone))
+    return F.when(usable, F.transform(F.array(parsed), lambda p: F.when(ends(p), p["v"]))[0])
+
+
+def _single(text: Column, data_type: T.DataType, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the value of a text that is one JSON value, else NULL."""
+    return F.transform(F.array(_whole(text, data_type)), lambda v: F.when(F.size(v) == 1, use(v[0])))[0]
+
+
+# Numbers that the parser would write in another way as text: 1.10, 1e3 and -0.
+_RESPELLED = r"-?[0-9]+[.eE][0-9.eE+-]*|-0"
+
+
+def parse_struct(text: Column, schema: T.StructType) -> Column:
+    """Strict ``from_json``; NULL for unusable text.
+
+    A number read as text keeps its spelling in the payload.
     """
-    whole = T.StructType([T.StructField("v", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
-    parsed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), whole, JSON_OPTIONS)
-    only = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["v"]) == 1), p["v"][0]))[0]
-    return F.when(_usable(text), only)
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+    if not texts:
+        return _single(text, schema, lambda v: v)
+
+    def spelled(value: Column) -> Column:
+        exact = value
+        for name in texts:
+            found = F.regexp_extract(text, rf'"{name}"\s*:\s*({_RESPELLED})\s*[,}}]', 1)
+            same = found.try_cast("double") == value[name].try_cast("double")
+            exact = exact.withField(name, F.when(same, found).otherwise(value[name]))
+        return F.when(text.rlike(rf'"({"|".join(texts)})"\s*:\s*({_RESPELLED})'), exact).otherwise(value)
+
+    return _single(text, schema, spelled)
 
 
 def object_keys(text: Column) -> Column:
@@ -75,8 +113,7 @@ def object_keys(text: Column) -> Column:
     A strict parse into a string map rejects what Spark's lenient key listing
     would accept (single quotes, bare NaN) as well as arrays and ``null``.
     """
-    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
-    return F.when(_usable(text), F.map_keys(as_map))
+    return _single(text, T.MapType(T.StringType(), T.StringType()), F.map_keys)
 
 
 # Text columns take JSON strings or numbers only.  Spark renders any other JSON

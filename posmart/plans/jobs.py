@@ -96,9 +96,30 @@ DAILY_STOCK_TABLE = T.StructType([
 ])
 
 
-def create_raw_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """The raw sales table, partitioned by UTC event day (NULL days kept)."""
-    tables.create_table(spark, name, RAW_TABLE, partitioned_by="event_date", location=location)
+def create_raw_table(spark: SparkSession, name: str, location: str | None = None,
+                     streamed: bool = False) -> None:
+    """The raw sales table, partitioned by UTC event day (NULL days kept).
+
+    A ``streamed`` table can also take :func:`posmart.streaming.ingest.append_to_table`:
+    within a day it is partitioned by micro-batch.
+    """
+    schema, parts = RAW_TABLE, "event_date"
+    if streamed:
+        schema = T.StructType([*RAW_TABLE.fields, T.StructField(tables.BATCH, T.StringType())])
+        parts = f"event_date, {tables.BATCH}"
+    tables.create_table(spark, name, schema, partitioned_by=parts, location=location)
+
+
+def merge_batches(spark: SparkSession, raw_table: str, start: dt.date, end: dt.date, staging: str) -> None:
+    """Merge the micro-batches of a streamed raw table's days in ``[start, end]`` into few files.
+
+    The ingest must be stopped after a finished batch: a batch that it still has to repeat
+    would be added to the merged rows.
+    """
+    use_utc(spark)
+    rows = spark.table(raw_table).where(F.col("event_date").between(F.lit(start), F.lit(end))).drop(tables.BATCH)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    tables.overwrite_partitions(spark, rows, raw_table, "event_date", staging, days)
 
 
 def create_mart_table(spark: SparkSession, name: str, schema: T.StructType,

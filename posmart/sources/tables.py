@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 
 from posmart.schemas import ddl
 
+# Second partition column of a table that streams append to: one value for each
+# micro-batch, and ``LOADED`` for rows written by batch jobs.
+BATCH = "ingest_batch"
+LOADED = "loaded"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables (``<folder>/<name>.parquet``)."""
@@ -58,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def table_format(spark: SparkSession, name: str) -> str:
+    """The format a table was created with, in lower case."""
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.lower("col_name") == "provider").first()
+    return row["data_type"].lower() if row else ""
+
+
 def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
@@ -79,7 +90,10 @@ def _by_name(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     The rebalance lets adaptive execution write each day partition from a few
     right-sized tasks instead of one small file per task and day.
     """
-    ordered = df.select(*[F.col(c) for c in table_columns(spark, name)])
+    columns = table_columns(spark, name)
+    if BATCH in columns and BATCH not in df.columns:
+        df = df.withColumn(BATCH, F.lit(LOADED))
+    ordered = df.select(*[F.col(c) for c in columns])
     parts = partition_columns(spark, name)
     return ordered.hint("rebalance", *parts) if parts else ordered
 
@@ -113,22 +127,32 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partitio
     shared folder), which cuts their lineage and lets the set of partitions they
     fill be read from the folder layout instead of recomputing them.  Partitions
     named in ``replace_values`` that hold rows but get none are emptied by a static
-    single-partition overwrite; every other partition keeps its files.
+    single-partition overwrite; every other partition keeps its files.  In a table that
+    streams append to, a day's partition holds one more for each micro-batch, and all of
+    them are replaced, one day at a time.
     """
     (df.hint("rebalance", partition_col).write.mode("errorifexists")
      .partitionBy(partition_col).parquet(staging))
     staged = df.sparkSession.read.schema(df.schema).parquet(staging)
-    with _overwrite_mode(spark, "dynamic"):
-        _by_name(spark, staged, name).write.insertInto(name, overwrite=True)
     wanted = set(replace_values or [])
-    if not wanted:
-        return
-    lo, hi = min(wanted), max(wanted)
 
     def values(frame: DataFrame) -> set:
         # Distinct values of a partition column are answered from the layout.
         return {r[0] for r in frame.select(partition_col).distinct()
-                .where(F.col(partition_col).between(lo, hi)).collect()}
+                .where(F.col(partition_col).between(min(wanted), max(wanted))).collect()}
+
+    if BATCH in table_columns(spark, name):
+        wanted = wanted or {r[0] for r in staged.select(partition_col).distinct().collect()}
+        columns = [c for c in table_columns(spark, name) if c not in (partition_col, BATCH)]
+        for value in sorted((values(spark.table(name)) | values(staged)) & wanted):
+            rows = staged.where(F.col(partition_col) == F.lit(value)).select(*columns)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = '{value}', {BATCH}) "
+                      f"SELECT *, '{LOADED}' FROM {{rows}}", rows=rows)
+        return
+    with _overwrite_mode(spark, "dynamic"):
+        _by_name(spark, staged, name).write.insertInto(name, overwrite=True)
+    if not wanted:
+        return
 
     stale = sorted((values(spark.table(name)) & wanted) - values(staged))
     if not stale:

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from posmart.functions.payloads import parse_inventory, parse_sales
 from posmart.functions.times import sale_date
+from posmart.sources.tables import BATCH, table_columns, table_format
 from posmart.sources.topics import TopicSource, read_event_stream
-from posmart.streaming.sinks import trigger_options
+from posmart.streaming.sinks import table_append_writer, trigger_options
 
 
 def sales_rows(spark: SparkSession, source: TopicSource, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -39,6 +40,24 @@ def append_raw_stream(rows: DataFrame, path: str, checkpoint: str, trigger: str
     return writer.start(path)
 
 
+def append_to_table(rows: DataFrame, table: str, checkpoint: str, trigger: str = "1 minute",
+                    name: str | None = None) -> StreamingQuery:
+    """Append a stream of raw rows to a catalog table that batch jobs read and write too.
+
+    Each micro-batch is in the table once, also when it is repeated after a failure.  A
+    Parquet table must have been made with ``create_raw_table(streamed=True)``; formats with
+    a streaming sink of their own, such as Iceberg, use that.
+    """
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger))
+    if name:
+        writer = writer.queryName(name)
+    if BATCH in table_columns(rows.sparkSession, table):
+        return writer.foreachBatch(table_append_writer(table, checkpoint)).start()
+    if table_format(rows.sparkSession, table) == "parquet":
+        raise ValueError(f"{table} has no column {BATCH}: create it with streamed=True")
+    return writer.toTable(table)
+
+
 def ingest_sales(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
                  trigger: str = "1 minute", name: str | None = None) -> StreamingQuery:
     """Start the sales ingest; both message generations land in the detailed schema."""

@@ -7,19 +7,23 @@
   overwrite, so a replayed batch replaces its own earlier attempt.  Reading the
   changelog keeps the newest version of each key, which is an upsert.
 * Complete outputs replace a snapshot folder each micro-batch.
+* Appends to a catalog table put each micro-batch into partitions of its own, which a
+  replay of the batch overwrites.
 * Marts kept current by a stream merge each micro-batch's changed rows into the
   partitions of a catalog table that those rows touch.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from posmart.sources.tables import path_exists
+from posmart.functions.times import sale_date
+from posmart.sources.tables import BATCH, insert_overwrite_partitions, path_exists
 
 EPOCH = "_epoch"
 
@@ -68,6 +72,20 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def table_append_writer(table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """Append each micro-batch to a raw table partitioned by event day and micro-batch.
+
+    The partition is named after the stream and the batch.  A stream's name comes from its
+    checkpoint, so it stays the same after a restart, and two streams never meet.
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        insert_overwrite_partitions(spark, batch.withColumn("event_date", sale_date("event_time"))
+                                    .withColumn(BATCH, F.lit(f"{stream}-{epoch_id}")), table)
+    return write
+
+
 def partition_merge_writer(table: str, keys: list[str],
                            partition_col: str) -> Callable[[DataFrame, int], None]:
     """Merge each micro-batch's changed rows into a partitioned catalog table.
@@ -80,7 +98,6 @@ def partition_merge_writer(table: str, keys: list[str],
     partitions to the same contents.
     """
     from posmart.config import shared_dir
-    from posmart.sources.tables import insert_overwrite_partitions
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession

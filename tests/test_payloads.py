@@ -136,3 +136,26 @@ def test_huge_amounts_are_summed(spark):
     from posmart.functions.money import money_sum
 
     assert spark.createDataFrame([(1e17,), (2.5,)], "a double").select(money_sum("a")).first()[0] == pytest.approx(1e17)
+
+
+# Made-up faulty payloads: more than one JSON value, or a value that closes a list around it.
+NOT_ONE_VALUE = ['{"store_id":1,"product":"a"}],"x":[1', '{"store_id":1}],"x":[{}', '{"store_id":1} xyz', '{"store_id":1},{"store_id":2}',
+                 '{"store_id":1},"x":{"a":1}', '{"store_id":1}]']
+
+
+def test_queries_reject_text_around_an_object(spark, scratch):
+    from posmart import entrypoints as q
+
+    good = '{"store_id":1.10,"product":1e3,"quantity":1,"price":1,"total_amount":1,"new_stock_level":4,"timestamp":"2026-03-01"}'
+    rows = [(None, t.encode(), "t", 0, k, dt.datetime(2026, 3, 1), 0) for k, t in enumerate([good, *NOT_ONE_VALUE])]
+    for name in ("sale_messages", "inventory_messages"):
+        spark.createDataFrame(rows, schemas.MESSAGE).write.parquet(f"{scratch}/{name}.parquet")
+    sales = q.ingest_sales_stream(spark, scratch).collect()
+    assert sorted(((r.store_id, r.product_name) for r in sales), key=str) == [("1.10", "1e3")] + [(None, None)] * len(NOT_ONE_VALUE)
+    stock = {r.offset: (r.store_id, r.product) for r in q.ingest_inventory_stream(spark, scratch).collect()}
+    assert stock == {0: ("1.10", "1e3")} | {k + 1: (None, None) for k in range(len(NOT_ONE_VALUE))}
+    for split in (q.quarantine_sale_messages, q.quarantine_inventory_messages):
+        assert {r.offset for r in split(spark, scratch).where("reason = 'not_json'").collect()} == set(range(1, len(rows)))
+    assert [r.offset for r in q.dedup_sale_messages(spark, scratch).collect()] == [0]
+    report = q.payload_kind_report(spark, scratch).first()
+    assert (report.compact, report.detailed, report.not_object) == (1, 0, len(NOT_ONE_VALUE))
