@@ -20,6 +20,7 @@ from posmart.config import run_dir, use_utc
 from posmart.functions.payloads import parse_inventory, parse_sales
 from posmart.operators import (
     approx,
+    baskets,
     customers,
     dashboard,
     feed,
@@ -29,7 +30,7 @@ from posmart.operators import (
     products,
     store_reports,
 )
-from posmart.plans import jobs
+from posmart.plans import jobs, setup
 from posmart.sources import tables, topics
 from posmart.streaming import aggregates, state
 from posmart.streaming import jobs as stream_jobs
@@ -156,6 +157,22 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_products(_raw(spark, folder))
 
 
+def match_returns_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.match_returns_to_purchases(_raw(spark, folder))
+
+
+def store_hour_staffing_load(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:
+    return store_reports.store_hour_staffing_load(_raw(spark, folder), weeks)
+
+
+def products_bought_together(spark: SparkSession, folder: str, one_in: int = 10_000) -> DataFrame:
+    return baskets.products_bought_together(_load(spark, folder, "checkout_lines"), one_in)
+
+
+def category_attach_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.category_attach_rate(_load(spark, folder, "checkout_lines"))
+
+
 def recent_raw_events(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     return filters.recent_events(_raw(spark, folder), as_of)
 
@@ -203,6 +220,29 @@ def migrate_compact_history(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.raw_rows(spark, raw_table)
 
 
+def backfill_sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the detailed mart over legacy, raw and streamed sales and read it back."""
+    base = run_dir(spark, "backfill")
+    history, quarantine, mart = (_table_name(kind) for kind in ("history", "sales_quarantine", "detail_mart"))
+    jobs.create_raw_table(spark, history, location=f"{base}/history")
+    tables.create_table(spark, quarantine, jobs.QUARANTINE_TABLE, location=f"{base}/quarantine")
+    jobs.create_mart_table(spark, mart, jobs.DETAIL_MART_TABLE, location=f"{base}/mart")
+    jobs.backfill_sales_history(spark, _raw(spark, folder), _load(spark, folder, "compact_transactions"),
+                                _sales_messages(spark, folder), history, quarantine, mart)
+    return spark.table(mart).select(*schemas.DETAIL_MART_COLUMNS)
+
+
+def create_lakehouse_tables(spark: SparkSession, folder: str, fmt: str = "parquet", catalog: str | None = None,
+                            prefix: str | None = None) -> DataFrame:
+    """Set up the raw table and the mart, load the stored rows and describe the columns.
+
+    Without a ``prefix`` each call sets up namespaces of its own; production uses ``""``."""
+    prefix = f"{_table_name('setup')}_" if prefix is None else prefix
+    setup.create_tables(spark, fmt, catalog, prefix)
+    setup.load_tables(spark, {"raw.pos_transactions": _raw(spark, folder), "marts.daily_sales_summary": _mart(spark, folder)}, catalog, prefix)
+    return setup.describe_tables(spark, catalog, prefix)
+
+
 def mart_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     fresh = marts.daily_sales_detail(_raw(spark, folder))
     return marts.mart_drift(_mart(spark, folder), fresh)
@@ -362,6 +402,20 @@ def stock_vs_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     return inventory.stock_vs_sales_reconciliation(_updates(spark, folder), sales)
 
 
+def lost_sales_in_stock_outs(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    periods = inventory.stock_out_periods(_updates(spark, folder))
+    return inventory.lost_sales_in_stock_outs(periods, feed.dedup_sale_messages(_sales_messages(spark, folder)), days)
+
+
+def publish_inventory_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed stock updates as JSON text messages to a new folder and return them
+    with the place of their source messages."""
+    out = run_dir(spark, "published_stock")
+    messages = topics.encode_inventory(_updates(spark, folder), keep=("partition", "offset"))
+    topics.publish_events(messages, topics.TopicSource(kind="files", path=out))
+    return messages.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value")
+
+
 def quarantine_inventory_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Split stock updates into new quarantine and inventory tables; return the quarantine."""
     quarantine, inv = _table_name("stock_quarantine"), _table_name("inventory")
@@ -476,6 +530,17 @@ def stream_sales_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart.select(*schemas.DETAIL_MART_COLUMNS)
 
 
+def live_stock_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow both topics to their end and return the stock on hand that they leave."""
+    from posmart.streaming import position
+    base = run_dir(spark, "stock_position")
+    sales = topics.read_event_stream(spark, _sales_source(spark, folder))
+    stream_jobs.run_to_end(position.start_unit_changes(sales, f"{base}/changes", f"{base}/sales_checkpoint", "available_now"))
+    updates = inventory_rows(spark, _inventory_source(spark, folder))
+    stream_jobs.run_to_end(position.start_positions(spark, f"{base}/changes", updates, f"{base}/positions", f"{base}/checkpoint", "available_now"))
+    return read_changelog(spark, f"{base}/positions", ["store_id", "product"], position.POSITION)
+
+
 def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     rows = aggregates.customer_sessions(sales_rows(spark, _sales_source(spark, folder)))
     out, ckpt = _stream_paths(spark, "customer_sessions")
@@ -507,6 +572,12 @@ def low_stock_alerts(spark: SparkSession, folder: str, threshold: int = 20) -> D
 
 # --- planning ----------------------------------------------------------------------------
 
+def customer_product_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    from posmart.operators.recommend import recommend_products
+    columns = ["customer_id", "product_id", "quantity"]
+    return recommend_products(_raw(spark, folder).select(*columns).unionByName(_load(spark, folder, "checkout_lines").select(*columns)), k)
+
+
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from posmart.operators.forecast import demand_forecast as forecast
     return forecast(_raw(spark, folder))

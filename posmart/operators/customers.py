@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from posmart.config import shared_dir
 from posmart.functions.money import money_sum
-from posmart.functions.times import month_start, sale_date
+from posmart.functions.times import hours_between, month_start, sale_date
+from posmart.operators.runs import running
 from posmart.operators.util import count_strictly_before
 
 
@@ -150,3 +151,36 @@ s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
 SELECT a.cohort_month, month_offset, active, cohort_size, active / cohort_size AS retention
 FROM a JOIN s ON a.cohort_month = s.cohort_month
 """
+
+
+def match_returns_to_purchases(raw: DataFrame) -> DataFrame:
+    """Every returned line with the customer's latest earlier purchase of the product.
+
+    Only purchases of products that the same customer returned are sorted, by customer,
+    product and time together with the returns; the latest purchase time so far is carried
+    along, also from one slice of the order to the next, so a hot customer is no hot task.
+    """
+    pair = ["customer_id", "product_id"]
+    named = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_time").isNotNull()
+    returns = raw.where(F.col("quantity") < 0).select("transaction_id", "store_id", *pair, "quantity", "event_time")
+    purchases = (raw.where((F.col("quantity") > 0) & named).select(*pair, "event_time")
+                 .join(returns.where(named).select(*pair).distinct(), pair, "left_semi").distinct()
+                 .withColumn("_bought", F.col("event_time")).withColumn("_return", F.lit(0)))
+    both = returns.where(named).withColumn("_return", F.lit(1)).unionByName(purchases, allowMissingColumns=True)
+    matched = running(both, pair, ["event_time", "_return"], "_bought", "max").where("_return = 1")
+    out = matched.select(*returns.columns, F.col("so_far").alias("purchase_time"),
+                         F.when(F.col("so_far").isNull(), "no_purchase").otherwise("matched").alias("status"))
+    out = out.unionByName(returns.where(~named).withColumn("status", F.lit("unidentified")), allowMissingColumns=True)
+    return out.select("transaction_id", "store_id", *pair, "quantity", F.col("event_time").alias("return_time"), "status", "purchase_time",
+                      (hours_between("event_time", "purchase_time") / 24).alias("days_between"))
+
+
+MATCH_RETURNS_TO_PURCHASES_SQL = """
+SELECT r.transaction_id, r.store_id, r.customer_id, r.product_id, r.quantity, r.event_time AS return_time,
+       CASE WHEN r.customer_id IS NULL OR r.product_id IS NULL OR r.event_time IS NULL THEN 'unidentified'
+            WHEN p.event_time IS NULL THEN 'no_purchase' ELSE 'matched' END AS status,
+       p.event_time AS purchase_time, epoch_us(r.event_time - p.event_time) / 86400000000.0 AS days_between
+FROM (SELECT * FROM pos_transactions WHERE quantity < 0) r
+ASOF LEFT JOIN (SELECT DISTINCT customer_id, product_id, event_time FROM pos_transactions WHERE quantity > 0) p
+ON r.customer_id = p.customer_id AND r.product_id = p.product_id AND r.event_time >= p.event_time
+"""

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from posmart.config import shared_dir
 from posmart.functions.money import money_sum
 from posmart.functions.times import hours_between, month_start, sale_date
-from posmart.operators.runs import run_segments, with_previous
+from posmart.operators.runs import run_segments, running, with_previous
 
 UPDATE_ORDER = ["event_time", "broker_time", "partition", "offset"]
 PAIR = ["store_id", "product"]
@@ -214,3 +215,38 @@ def slow_moving_stock(stock: DataFrame, sales: DataFrame, as_of: dt.date, days:
                          | (F.col("last_sale") < F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")))
             .select(*PAIR, "stock_level", F.col("as_of").alias("level_as_of"), "last_sale",
                     idle.alias("days_since_sale")))
+
+
+def units_by_moment(sales: DataFrame) -> DataFrame:
+    """Net units per store, product and event time, over sales that name all of them."""
+    return (sales.where(F.col("store_id").isNotNull() & F.col("product_name").isNotNull()
+                        & F.col("quantity").isNotNull() & F.col("event_time").isNotNull())
+            .groupBy("store_id", F.col("product_name").alias("product"), "event_time")
+            .agg(F.sum("quantity").cast("bigint").alias("units")))
+
+
+def lost_sales_in_stock_outs(periods: DataFrame, sales: DataFrame, days: int = 7) -> DataFrame:
+    """Units each store probably failed to sell while a product was out of stock.
+
+    ``periods`` is :func:`stock_out_periods` output.  The units sold in the ``days`` before a
+    period are the difference of two running totals, at its start and at the start of the
+    window: both moments are sorted in among the sales, so no period is paired with its sales.
+    """
+    shared_dir(periods.sparkSession)
+    starts = periods.groupBy(*PAIR, "start_time", "end_time").count().checkpoint()
+    moments = starts.select(*PAIR, "start_time").distinct()
+    window = F.make_dt_interval(F.lit(days))
+    probes = moments.select(*PAIR, "start_time", F.explode(F.array(
+        F.struct(F.col("start_time").alias("event_time"), F.lit(1).alias("sign")),
+        F.struct((F.col("start_time") - window).alias("event_time"), F.lit(-1).alias("sign")))).alias("p")).select(*PAIR, "start_time", "p.*")
+    sold = units_by_moment(sales.join(moments.select("store_id", F.col("product").alias("product_name")).distinct(),
+                                      ["store_id", "product_name"], "left_semi"))
+    # At one moment the probe comes first: the total then holds what was sold before it.
+    both = (probes.withColumn("_sale", F.lit(0)).withColumn("units", F.lit(0).cast("long"))
+            .unionByName(sold.withColumn("_sale", F.lit(1)), allowMissingColumns=True))
+    prior = (running(both, PAIR, ["event_time", "_sale"], "units", "sum").where("_sale = 0")
+             .groupBy(*PAIR, "start_time").agg(F.sum(F.col("so_far") * F.col("sign")).alias("prior_units")))
+    hours = hours_between("end_time", "start_time")
+    return (starts.join(prior, [*PAIR, "start_time"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+            .select(*PAIR, "start_time", "end_time", "prior_units", hours.alias("hours_out"),
+                    (F.greatest("prior_units", F.lit(0)) * hours / (days * 24)).alias("lost_units")))

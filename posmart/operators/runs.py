@@ -63,6 +63,32 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     return joined.drop("_pos", "_before", SLICE)
 
 
+def running(df: DataFrame, keys: list[str], order: list[str], value: str, how: str,
+            slices: int | None = None) -> DataFrame:
+    """Add ``so_far``: the ``sum`` or ``max`` of ``value`` over the rows of the same key up to
+    this one in ``order``; no key or order column may be NULL.
+
+    A key that goes on over several slices brings its earlier slices' total along.  Only a
+    slice's first key can have one, so there is at most one such total for each slice.
+    """
+    aggregate = {"sum": F.sum, "max": F.max}[how]
+    rows = _slices(df, [*keys, *order], slices)
+    key = F.struct(*keys)
+    ends = rows.groupBy(SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    tails = (rows.join(F.broadcast(ends), SLICE).where(key == F.col("_last")).groupBy(SLICE)
+             .agg(F.first("_last").alias("_key"), aggregate(F.col(value)).alias("_total")))
+    heads = ends.select(SLICE, F.col("_first").alias("_key"), F.lit(None).alias("_total"), F.lit(True).alias("_head"))
+    earlier = Window.partitionBy("_key").orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    before = (tails.withColumn("_head", F.lit(False)).unionByName(heads)
+              .withColumn("_before", aggregate(F.col("_total")).over(earlier)).where("_head").select(SLICE, F.col("_key"), "_before"))
+    inside = Window.partitionBy(SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_own", aggregate(F.col(value)).over(inside)).join(F.broadcast(before), SLICE)
+    carried = F.when(key == F.col("_key"), F.col("_before"))
+    joined = F.greatest("_own", carried) if how == "max" else F.coalesce(F.col("_own") + carried, "_own", carried)
+    return (rows.withColumn("so_far", joined)
+            .drop("_own", "_key", "_before", SLICE))
+
+
 def run_segments(df: DataFrame, keys: list[str], order: list[str], value: str,
                  slices: int | None = None) -> DataFrame:
     """Maximal runs of consecutive rows with an equal ``value`` per key.

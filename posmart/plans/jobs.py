@@ -24,7 +24,7 @@ from posmart.functions.payloads import (
     with_sale_rejection,
 )
 from posmart.functions.times import sale_date
-from posmart.operators.feed import dedup_sale_messages, new_sales_rows
+from posmart.operators.feed import dedup_sale_messages, new_sales_rows, quarantine_sale_messages
 from posmart.operators.inventory import daily_stock_summary, latest_stock_level
 from posmart.operators.marts import (
     compact_sales_summary,
@@ -188,6 +188,24 @@ def merge_new_sales(spark: SparkSession, messages: DataFrame, raw_table: str, st
     tables.append_rows(spark, spark.read.parquet(staging), raw_table)
 
 
+def backfill_sales_history(spark: SparkSession, raw: DataFrame, compact: DataFrame, messages: DataFrame,
+                           history_table: str, quarantine_table: str, mart_table: str) -> None:
+    """Rebuild the detailed mart over the whole sales history, which is written to one raw table.
+
+    The history is the raw table, the conformed legacy table, and of the sales topic what the
+    raw table lacks, after rejected messages went to the quarantine table.  All three tables
+    are replaced, so a second run leaves them as they are.  Valid messages are those that the
+    written quarantine doesn't hold: the checks run once.
+    """
+    use_utc(spark)
+    tables.overwrite_table(spark, quarantine_sale_messages(messages), quarantine_table)
+    valid = messages.join(spark.table(quarantine_table).select("partition", "offset"), ["partition", "offset"], "left_anti")
+    new = new_sales_rows(dedup_sale_messages(valid), raw)
+    history = raw.select(*schemas.RAW_COLUMNS).unionByName(conform_compact_rows(compact)).unionByName(new)
+    tables.overwrite_table(spark, with_event_day(history), history_table)
+    refresh_sales_detail_mart(spark, history_table, mart_table)
+
+
 def reprocess_raw_days(spark: SparkSession, messages: DataFrame, raw_table: str,
                        start: dt.date, end: dt.date, staging: str) -> None:
     """Replace the raw table's event days in ``[start, end]`` from a full topic replay."""

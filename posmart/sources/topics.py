@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posmart import schemas
@@ -36,8 +36,11 @@ class TopicSource:
 
 
 def table_topic(folder: str, table: str) -> TopicSource:
-    """A message log stored as ``<folder>/<table>.parquet``."""
-    return TopicSource(kind="files", path=folder.rstrip("/"), pattern=f"{table}.parquet")
+    """A message log stored as ``<folder>/<table>.parquet``, a file or a folder of files.
+
+    A stream only takes the path of a single file if it is written as a pattern.
+    """
+    return TopicSource(kind="files", path=f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def replay_events(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -99,19 +102,19 @@ def encode_sales(raw: DataFrame) -> DataFrame:
     return raw.select(F.lit(None).cast("binary").alias("key"), F.to_json(body).alias("value"))
 
 
-def encode_inventory(updates: DataFrame) -> DataFrame:
-    """Typed stock updates as unkeyed JSON messages.
+def encode_inventory(updates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed stock updates as unkeyed JSON messages, with the columns of ``keep`` before them.
 
-    A whole-number ``store_id`` is written as a JSON number; any other id, such as
-    one with leading zeros, stays text. NULL columns are left out of the object.
+    A whole-number ``store_id`` of any length is written as a JSON number; any other id,
+    such as one with leading zeros, stays text. NULL columns are left out of the object.
     """
-    def body(store_id: Column) -> Column:
-        return F.to_json(F.struct(store_id.alias("store_id"), "product", "product_id", "new_stock_level",
-                                  iso_utc_text("event_time").alias("timestamp")))
-
     store = F.col("store_id")
-    value = F.when(store.rlike(r"\A(0|[1-9][0-9]{0,17})\z"), body(store.try_cast("long"))).otherwise(body(store))
-    return updates.select(F.lit(None).cast("binary").alias("key"), value.alias("value"))
+    number = store.rlike(r"\A(0|-?[1-9][0-9]*)\z")
+    body = F.to_json(F.struct(F.when(~number, store).alias("store_id"), "product", "product_id", "new_stock_level",
+                              iso_utc_text("event_time").alias("timestamp")))
+    rest = F.substring(body, 2, 2**31 - 1)
+    value = F.when(number, F.concat(F.lit('{"store_id":'), store, F.when(rest == "}", "").otherwise(","), rest)).otherwise(body)
+    return updates.select(*keep, F.lit(None).cast("binary").alias("key"), value.alias("value"))
 
 
 def publish_events(messages: DataFrame, sink: TopicSource) -> None:

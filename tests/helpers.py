@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["pos_transactions", "daily_sales_summary", "compact_transactions",
-          "sale_messages", "inventory_messages"]
+          "sale_messages", "inventory_messages", "checkout_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

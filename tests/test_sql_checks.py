@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from posmart import entrypoints as q
-from posmart.operators import customers, dashboard, filters, marts, products, store_reports
+from posmart.operators import baskets, customers, dashboard, filters, marts, products, store_reports
 from tests.helpers import assert_same_rows, duck, spark_rows
 
 CASES = [
@@ -42,6 +42,10 @@ CASES = [
     (q.dashboard_sales_by_store, dashboard.SALES_BY_STORE_SQL),
     (q.dashboard_daily_breakdown, dashboard.DAILY_SALES_BREAKDOWN_SQL),
     (q.recent_raw_events, filters.RECENT_RAW_EVENTS_SQL),
+    (q.match_returns_to_purchases, customers.MATCH_RETURNS_TO_PURCHASES_SQL),
+    (q.store_hour_staffing_load, store_reports.STORE_HOUR_STAFFING_LOAD_SQL),
+    (q.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (q.category_attach_rate, baskets.CATEGORY_ATTACH_RATE_SQL),
 ]
 
 
