@@ -82,10 +82,11 @@ def test_recommendations_follow_taste(spark):
         hidden[f"c{c}"] = set(items[9:])
         bought += [(f"c{c}", i, 1) for i in items[:9]]
     bought += [("c0", None, 1), (None, "x1", 1), ("returns only", "x1", -1), ("all", "x0", 2)] + [("all", f"{k}{i}", 1) for k in "xy" for i in range(1, 12)]
+    hidden["all"] = {"y0"}
     sales = spark.createDataFrame(bought, "customer_id string, product_id string, quantity int")
     got = recommend_products(sales, 3).collect()
     assert not {(r.customer_id, r.product_id) for r in got} & {(c, p) for c, p, _ in bought}
     hits = [r.product_id in hidden[r.customer_id] for r in got]
-    assert len(hits) == 360
+    assert len(hits) == 361
     assert sum(hits) > 0.95 * len(hits)
     assert recommend_products(sales.limit(0), 3).collect() == []
