@@ -535,7 +535,7 @@ def live_stock_position(spark: SparkSession, folder: str) -> DataFrame:
     from posmart.streaming import position
     base = run_dir(spark, "stock_position")
     sales = topics.read_event_stream(spark, _sales_source(spark, folder))
-    stream_jobs.run_to_end(position.start_unit_changes(sales, f"{base}/changes", f"{base}/sales_checkpoint", "available_now"))
+    stream_jobs.run_to_end(position.start_sale_changes(sales, f"{base}/changes", f"{base}/sales_checkpoint", "available_now"))
     updates = inventory_rows(spark, _inventory_source(spark, folder))
     stream_jobs.run_to_end(position.start_positions(spark, f"{base}/changes", updates, f"{base}/positions", f"{base}/checkpoint", "available_now"))
     return read_changelog(spark, f"{base}/positions", ["store_id", "product"], position.POSITION)

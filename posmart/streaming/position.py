@@ -1,13 +1,14 @@
 """Stock on hand, kept up to date from the sales and the stock-update topics together.
 
 Two streams run side by side.  The first follows each sale: a message sent again changes
-nothing, and a corrected one takes back the units of the version before it.  It writes the
-changes in units.  The second reads these changes and the stock updates, and keeps for each
-store and product the last reported level and the units sold at each moment after it.
-Earlier moments can be forgotten, as the last report only ever moves forward in time.
+nothing, and a corrected one takes the place of the version before it.  It writes what each
+changed sale now takes from the stock of every store and product it ever named.  The second
+reads these changes and the stock updates, and keeps for each store and product the last
+reported level and the sales after it.  Earlier sales can be forgotten, as the last report
+only ever moves forward in time.
 
 A sale that arrives before its stock report, or after a later one, is counted rightly:
-only event times decide.
+only event times decide.  A change that is read twice replaces itself.
 """
 
 from __future__ import annotations
@@ -24,61 +25,46 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from posmart.functions.payloads import conform_sale, staged_sales
 from posmart.operators.inventory import valid_updates
-from posmart.streaming.jobs import start_append, start_changelog
+from posmart.streaming.jobs import start_changelog
+from posmart.streaming.sinks import trigger_options
 
-CHANGE = T.StructType([T.StructField("store_id", T.StringType()), T.StructField("product", T.StringType()),
-                       T.StructField("moment", T.LongType()), T.StructField("units", T.LongType())])
+CHANGE = T.StructType([
+    T.StructField("store_id", T.StringType()), T.StructField("product", T.StringType()), T.StructField("sale", T.StringType()),
+    T.StructField("copies", T.IntegerType()), T.StructField("moment", T.LongType()), T.StructField("units", T.LongType())])
 POSITION = T.StructType([
     T.StructField("store_id", T.StringType()), T.StructField("product", T.StringType()), T.StructField("stock_level", T.IntegerType()),
     T.StructField("as_of", T.TimestampType()), T.StructField("units_since", T.LongType()), T.StructField("estimated_stock", T.LongType())])
 
 
-def _make_follow_sale():
-    # Built as a closure so that it is shipped to Python workers by value.
-    def follow_sale(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """State: for each payload of the sale the place of its first copy, and what it sold."""
-        versions = json.loads(state.get[0]) if state.exists else {}
-
-        def counted() -> list | None:
-            return max(versions.values())[1] if versions else None
-
-        before = counted()
-        for rows in batches:
-            columns = ["payload", "timestamp", "partition", "offset", "store_id", "product", "moment", "units"]
-            for payload, *row in rows[columns].astype(object).where(rows[columns].notna(), None).itertuples(index=False, name=None):
-                place = [int(x) for x in row[:3]]
-                sold = [row[3], row[4], int(row[5]), int(row[6])] if None not in row[3:] else []
-                if payload not in versions or place < versions[payload][0]:
-                    versions[payload] = [place, sold]
-        state.update((json.dumps(versions),))
-        after = counted()
-        if before != after:
-            out = [[*before[:3], -before[3]]] if before else []
-            out += [after] if after else []
-            if out:
-                yield pd.DataFrame(out, columns=["store_id", "product", "moment", "units"])
-    return follow_sale
-
-
-def unit_changes(messages: DataFrame) -> DataFrame:
-    """Changes in units sold per store, product and moment (microseconds), from sales messages.
+def sale_changes(messages: DataFrame) -> DataFrame:
+    """For each sale that a micro-batch touches: its units and moment (microseconds), for every
+    store and product that a version of it named; NULL where the valid version isn't theirs.
 
     A sale is a transaction id, or a distinct payload without one.  Of each payload the first
     copy counts, of each sale the payload whose first copy is the latest in broker order.
+    ``copies``, the number of messages seen, tells later changes from earlier ones.
     """
     staged = staged_sales(messages, keep=("value", "timestamp", "partition", "offset")).where(F.col("_p").isNotNull())
     sales = staged.select("timestamp", "partition", "offset", F.sha2("value", 256).alias("payload"),
                           *conform_sale(F.col("_p"), F.col("_shapes"), F.col("_compact")))
-    rows = sales.select(F.coalesce(F.concat(F.lit("t"), "transaction_id"), F.concat(F.lit("p"), "payload")).alias("sale"), "payload",
-                        F.unix_micros("timestamp").alias("timestamp"), "partition", "offset", "store_id",
-                        F.col("product_name").alias("product"), F.unix_micros("event_time").alias("moment"),
-                        F.col("quantity").cast("long").alias("units"))
-    return rows.groupBy("sale").applyInPandasWithState(_make_follow_sale(), CHANGE, "versions string", "append", GroupStateTimeout.NoTimeout)
+    whole = F.col("store_id").isNotNull() & F.col("product_name").isNotNull() & F.col("event_time").isNotNull() & F.col("quantity").isNotNull()
+    version = F.struct(F.struct("timestamp", "partition", "offset").alias("place"), "payload",
+                       F.when(whole, F.struct("store_id", F.col("product_name").alias("product"))).alias("pair"),
+                       F.unix_micros("event_time").alias("moment"), F.col("quantity").cast("long").alias("units"))
+    sale = F.coalesce(F.concat(F.lit("t"), "transaction_id"), F.concat(F.lit("p"), "payload"))
+    versions = sales.groupBy(sale.alias("sale")).agg(F.collect_set(version).alias("seen"))
+    first_copies = F.filter("seen", lambda v: ~F.exists("seen", lambda w: (w["payload"] == v["payload"]) & (w["place"] < v["place"])))
+    pairs = F.array_distinct(F.filter(F.transform("seen", lambda v: v["pair"]), lambda pair: pair.isNotNull()))
+    changes = versions.select("sale", F.size("seen").alias("copies"), F.array_max(first_copies).alias("valid"), F.explode(pairs).alias("pair"))
+    own = F.col("pair") == F.col("valid.pair")
+    return changes.select("pair.store_id", "pair.product", "sale", "copies", F.when(own, F.col("valid.moment")).alias("moment"),
+                          F.when(own, F.col("valid.units")).alias("units"))
 
 
 def _make_keep_position():
+    # Built as a closure so that it is shipped to Python workers by value.
     def keep_position(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """State: the order and level of the last stock update, and units sold by moment."""
+        """State: the order and level of the last stock update, and the sales after it."""
         last, level, sold = json.loads(state.get[0]) if state.exists else (None, None, {})
         for rows in batches:
             reports = rows[rows["level"].notna()]
@@ -86,13 +72,14 @@ def _make_keep_position():
                 place = [int(x) for x in place]
                 if last is None or place > last:
                     last, level = place, int(new)
-            for moment, units in rows[rows["units"].notna()].groupby("moment")["units"].sum().items():
-                sold[str(int(moment))] = sold.get(str(int(moment)), 0) + int(units)
-        if last is not None:
-            sold = {m: n for m, n in sold.items() if n and int(m) > last[0]}
+            changes = rows[rows["sale"].notna()]
+            for sale, copies, moment, units in changes[["sale", "copies", "moment", "units"]].itertuples(index=False, name=None):
+                if sale not in sold or copies >= sold[sale][0]:
+                    sold[sale] = [int(copies), None, 0] if pd.isna(units) else [int(copies), int(moment), int(units)]
+        sold = {s: v for s, v in sold.items() if v[1] is not None and (last is None or v[1] > last[0])}
         state.update((json.dumps([last, level, sold]),))
         if last is not None:
-            units = sum(sold.values())
+            units = sum(v[2] for v in sold.values())
             yield pd.DataFrame({"store_id": [key[0]], "product": [key[1]], "stock_level": [level], "as_of": [pd.Timestamp(last[0], unit="us")],
                                 "units_since": [units], "estimated_stock": [level - units]})
     return keep_position
@@ -101,19 +88,24 @@ def _make_keep_position():
 def stock_positions(changes: DataFrame, updates: DataFrame) -> DataFrame:
     """The current position of each store and product that a micro-batch touches.
 
-    ``changes`` comes from :func:`unit_changes`, ``updates`` are parsed stock updates.
+    ``changes`` comes from :func:`sale_changes`, ``updates`` are parsed stock updates.
     """
     reports = valid_updates(updates).select("store_id", "product", F.unix_micros("event_time").alias("moment"),
                                             F.unix_micros("broker_time").alias("broker_time"), "partition", "offset",
                                             F.col("new_stock_level").alias("level"))
-    rows = reports.withColumn("units", F.lit(None).cast("long")).unionByName(changes, allowMissingColumns=True)
+    rows = reports.unionByName(changes, allowMissingColumns=True)
     return rows.groupBy("store_id", "product").applyInPandasWithState(
         _make_keep_position(), POSITION, "position string", "update", GroupStateTimeout.NoTimeout)
 
 
-def start_unit_changes(messages: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
-    """Write the unit changes of a stream of sales messages to a folder, each once."""
-    return start_append(unit_changes(messages), path, checkpoint, trigger)
+def start_sale_changes(messages: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
+    """Write the changes of a stream of sales messages to a folder.  A repeated micro-batch
+    adds its rows again, which does no harm."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("append").parquet(path)
+
+    return (sale_changes(messages).writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
 def start_positions(spark: SparkSession, changes_path: str, updates: DataFrame, path: str, checkpoint: str,

@@ -89,7 +89,7 @@ def test_position_does_not_depend_on_batches_restarts_or_order(spark, scratch):
         send(sold_part, f"{base}/sales")
         send(stock_part, f"{base}/stock")
         messages = read_event_stream(spark, TopicSource(path=f"{base}/sales"))
-        run_to_end(position.start_unit_changes(messages, f"{base}/changes", f"{base}/c1", "available_now"))
+        run_to_end(position.start_sale_changes(messages, f"{base}/changes", f"{base}/c1", "available_now"))
         updates = inventory_rows(spark, TopicSource(path=f"{base}/stock"))
         run_to_end(position.start_positions(spark, f"{base}/changes", updates, f"{base}/out", f"{base}/c2", "available_now"))
     assert_same_rows(spark_rows(read_changelog(spark, f"{base}/out", ["store_id", "product"], position.POSITION)), expected)
