@@ -58,29 +58,22 @@ def _usable(text: Column) -> Column:
     return text.isNotNull() & ~text.startswith(BOM)
 
 
-def _whole(text: Column, data_type: T.DataType) -> Column:
-    """One-element list with ``text`` parsed as ``data_type``; NULL or another size unless
-    ``text`` is exactly one JSON value.
-
-    The parser stops after the first value and ignores what follows.  So the text is
-    parsed as the only element of a list with a field after it: trailing text, a second
-    object or a stray bracket then break the whole.  A text that closes this list itself
-    needs a closing bracket; those few texts must also parse as a field's value.
-    """
-    def ends(parsed: Column) -> Column:
-        return F.coalesce(parsed["end"] == 1, F.lit(False))
-
-    listed = T.StructType([T.StructField("v", T.ArrayType(data_type)), T.StructField("end", T.IntegerType())])
-    field = T.StructType([T.StructField("v", T.MapType(T.StringType(), T.StringType())), T.StructField("end", T.IntegerType())])
-    parsed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), listed, JSON_OPTIONS)
-    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), field, JSON_OPTIONS)
-    usable = _usable(text) & (~text.contains("]") | ends(alone))
-    return F.when(usable, F.transform(F.array(parsed), lambda p: F.when(ends(p), p["v"]))[0])
+END = "~end"
 
 
 def _single(text: Column, data_type: T.DataType, use: Callable[[Column], Column]) -> Column:
-    """``use`` of the value of a text that is one JSON value, else NULL."""
-    return F.transform(F.array(_whole(text, data_type)), lambda v: F.when(F.size(v) == 1, use(v[0])))[0]
+    """``use`` of the parsed value of a text that is exactly one JSON value, else NULL.
+
+    The parser stops after the first value and ignores what follows.  So the text is
+    parsed as the first element of a list whose second holds the text's hash: trailing
+    text, a second object or a stray bracket break the list or move that element.
+    """
+    marked = T.StructType([*data_type.fields, T.StructField(END, T.StringType())]) if isinstance(data_type, T.StructType) else data_type
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit('{"v":['), text, F.lit(f',{{"{END}":"'), mark, F.lit('"}]}'))
+    parsed = F.from_json(listed, T.StructType([T.StructField("v", T.ArrayType(marked))]), JSON_OPTIONS)
+    value = F.transform(F.array(parsed), lambda p: F.when((F.size(p["v"]) == 2) & (F.get(p["v"], F.lit(1))[END] == mark), use(p["v"][0])))[0]
+    return F.when(_usable(text), value)
 
 
 # Numbers that the parser would write in another way as text: 1.10, 1e3 and -0.
