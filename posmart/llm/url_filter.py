@@ -1,8 +1,8 @@
 """Allow and block decisions for URLs that reach their aliases.
 
 Rules name a host and the start of a path.  A URL that no rule fits takes the decision of
-its aliases: the URLs that redirects, canonical links and plain spelling variants connect
-it with, however many steps away.  An explicit allow anywhere among them outweighs blocks.
+its aliases: the URLs that redirects and canonical links connect it with, however many
+steps away.  Spellings that can't change the page count as one URL; a query string can.  An explicit allow anywhere among them outweighs blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +31,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
+def normal(url: Column) -> Column:
+    """One spelling for all that name the same page: scheme and host in lower case, no
+    default port, ``/`` for an empty path and no fragment."""
+    origin = F.translate(F.regexp_extract(url, r"^[^:/?#]*://[^/?#]*", 0), UPPER, LOWER)
+    origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
+    rest = F.regexp_replace(F.regexp_replace(url, r"^[^:/?#]*://[^/?#]*", ""), r"(?s)#.*$", "")
+    return F.when(origin == "", url).otherwise(F.concat(origin, F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest))))
+
+
 def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
     """``rule`` and ``verdict`` of the longest fitting rule, or NULL.  Rules are pairs like
     ``("block", "example.com/en/")``; each also fits all subdomains of its host."""
@@ -77,9 +86,8 @@ def _tags(html: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of URLs for the same content: a page's canonical link, the target of
-    its refresh redirect, and its URL without query, fragment and file ending."""
-    plain = F.concat(F.lit("https://"), host_of(F.col("url")), F.regexp_replace(path_of(F.col("url")), r"(/|\.html?)$", ""))
+    """Pairs ``a, b`` of URLs for the same content: a page with its canonical link, and with
+    the target of its refresh redirect."""
     known = pages.where(F.col("url").contains("://"))
 
     def first(fits: Callable[[Column], Column], value: str) -> Column:
@@ -91,9 +99,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     linked = (known.where(F.col("html").rlike(r"(?i)canonical|refresh")).select("url", _tags(F.col("html")).alias("tags"))
               .select("url", base.alias("base"), F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
               .withColumn("base", F.when(F.col("base") == "", F.col("url")).otherwise(resolve(F.col("url"), F.col("base")))))
-    return (known.select(F.col("url").alias("a"), plain.alias("b"))
-            .unionByName(linked.select(F.col("url").alias("a"), resolve(F.col("base"), F.col("target")).alias("b")))
-            .where("b LIKE '%://%'"))
+    return linked.select(F.col("url").alias("a"), resolve(F.col("base"), F.col("target")).alias("b")).where("b LIKE '%://%'")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], links: DataFrame | None = None,
@@ -102,14 +108,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], links: DataFrame
 
     ``links`` adds pairs ``a, b`` of URLs, such as redirects seen while crawling.  URLs
     without ``://`` and NULLs have an empty host and path, no aliases and the default verdict.
+    Repeated rows are each judged; an empty table gives no rows.
     """
-    found = page_links(pages)
-    groups = connected_components(found if links is None else found.unionByName(links.select("a", "b")))
+    found = written(page_links(pages))
+    found = found if links is None else found.unionByName(links.select("a", "b"))
+    groups = connected_components(found.select(normal(F.col("a")).alias("a"), normal(F.col("b")).alias("b")))
     decided = groups.withColumn("own", rule_for(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"])
     # "allow" sorts before "block".
     verdicts = decided.groupBy("root").agg(F.min("own").alias("inherited")).where("inherited IS NOT NULL")
-    inherited = written(groups.join(verdicts, "root").select(F.col("node").alias("url"), "inherited"))
-    rows = pages.select(F.col(id_column).alias("id"), "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    return (rows.withColumn("own", rule_for(F.col("host"), F.col("path"), rules)).join(inherited, "url", "left")
+    inherited = written(groups.join(verdicts, "root").select(F.col("node").alias("page"), "inherited"))
+    rows = pages.select(F.col(id_column).alias("id"), normal(F.col("url")).alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    return (rows.withColumn("own", rule_for(F.col("host"), F.col("path"), rules)).join(inherited, "page", "left")
             .select("id", "host", "path", F.col("own.rule").alias("rule"),
                     F.coalesce("own.verdict", "inherited", F.lit(default)).alias("verdict")))
