@@ -4,7 +4,8 @@ Items are compared word by word (A-Z lower-cased, ASCII punctuation and white sp
 separate words).  Wherever a document holds three words in a row of an item, the text
 around them is a candidate.  Candidates that hold too few of the item's words to reach
 the threshold in any order are left out; a Smith-Waterman alignment of the whole item
-scores the others, with changed, missing and added words.  Items are taken in blocks of
+scores the others, with changed, missing and added words.  Of items with only a few words
+just whole copies count, as any text shares some words in a row with them.  Items are taken in blocks of
 bounded size and each block goes over all documents, so texts are never shuffled and
 neither table needs to fit anywhere.
 """
@@ -23,22 +24,22 @@ from posmart.llm.tables import written
 from posmart.llm.words import hash_words, mix, text_bytes
 
 NGRAM = 3
-LEAST_WORDS = 8
+SHORT_ITEM = 8  # words; shorter items must be copied whole
 BLOCK_WORDS = 1_000_000
 CANDIDATES = 1_000_000  # looked at together
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
-def _ngrams(words: np.ndarray) -> np.ndarray:
-    out = np.zeros(max(0, len(words) - NGRAM + 1), dtype=np.uint64)
-    for k in range(NGRAM):
+def _ngrams(words: np.ndarray, n: int = NGRAM) -> np.ndarray:
+    out = np.zeros(max(0, len(words) - n + 1), dtype=np.uint64)
+    for k in range(n):
         out = out * np.uint64(0xD6E8FEB86659FD93) + words[k:k + len(out)]
     return mix(out)
 
 
-def _hits(words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hits(words: np.ndarray, keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the text's n-grams are among the sorted keys, and which keys those are."""
-    found = _ngrams(words)
+    found = _ngrams(words, n)
     near = np.zeros(1 << 20, dtype=bool)
     near[keys >> np.uint64(44)] = True
     few = np.flatnonzero(near[found >> np.uint64(44)])
@@ -83,7 +84,7 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
     ids, items, size = [], [], 0
     for row in benchmark.select(id_column, text_column).distinct().toLocalIterator():
         words, _ = hash_words(*text_bytes(pa.array([row[1]], pa.string())), punctuation=True)
-        if row[0] is None or len(words) < LEAST_WORDS:
+        if row[0] is None or not len(words):
             continue
         ids.append(row[0])
         items.append(words)
@@ -102,12 +103,14 @@ def _of_item(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All n-grams of the items in order, the item and place of each, and the sorted
-    hashes of the items' own words."""
+    hashes of the items' own words.  An item of fewer than ``NGRAM`` words is one n-gram."""
     words, sizes = np.concatenate(items), np.array([len(x) for x in items])
     owner = np.repeat(np.arange(len(items)), sizes)
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    inside = np.flatnonzero(place + NGRAM <= sizes[owner])
-    grams = _ngrams(words)[inside]
+    width = np.minimum(sizes, NGRAM)[owner]
+    each = [np.flatnonzero((width == n) & (place + n <= sizes[owner])) for n in range(1, NGRAM + 1)]
+    inside = np.concatenate(each)
+    grams = np.concatenate([_ngrams(words, n)[at] for n, at in enumerate(each, 1) if len(at)])
     order = np.argsort(grams, kind="stable")
     return grams[order], owner[inside][order], place[inside][order], np.unique(_of_item(words, owner))
 
@@ -130,8 +133,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5,
 
     ``score`` is the alignment's score as a share of a perfect copy's (1.0), at least
     ``threshold``; the two word positions say where the copy lies.  Items of fewer than
-    ``LEAST_WORDS`` words, NULL texts and NULL item ids match nothing, nor do copies
-    without three unchanged words in a row.  Repeated rows give repeated results.  An
+    ``SHORT_ITEM`` words are only found whole, wherever their words follow each other: leave
+    one-word answers out of ``benchmark`` if that isn't wanted.  Texts without words and NULL
+    item ids match nothing, nor do copies of longer items without three unchanged words in a row.  Repeated rows give repeated results.  An
     empty table on either side gives no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -151,12 +155,16 @@ def _matcher(block: Broadcast, threshold: float):
         keys, lowest = np.unique(seeds, return_index=True)
         many = np.diff(np.append(lowest, len(seeds)))
         sizes = np.array([len(x) for x in items])
+        needed = np.where(sizes < SHORT_ITEM, 1.0, threshold)
         for batch in batches:
             words, first = hash_words(*text_bytes(batch.column(1)), punctuation=True)
-            hits, found = _hits(words, keys)
-            rows = np.searchsorted(first, hits, side="right") - 1
-            inside = hits + NGRAM <= first[rows + 1]
-            hits, found, rows = hits[inside], found[inside], rows[inside]
+            seen = []
+            for n in np.unique(np.minimum(sizes, NGRAM)):
+                hits, found = _hits(words, keys, int(n))
+                rows = np.searchsorted(first, hits, side="right") - 1
+                inside = hits + n <= first[rows + 1]
+                seen.append((hits[inside], found[inside], rows[inside]))
+            hits, found, rows = (np.concatenate(x) for x in zip(*seen, strict=True))
             best: dict[tuple[int, int], tuple] = {}
             # Common n-grams have many owners, so hits are spread over their owners in parts.
             parts = np.cumsum(many[found]) // CANDIDATES
@@ -171,7 +179,7 @@ def _matcher(block: Broadcast, threshold: float):
                 slack = size // 2 + 4
                 low = np.maximum(first[row], begin - slack)
                 high = np.minimum(first[row + 1], begin + size + slack)
-                likely = [part[_highest(words, low[part], high[part], owner[part], own) / (MATCH * size[part]) >= threshold]
+                likely = [part[_highest(words, low[part], high[part], owner[part], own) / (MATCH * size[part]) >= needed[owner[part]]]
                           for part in np.split(candidates, range(512, len(candidates), 512)) if len(part)]
                 candidates = np.concatenate([candidates[:0], *likely])
                 for k in range(0, len(candidates), 512):
@@ -179,7 +187,7 @@ def _matcher(block: Broadcast, threshold: float):
                     score, start, end = align([items[o] for o in owner[part]], [words[a:b] for a, b in zip(low[part], high[part], strict=True)])
                     for c, s, b, e in zip(part, score / (MATCH * size[part]), start, end, strict=True):
                         pair = (int(row[c]), int(owner[c]))
-                        if s >= threshold and (pair not in best or s > best[pair][0]):
+                        if s >= needed[owner[c]] and (pair not in best or s > best[pair][0]):
                             shift = int(low[c] - first[row[c]])
                             best[pair] = (float(s), int(b) + shift, int(e) + shift)
             pairs = list(best)
