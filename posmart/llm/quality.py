@@ -2,7 +2,7 @@
 
 Plain counts catch short and repetitive texts.  Beyond them, a text is judged by how much
 more likely its n-grams are in trusted text than in the raw corpus: both are multinomials
-over hashed n-grams of word endings, estimated from a bounded sample of trusted documents
+over hashed words and pairs of neighbouring words' endings, estimated from a bounded sample of trusted documents
 and from every document.  The log-likelihood ratio is divided by the number of n-grams,
 so long and short texts meet the same threshold.
 """
@@ -42,9 +42,12 @@ def repeated_words(words: Column, window: int = 5) -> Column:
 
 
 def grams(words: Column) -> Column:
-    """Hash buckets of the pairs of neighbouring words' last two characters."""
+    """Hash buckets of all words, then of the last two characters of each word and the next."""
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+
     ends = F.transform(words, lambda w: F.right(w, F.lit(2)))
-    return once(ends, lambda e: F.transform(e, lambda w, i: F.pmod(F.xxhash64(w, F.get(e, i + 1)), F.lit(BUCKETS)).cast("int")))
+    return F.concat(F.transform(words, lambda w: bucket(w)), once(ends, lambda e: F.transform(e, lambda w, i: bucket(w, F.get(e, i + 1)))))
 
 
 def ratio_weights(docs: DataFrame, labels: DataFrame, trusted: int = 6000) -> DataFrame:
@@ -71,12 +74,13 @@ def ratio_weights(docs: DataFrame, labels: DataFrame, trusted: int = 6000) -> Da
     return written(total.select(F.transform(F.array_sort("rows"), weight).alias("weights")))
 
 
-def judge(docs: DataFrame, labels: DataFrame, threshold: float = -0.5) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, threshold: float = -0.25) -> DataFrame:
     """Counts, ``score`` and ``kept`` for every document.
 
     ``base_failed`` marks texts of fewer than 10 words and those with over a fifth of their
     words in repeated runs of five.  Others are kept if their mean log-likelihood ratio is at
     least ``threshold``.  A NULL text has no words.  Without labels all ratios are 0.
+    Repeated rows are each judged; an empty table gives no rows.
     """
     weights = ratio_weights(docs, labels).scalar()
     text = F.coalesce("text", F.lit(""))
@@ -86,7 +90,7 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = -0.5) -> DataFr
     def measure(words: Column) -> Column:
         score = F.aggregate(grams(words), F.lit(0.0), lambda s, g: s + F.get(F.col("weights"), g))
         return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"),
-                        (score / F.greatest(F.size(words), F.lit(1))).alias("score"))
+                        (score / F.greatest(2 * F.size(words), F.lit(1))).alias("score"))
 
     measured = docs.select("doc_id", "text", weights.alias("weights")).select("doc_id", once(words_of(F.col("text")), measure).alias("m"),
                            F.length(F.translate(text, WHITE, "")).cast("long").alias("word_chars"),
