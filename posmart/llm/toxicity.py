@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from posmart.llm.words import hash_words, text_bytes
+from posmart.llm.words import hash_words, mix, text_bytes
 
 FEATURES = 512
 FOLDS = 3
@@ -73,7 +73,10 @@ class Linear:
 
 
 def _fit(found: np.ndarray, rows: np.ndarray, earlier: np.ndarray, target: np.ndarray, used: np.ndarray) -> Linear:
-    """A model of ``target`` over the rows in ``used``."""
+    """A model of ``target`` over the rows in ``used``; one half for every text if these
+    rows are all of one class, as they tell nothing apart."""
+    if len(np.unique(target[used])) < 2:
+        return Linear(np.zeros(0, np.int64), np.zeros(0), np.zeros(earlier.shape[1]), 0.0)
     keep = used[rows]
     found, rows = found[keep], rows[keep]
     vocabulary, column, seen = np.unique(found, return_inverse=True, return_counts=True)
@@ -111,7 +114,10 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "te
     lists = rows["f"].combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, dtype=np.int64)
     found, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(rows)), sizes)
-    fold = np.arange(len(rows)) % FOLDS
+    # Copies of a text have the same features, so they share a fold.
+    alike = np.zeros(len(rows), dtype=np.uint64)
+    np.add.at(alike, owner, mix(found.view(np.uint64)))
+    fold = (mix(alike) % np.uint64(FOLDS)).astype(int)
     earlier, chain = np.zeros((len(rows), 0)), []
     for name in categories:
         target = rows[name].to_numpy().astype(float)
@@ -167,8 +173,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> Dat
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a column ``toxicity``: a struct of the three probabilities.
 
-    Without usable labels every probability is one half or less of certainty: the models
-    have no features and ``toxic`` stays at 0.5, which callers should not reject on.
+    Without labels of both classes ``toxic`` is 0.5 for every text, which callers should
+    not reject on.
     """
     chain = fit_chain(labelled_sample(docs, labels), CATEGORIES)
     return docs.withColumn("toxicity", chain_probabilities("text", chain, CATEGORIES))
