@@ -1,4 +1,4 @@
-"""Custom stateful streaming operators (``applyInPandasWithState``).
+"""Custom stateful streaming operators.
 
 Both operators keep a few bytes of state per key and look only at the current
 micro-batch's rows of that key, in broker arrival order.
@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -16,38 +18,28 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from posmart import schemas
 from posmart.operators.inventory import valid_updates
 
-RAW_OUT = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.RAW.fields)
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each transaction in broker order."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*kept, batch]).sort_by([(c, "ascending") for c in ("timestamp", "partition", "offset")])
+        place = pa.table({"id": rows["transaction_id"], "place": np.arange(len(rows))})
+        kept = rows.take(place.group_by("id").aggregate([("place", "min")])["place_min"]).to_batches()
+    for batch in kept:
+        yield batch.select(schemas.RAW_COLUMNS)
 
 
-def _make_first_arrival(columns: list[str]):
-    # Built as a closure so it is shipped to Python workers by value.
-    arrival = ["timestamp", "partition", "offset"]
-
-    def first_arrival(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            head = pdf.sort_values(arrival, kind="stable").head(1)
-            if best is None or tuple(head[arrival].iloc[0]) < tuple(best[arrival].iloc[0]):
-                best = head
-        if best is None:
-            return
-        state.update((True,))
-        yield best[columns]
-    return first_arrival
-
-
-def first_arrivals(sales: DataFrame) -> DataFrame:
+def first_arrivals(sales: DataFrame, slices: int = 1024) -> DataFrame:
     """Pass each transaction on once, at its first arrival; later copies and
-    corrections yield nothing, across micro-batches and restarts."""
+    corrections yield nothing, across micro-batches and restarts.
+
+    Of each micro-batch the earliest row of a transaction stays, found in ``slices`` that
+    hold whole transactions; the state then only has to know the ids of earlier batches.
+    """
     rows = sales.where(F.col("transaction_id").isNotNull())
-    return rows.groupBy("transaction_id").applyInPandasWithState(
-        _make_first_arrival(list(schemas.RAW_COLUMNS)), outputStructType=RAW_OUT, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    earliest = (rows.groupBy(F.pmod(F.xxhash64("transaction_id"), F.lit(slices)).alias("slice"))
+                .applyInArrow(_earliest, schemas.RAW))
+    return earliest.dropDuplicates(["transaction_id"])
 
 
 ALERT_OUT = ("partition int, offset bigint, store_id string, product string, "

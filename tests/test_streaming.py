@@ -115,6 +115,21 @@ def test_first_arrivals_across_batches_and_restart(spark, topic, scratch):
     assert_same_rows(spark_rows(got), expected, digits=9)
 
 
+def test_first_arrivals_keep_only_ids_as_state(spark, scratch):
+    # Made-up sales in two files, so in two batches, each with copies out of order.
+    at = dt.datetime(2026, 3, 1)
+    for batch in range(2):
+        rows = [(None, json.dumps({"transaction_id": f"t{k % 40 + 20 * batch}", "quantity": k}).encode(), "sales", 0, 1000 * batch + k, at, 0)
+                for k in reversed(range(120))]
+        spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    rows = state.first_arrivals(sales_rows(spark, _source(f"{scratch}/in"), keep=("timestamp", "partition", "offset")), slices=3)
+    query = start_append(rows, f"{scratch}/out", f"{scratch}/c", trigger="available_now")
+    run_to_end(query)
+    assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["dedupe"]
+    got = {r.transaction_id: r.quantity for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {**{f"t{k}": k for k in range(40)}, **{f"t{k + 20}": k for k in range(20, 40)}}
+
+
 def test_low_stock_alerts_follow_arrival_order(spark, topic, scratch):
     rows = state.low_stock_alerts(inventory_rows(spark, _source(f"{topic}/inventory")), threshold=20)
     run_to_end(start_append(rows, f"{scratch}/a", f"{scratch}/c", trigger="available_now"))
