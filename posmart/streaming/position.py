@@ -61,28 +61,43 @@ def sale_changes(messages: DataFrame) -> DataFrame:
                           F.when(own, F.col("valid.units")).alias("units"))
 
 
-def _make_keep_position():
+SLICES = 2048  # store and product pairs share Python calls and state in this many groups
+
+
+def _make_keep_positions():
     # Built as a closure so that it is shipped to Python workers by value.
-    def keep_position(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """State: the order and level of the last stock update, and the sales after it."""
-        last, level, sold = json.loads(state.get[0]) if state.exists else (None, None, {})
+    def keep_positions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """State: for each store and product the order and level of the last stock update, and
+        the sales after it."""
+        held = {(store, product): rest for store, product, *rest in json.loads(state.get[0])} if state.exists else {}
+        touched = set()
         for rows in batches:
             reports = rows[rows["level"].notna()]
-            for *place, new in reports[["moment", "broker_time", "partition", "offset", "level"]].itertuples(index=False, name=None):
-                place = [int(x) for x in place]
-                if last is None or place > last:
-                    last, level = place, int(new)
+            places = zip(*[reports[c].astype("int64").tolist() for c in ("moment", "broker_time", "partition", "offset")], strict=True)
+            for *pair, place, new in zip(reports["store_id"], reports["product"], places, reports["level"], strict=True):
+                position = held.setdefault(tuple(pair), [None, None, {}])
+                touched.add(tuple(pair))
+                if position[0] is None or list(place) > position[0]:
+                    position[:2] = list(place), int(new)
             changes = rows[rows["sale"].notna()]
-            for sale, copies, moment, units in changes[["sale", "copies", "moment", "units"]].itertuples(index=False, name=None):
+            columns = [changes[c].tolist() for c in ("store_id", "product", "sale", "copies", "moment", "units")]
+            for store, product, sale, copies, moment, units in zip(*columns, strict=True):
+                sold = held.setdefault((store, product), [None, None, {}])[2]
+                touched.add((store, product))
                 if sale not in sold or copies >= sold[sale][0]:
                     sold[sale] = [int(copies), None, 0] if pd.isna(units) else [int(copies), int(moment), int(units)]
-        sold = {s: v for s, v in sold.items() if v[1] is not None and (last is None or v[1] > last[0])}
-        state.update((json.dumps([last, level, sold]),))
-        if last is not None:
-            units = sum(v[2] for v in sold.values())
-            yield pd.DataFrame({"store_id": [key[0]], "product": [key[1]], "stock_level": [level], "as_of": [pd.Timestamp(last[0], unit="us")],
-                                "units_since": [units], "estimated_stock": [level - units]})
-    return keep_position
+        out = []
+        for pair in touched:
+            last, level, sold = held[pair]
+            sold = {s: v for s, v in sold.items() if v[1] is not None and (last is None or v[1] > last[0])}
+            held[pair][2] = sold
+            if last is not None:
+                units = sum(v[2] for v in sold.values())
+                out.append((*pair, level, pd.Timestamp(last[0], unit="us"), units, level - units))
+        state.update((json.dumps([[*pair, *position] for pair, position in held.items()]),))
+        if out:
+            yield pd.DataFrame(out, columns=POSITION.names)
+    return keep_positions
 
 
 def stock_positions(changes: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,8 +109,9 @@ def stock_positions(changes: DataFrame, updates: DataFrame) -> DataFrame:
                                             F.unix_micros("broker_time").alias("broker_time"), "partition", "offset",
                                             F.col("new_stock_level").alias("level"))
     rows = reports.unionByName(changes, allowMissingColumns=True)
-    return rows.groupBy("store_id", "product").applyInPandasWithState(
-        _make_keep_position(), POSITION, "position string", "update", GroupStateTimeout.NoTimeout)
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("store_id", "product"), F.lit(SLICES)))
+    return rows.groupBy("slice").applyInPandasWithState(
+        _make_keep_positions(), POSITION, "positions string", "update", GroupStateTimeout.NoTimeout)
 
 
 def start_sale_changes(messages: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:

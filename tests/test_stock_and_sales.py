@@ -95,6 +95,23 @@ def test_position_does_not_depend_on_batches_restarts_or_order(spark, scratch):
     assert_same_rows(spark_rows(read_changelog(spark, f"{base}/out", ["store_id", "product"], position.POSITION)), expected)
 
 
+def test_positions_share_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(position, "SLICES", 3)
+    at = dt.datetime(2026, 3, 1)
+    # Made-up stock updates of 40 products, and one sale of each after them.
+    stock = [(None, json.dumps({"store_id": 1, "product": f"p{k}", "new_stock_level": k, "timestamp": at.isoformat()}).encode(), "stock", 0, k, at, 0)
+             for k in range(40)]
+    spark.createDataFrame(stock, schemas.MESSAGE).write.parquet(f"{scratch}/stock")
+    moment = int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) + 1
+    spark.createDataFrame([("1", f"p{k}", f"s{k}", 1, moment, 2) for k in range(40)], position.CHANGE).write.parquet(f"{scratch}/changes")
+    query = position.start_positions(spark, f"{scratch}/changes", inventory_rows(spark, TopicSource(path=f"{scratch}/stock")),
+                                     f"{scratch}/out", f"{scratch}/c", "available_now")
+    run_to_end(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    got = read_changelog(spark, f"{scratch}/out", ["store_id", "product"], position.POSITION).collect()
+    assert sorted((int(r["product"][1:]), r["estimated_stock"]) for r in got) == [(k, k - 2) for k in range(40)]
+
+
 @pytest.mark.parametrize("how", ["sum", "max"])
 def test_running_totals_go_on_over_slices(spark, how):
     rng = random.Random(8)
