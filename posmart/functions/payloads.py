@@ -14,6 +14,8 @@ message is ever dropped here.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +82,11 @@ def _single(text: Column, data_type: T.DataType, use: Callable[[Column], Column]
 _RESPELLED = r"-?[0-9]+[.eE][0-9.eE+-]*|-0"
 
 
+def parse_plain(text: Column, schema: T.StructType) -> Column:
+    """Strict ``from_json``; NULL for unusable text.  Numbers read as text may be respelled."""
+    return _single(text, schema, lambda v: v)
+
+
 def parse_struct(text: Column, schema: T.StructType) -> Column:
     """Strict ``from_json``; NULL for unusable text.
 
@@ -87,7 +94,7 @@ def parse_struct(text: Column, schema: T.StructType) -> Column:
     """
     texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
     if not texts:
-        return _single(text, schema, lambda v: v)
+        return parse_plain(text, schema)
 
     def spelled(value: Column) -> Column:
         exact = value
@@ -223,15 +230,18 @@ def parse_inventory(messages: DataFrame) -> DataFrame:
     staged = hold(staged.select("partition", "offset", "broker_time",
                                 parse_struct(text, schemas.INVENTORY_PAYLOAD).alias("_p"),
                                 shape_probe(text, INVENTORY_TEXT_FIELDS).alias("_shapes")))
-    p, shapes = F.col("_p"), F.col("_shapes")
-    return staged.select(
-        "partition", "offset", "broker_time",
+    return staged.select("partition", "offset", "broker_time", *conform_update(F.col("_p"), F.col("_shapes")))
+
+
+def conform_update(p: Column, shapes: Column) -> list[Column]:
+    """Typed columns of a stock update from its parse and its :func:`shape_probe`."""
+    return [
         text_value(p, shapes, "store_id").alias("store_id"),
         text_value(p, shapes, "product").alias("product"),
         text_value(p, shapes, "product_id").alias("product_id"),
         p["new_stock_level"].alias("new_stock_level"),
         parse_event_time(p["timestamp"]).alias("event_time"),
-    )
+    ]
 
 
 # --- validation --------------------------------------------------------------
@@ -250,39 +260,42 @@ _SALE_ALL = sorted(set(schemas.DETAILED_FIELDS) | set(schemas.COMPACT_FIELDS))
 # Typed view telling a whole-number store id (required by the compact generation)
 # apart from any other JSON value.
 _SALE_TYPE_PROBE = T.StructType([T.StructField("store_id", T.LongType())])
-# Required text fields whose JSON type is checked.
-_SALE_CHECKED_TEXTS = ["transaction_id", "store_id", "event_time", "product_name", "product",
-                       "timestamp"]
+# Text fields whose JSON type is checked or read.
+_SALE_CHECKED_TEXTS = [*SALE_TEXT_FIELDS, "event_time", "timestamp"]
 
 
 def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages with ``value_text``, ``_compact`` and ``reason``: the first reason the
     payload cannot be used (not_json, missing_field, bad_type, bad_time), or NULL.
 
-    The typed, all-text and type-probe parses and the strict object check are each
-    materialised once as columns before the checks read them.
+    The typed parse and the strict object check are materialised once as columns before
+    the checks read them.  Payloads are parsed again only where these leave a question: as
+    text if a required value is NULL, to tell a missing one from one of the wrong type, and
+    for the type of the store id if the payload is compact.
     """
     decoded = messages.select(*[F.col(c) for c in keep], payload_text("value").alias("value_text"))
     text = F.col("value_text")
     staged = decoded.select(
         *[F.col(c) for c in keep], "value_text",
         parse_struct(text, schemas.SALE_PAYLOAD).alias("_typed"),
-        parse_struct(text, _all_text(_SALE_ALL)).alias("_raw"),
-        parse_struct(text, _SALE_TYPE_PROBE).alias("_probe"),
         shape_probe(text, _SALE_CHECKED_TEXTS).alias("_shapes"),
         object_keys(text).alias("_keys"))
     staged = hold(staged)
-    typed, raw, probe = F.col("_typed"), F.col("_raw"), F.col("_probe")
+    typed = F.col("_typed")
     compact = (F.when(typed["timestamp"].isNotNull(), F.lit(True))
                .otherwise(F.coalesce(F.array_contains(F.col("_keys"), "timestamp"), F.lit(False))))
     staged = hold(staged.withColumn("_compact", compact))
     compact = F.col("_compact")
 
-    def present(fields: list[str]) -> Column:
-        out = F.lit(True)
-        for f in fields:
-            out = out & raw[f].isNotNull()
-        return out
+    def present(fields: list[str], parsed: Column) -> Column:
+        return reduce(and_, [parsed[f].isNotNull() for f in fields])
+
+    complete = F.when(compact, present(COMPACT_REQUIRED, typed)).otherwise(present(DETAILED_REQUIRED, typed))
+    staged = hold(staged.select(
+        "*", complete.alias("_complete"),
+        F.when(~complete, parse_plain(text, _all_text(_SALE_ALL))).alias("_raw"),
+        F.when(compact, parse_plain(text, _SALE_TYPE_PROBE)).alias("_probe")))
+    complete, raw, probe = F.col("_complete"), F.col("_raw"), F.col("_probe")
 
     def text_ok(f: str) -> Column:
         return ~non_text(F.col("_shapes"), f)
@@ -295,10 +308,10 @@ def with_sale_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) -> Data
                       & number_ok("quantity") & number_ok("unit_price") & number_ok("total_amount"))
     compact_types = (probe["store_id"].isNotNull() & text_ok("product") & text_ok("timestamp")
                      & number_ok("quantity") & number_ok("price") & number_ok("total_amount"))
-    time_text = F.when(compact, raw["timestamp"]).otherwise(raw["event_time"])
+    time_text = F.when(compact, typed["timestamp"]).otherwise(typed["event_time"])
     reason = (F.when(F.col("_keys").isNull(), F.lit("not_json"))
-              .when(compact & ~present(COMPACT_REQUIRED), F.lit("missing_field"))
-              .when(~compact & ~present(DETAILED_REQUIRED), F.lit("missing_field"))
+              .when(~complete & compact & ~present(COMPACT_REQUIRED, raw), F.lit("missing_field"))
+              .when(~complete & ~compact & ~present(DETAILED_REQUIRED, raw), F.lit("missing_field"))
               .when(compact & ~compact_types, F.lit("bad_type"))
               .when(~compact & ~detailed_types, F.lit("bad_type"))
               .when(parse_event_time(time_text).isNull(), F.lit("bad_time")))
@@ -322,7 +335,7 @@ def with_inventory_rejection(messages: DataFrame, keep: tuple[str, ...] = ()) ->
         parse_struct(text, schemas.INVENTORY_PAYLOAD).alias("_typed"),
         parse_struct(text, _all_text(_INVENTORY_REQUIRED)).alias("_raw"),
         parse_struct(text, _INVENTORY_TYPE_PROBE).alias("_probe"),
-        shape_probe(text, ["product"]).alias("_shapes"),
+        shape_probe(text, INVENTORY_TEXT_FIELDS).alias("_shapes"),
         object_keys(text).alias("_keys"))
     staged = hold(staged)
     typed, raw, probe = F.col("_typed"), F.col("_raw"), F.col("_probe")

@@ -159,3 +159,12 @@ def test_queries_reject_text_around_an_object(spark, scratch):
     assert [r.offset for r in q.dedup_sale_messages(spark, scratch).collect()] == [0]
     report = q.payload_kind_report(spark, scratch).first()
     assert (report.compact, report.detailed, report.not_object) == (1, 0, len(NOT_ONE_VALUE))
+
+
+def test_whole_sales_are_not_parsed_again(spark, data_root):
+    from posmart.functions.payloads import with_sale_rejection
+
+    messages = spark.read.parquet(f"{data_root}/odd/sale_messages.parquet")
+    again = with_sale_rejection(messages).groupBy("reason").agg(F.count("_raw").alias("as_text"), F.count("*").alias("all")).collect()
+    found = {r["reason"]: (r["as_text"], r["all"]) for r in again}
+    assert found[None][0] == 0 and found["missing_field"][0] == found["missing_field"][1] > 0
