@@ -168,3 +168,20 @@ def test_whole_sales_are_not_parsed_again(spark, data_root):
     again = with_sale_rejection(messages).groupBy("reason").agg(F.count("_raw").alias("as_text"), F.count("*").alias("all")).collect()
     found = {r["reason"]: (r["as_text"], r["all"]) for r in again}
     assert found[None][0] == 0 and found["missing_field"][0] == found["missing_field"][1] > 0
+
+
+def test_valid_sales_are_decoded_from_the_parse_that_checked_them(spark, data_root, monkeypatch):
+    from posmart import entrypoints as q
+    from posmart.functions.payloads import parse_sales
+    from posmart.operators.feed import valid_sale_messages
+    from posmart.plans import jobs
+    from posmart.sources import tables
+    from tests.helpers import assert_same_rows, spark_rows
+
+    monkeypatch.setattr(jobs, "parse_sales", None)
+    written = []
+    append = tables.append_rows
+    monkeypatch.setattr(tables, "append_rows", lambda s, df, name: (append(s, df, name), written.append(name)))
+    q.quarantine_sale_messages(spark, f"{data_root}/odd")
+    expected = parse_sales(valid_sale_messages(spark.read.parquet(f"{data_root}/odd/sale_messages.parquet")))
+    assert_same_rows(spark_rows(jobs.raw_rows(spark, written[1])), spark_rows(expected), digits=9)
