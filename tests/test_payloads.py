@@ -12,7 +12,7 @@ from posmart import schemas
 from posmart.functions.payloads import parse_inventory, parse_sales
 from posmart.operators.feed import quarantine_inventory_messages, quarantine_sale_messages
 from tests import payload_oracle as ref
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, spark_rows
 
 # Made-up payloads for the test, covering each rule of the decoding.
 CASES = [
@@ -161,27 +161,25 @@ def test_queries_reject_text_around_an_object(spark, scratch):
     assert (report.compact, report.detailed, report.not_object) == (1, 0, len(NOT_ONE_VALUE))
 
 
-def test_whole_sales_are_not_parsed_again(spark, data_root):
+def test_whole_sales_are_not_parsed_again(messages):
     from posmart.functions.payloads import with_sale_rejection
 
-    messages = spark.read.parquet(f"{data_root}/odd/sale_messages.parquet")
     again = with_sale_rejection(messages).groupBy("reason").agg(F.count("_raw").alias("as_text"), F.count("*").alias("all")).collect()
     found = {r["reason"]: (r["as_text"], r["all"]) for r in again}
-    assert found[None][0] == 0 and found["missing_field"][0] == found["missing_field"][1] > 0
+    assert found[None][0] == 0 < found[None][1]
+    assert found["missing_field"][0] == found["missing_field"][1] > 0
 
 
-def test_valid_sales_are_decoded_from_the_parse_that_checked_them(spark, data_root, monkeypatch):
+def test_valid_sales_are_decoded_from_the_parse_that_checked_them(spark, messages, scratch, monkeypatch):
     from posmart import entrypoints as q
-    from posmart.functions.payloads import parse_sales
     from posmart.operators.feed import valid_sale_messages
     from posmart.plans import jobs
     from posmart.sources import tables
-    from tests.helpers import assert_same_rows, spark_rows
 
     monkeypatch.setattr(jobs, "parse_sales", None)
     written = []
     append = tables.append_rows
     monkeypatch.setattr(tables, "append_rows", lambda s, df, name: (append(s, df, name), written.append(name)))
-    q.quarantine_sale_messages(spark, f"{data_root}/odd")
-    expected = parse_sales(valid_sale_messages(spark.read.parquet(f"{data_root}/odd/sale_messages.parquet")))
-    assert_same_rows(spark_rows(jobs.raw_rows(spark, written[1])), spark_rows(expected), digits=9)
+    messages.write.parquet(f"{scratch}/sale_messages.parquet")
+    q.quarantine_sale_messages(spark, scratch)
+    assert_same_rows(spark_rows(jobs.raw_rows(spark, written[1])), spark_rows(parse_sales(valid_sale_messages(messages))), digits=9)
