@@ -49,7 +49,12 @@ def dedup_sale_messages(messages: DataFrame) -> DataFrame:
     its last message (a later one is a correction).  Messages without an id are
     all kept.
     """
-    objects = messages.where(object_keys(payload_text("value")).isNotNull())
+    return dedup_sale_objects(messages.where(object_keys(payload_text("value")).isNotNull()))
+
+
+def dedup_sale_objects(objects: DataFrame) -> DataFrame:
+    """:func:`dedup_sale_messages` for messages whose payloads are known to be JSON objects,
+    such as those that passed the quarantine's checks."""
     firsts = (objects.groupBy(*payload_key())
               .agg(F.min_by(F.struct(*BROKER_ORDER), _broker_key()).alias("_m"))
               .select("value", F.col("_m.partition").alias("partition"),

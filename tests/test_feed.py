@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from posmart import schemas
 from posmart.functions.payloads import parse_sales
 from posmart.operators import feed
 from tests import payload_oracle as ref
@@ -36,6 +39,19 @@ def test_dedup_sale_messages(messages):
     assert_same_rows(spark_rows(feed.dedup_sale_messages(msgs)), list(last.values()) + no_id, digits=9)
 
 
+def test_checked_messages_are_not_checked_again(spark):
+    """Made-up messages: one sent twice, one corrected, and two without a transaction id."""
+    sale = '{"transaction_id": %s, "store_id": "7", "quantity": %d}'
+    values = [sale % ('"a"', 1), sale % ('"a"', 2), sale % ('"a"', 1), sale % ('"b"', 3), sale % ("null", 4), sale % ("null", 5)]
+    start = dt.datetime(2024, 3, 1, 12)
+    sent = spark.createDataFrame([(None, v.encode(), "sales", 0, i, start + dt.timedelta(seconds=i), 0) for i, v in enumerate(values)], schemas.MESSAGE)
+    whole, lean = feed.dedup_sale_messages(sent), feed.dedup_sale_objects(sent)
+    assert sorted((r.offset, r.quantity) for r in lean.collect()) == [(1, 2), (3, 3), (4, 4), (5, 5)]
+    assert_same_rows(spark_rows(lean), spark_rows(whole))
+    parses = [str(df._jdf.queryExecution().optimizedPlan()).count("from_json(") for df in (lean, whole)]
+    assert parses[0] < parses[1]
+
+
 def test_duplicate_message_report(messages):
     msgs, local = messages
     seen_values, seen_ids, days = set(), set(), {}
