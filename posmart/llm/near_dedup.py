@@ -11,11 +11,13 @@ skipped unless a document has little else.  Every link is confirmed on the full
 
 Large groups are never expanded into pairs.  Documents with equal sets are one class
 with one posting.  Each class is first compared only with its lists' pivots: the
-documents with the most common marks, which sit in the middle of a group of copies.
-Links found there are joined into components.  What a comparison with the pivot leaves
-open is narrow.  Two documents whose shingles outside the pivot differ share at most
-what each shares with the pivot, so they can only be similar if both are small enough
-for that; all others must share a shingle that the pivot lacks, and are found by it.
+documents with the most common marks and shingles, which sit in the middle of a group
+of copies.  Links found there are joined into components, and only documents of
+different components still have to meet.  All that two of them share are marks and
+shingles that several components hold, so a document with too few of these for the
+smallest document of its list leaves it.  The rest meet in two ways.  Those with a rare shingle in common
+are found by it.  All others share common shingles only, and both must hold enough of
+those: near a group's middle such documents are already in its component.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from posmart.llm.words import hash_words, mix, shingles, text_bytes
 COORDINATES = 64
 MATCHES = 33
 PREFIX = COORDINATES - MATCHES + 1
-SHORT_LIST = 32  # longer lists of shingles are counted, not paired
+RARE = 32  # documents that may hold a shingle by which they are paired; commoner ones are counted
 FREQUENCY_BUCKETS = 1 << 18  # size of the table of mark frequencies, whatever the input
 
 
@@ -84,16 +86,23 @@ def _prefix(frequencies):
     return prefix.asNondeterministic()
 
 
+def _shingles(words: int):
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, words)
+        offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)))
+
+    return hashes.asNondeterministic()
+
+
 def _compare(words: int):
-    @F.arrow_udf("both long, extra array<long>")
+    @F.arrow_udf("both long, either long")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        extra = [np.setdiff1d(y, x, assume_unique=True) for x, y in
-                 zip(shingle_sets(a, words), shingle_sets(b, words), strict=True)]
-        sizes = np.array([len(y) for y in shingle_sets(b, words)], dtype=np.int64)
-        left = np.array([len(x) for x in extra], dtype=np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(left)]).astype(np.int32)),
-                                         pa.array(np.concatenate([*extra, np.zeros(0, np.uint64)]).view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(sizes - left), lists], ["both", "extra"])
+        sets = list(zip(shingle_sets(a, words), shingle_sets(b, words), strict=True))
+        both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets], dtype=np.int64)
+        total = np.array([len(x) + len(y) for x, y in sets], dtype=np.int64)
+        return pa.StructArray.from_arrays([pa.array(both), pa.array(total - both)], ["both", "either"])
 
     return compare.asNondeterministic()
 
@@ -124,71 +133,78 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     frequencies = spark.sparkContext.broadcast(table)
     postings = written(classes.select("rep", "n", _prefix(frequencies)("marks").alias("p"))
                        .select("rep", "n", "p.common", F.explode("p.marks").alias("mark")))
-    lists = (postings.groupBy("mark").agg(F.count("rep").alias("members"), F.min("n").alias("least"),
-                                          F.max(F.struct("common", "rep", "n")).alias("pivot")).where("members > 1"))
-    shared = written(postings.join(lists, "mark").select(
-        "mark", "rep", "n", "least", F.col("pivot.rep").alias("pivot"), F.col("pivot.n").alias("pivot_n")))
-
-    members = shared.select(F.col("rep").alias("id")).distinct()
-    signed = written(classes.select(F.col("rep").alias("id"), "n", "marks").join(members, "id")
-                     .join(texts.where("id IS NOT NULL"), "id"))
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs that collide often enough, with what their full sets have in common."""
-        left, right = (signed.select(F.col("id").alias(c), F.col("marks").alias("m" + c)) for c in "ab")
-        often = written(pairs.join(left, "a").join(right, "b")
-                        .where(F.size(F.array_intersect("ma", "mb")) >= MATCHES).select("a", "b"))
-        left, right = (signed.select(F.col("id").alias(c), F.col("n").alias("n" + c), F.col("text").alias("t" + c)) for c in "ab")
-        return written(often.join(left, "a").join(right, "b")
-                       .select("a", "b", "na", "nb", _compare(words)("ta", "tb").alias("c")).select("a", "b", "na", "nb", "c.*"))
-
+    lists = postings.groupBy("mark").count().where("count > 1").select("mark")
+    rows = written(postings.join(lists, "mark").withColumn("label", F.col("rep")))
     percent = round(similarity * 100)
-    similar = F.expr(f"100 * both >= {percent} * (na + nb - both)")
+
+    def reach(shared: Column, n: Column) -> Column:
+        """``percent`` times the size of the largest set that one of ``n`` shingles can be similar to by ``shared`` ones."""
+        return (100 + percent) * shared - percent * n
+
+    def still_open(rows: DataFrame, held: DataFrame, enough: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows of documents that share ``enough`` parts (marks or shingles) with other
+        components to be similar to one in their list, and the parts that are so shared."""
+        lists = rows.groupBy("mark").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("n").alias("least")).where("x != y")
+        rows = rows.select("mark", "rep", "n", "common", "label").join(lists.select("mark", "least"), "mark")
+        held = held.select("rep", "part").join(rows.select("rep", "label").distinct(), "rep")
+        holders = held.groupBy("part").agg(F.count("rep").alias("holders"), F.min("label").alias("x"), F.max("label").alias("y"))
+        held = written(held.join(holders.where("x != y").select("part", "holders"), "part"))
+        counts = held.groupBy("rep").agg(F.count("part").alias("shared"), F.count_if(F.col("holders") > RARE).alias("often"))
+        return written(rows.join(counts, "rep").where(enough)), held
 
     def sizes_fit(a: str, b: str) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    with_pivot = compared(shared.where((F.col("rep") != F.col("pivot")) & sizes_fit("n", "pivot_n"))
-                          .select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct())
-    first = with_pivot.where(similar).select("a", "b")
-    groups = connected_components(first).select(F.col("node").alias("rep"), F.col("root").alias("label"))
-
-    # Shingles that the pivot lacks but documents of several components hold.  Short lists
-    # are paired; what many hold counts as if it belonged to the pivot.
-    extras = with_pivot.select(F.col("a").alias("pivot"), F.col("b").alias("rep"), F.explode("extra").alias("shingle"))
-    extras = extras.join(groups, "rep", "left").withColumn("label", F.coalesce("label", "rep"))
-    holders = (extras.groupBy("pivot", "shingle")
-               .agg(F.count("rep").alias("held"), F.min("label").alias("x"), F.max("label").alias("y")).where("x != y"))
-    extras = written(extras.join(holders.drop("x", "y"), ["pivot", "shingle"]))
-    left, right = (extras.where(F.col("held") <= SHORT_LIST)
-                   .select("pivot", "shingle", F.col("rep").alias(c), F.col("label").alias("label" + c)) for c in "ab")
-    alike = left.join(right, ["pivot", "shingle"]).where("labela < labelb").select("a", "b")
-    absorbed = extras.where(F.col("held") > SHORT_LIST).groupBy("pivot", "rep").agg(F.count("shingle").alias("more"))
-
-    # The largest document that each one can be similar to by what it shares with the pivot.
-    both = with_pivot.select(F.col("a").alias("pivot"), F.col("b").alias("rep"), "both").join(absorbed, ["pivot", "rep"], "left")
-    both = both.select("pivot", "rep", (F.col("both") + F.coalesce("more", F.lit(0))).alias("both"))
-    held = F.when(F.col("rep") == F.col("pivot"), F.col("n")).otherwise(F.col("both"))
-    rows = (shared.join(both, ["pivot", "rep"], "left").join(groups, "rep", "left")
-            .select("mark", "rep", "n", "least", F.coalesce("label", "rep").alias("label"),
-                    F.coalesce(held * (100 + percent) / percent - F.col("n"), F.lit(float("inf"))).alias("reach"))
-            .where(F.col("reach") >= F.col("least") - 0.001))
-    several = rows.groupBy("mark").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-    rows = written(rows.join(several.select("mark"), "mark"))
-    posted = rows.groupBy("rep").agg(F.expr("bit_or(shiftleft(1L, mark & 63))").alias("posted"))  # a bit for each coordinate
-    rows = written(rows.join(posted, "rep").join(signed.select(F.col("id").alias("rep"), "marks"), "rep"))
-    # Two documents meet under the first mark that both are still posted under, not under each.
-    meet = F.filter(F.array_intersect("marksa", "marksb"), lambda m: F.getbit(
-        F.col("posteda").bitwiseAND(F.col("postedb")), m.bitwiseAND(63)) == 1)
-    left, right = (rows.select("mark", *[F.col(x).alias(x + c) for x in ("rep", "n", "label", "reach", "posted", "marks")]) for c in "ab")
-    small = (left.join(right, "mark")
-             .where((F.col("labela") < F.col("labelb")) & sizes_fit("na", "nb")
-                    & (F.col("nb") <= F.col("reacha") + 0.001) & (F.col("na") <= F.col("reachb") + 0.001)
-                    & (F.size(F.array_intersect("marksa", "marksb")) >= MATCHES)
-                    & (meet[0] == F.col("mark")))
-             .select(F.col("repa").alias("a"), F.col("repb").alias("b")))
-
-    links = first.unionByName(compared(small.unionByName(alike).distinct()).where(similar).select("a", "b"))
+    by_marks = F.col("shared") >= MATCHES
+    by_shingles = reach(F.col("shared"), F.col("n")) >= percent * F.col("least")
+    rows, held = still_open(rows, classes.select("rep", F.explode("marks").alias("part")), by_marks)
+    kept = written(texts.join(rows.select(F.col("rep").alias("id")).distinct(), "id"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar."""
+        left, right = (kept.select(F.col("id").alias(c), F.col("text").alias("t" + c)) for c in "ab")
+        return written(pairs.join(left, "a").join(right, "b").select("a", "b", _compare(words)("ta", "tb").alias("c"))
+                       .where(f"100 * c.both >= {percent} * c.either").select("a", "b"))
+
+    def with_pivots(rows: DataFrame) -> DataFrame:
+        """Links between each list's documents and the one with the most common parts."""
+        pivots = rows.groupBy("mark").agg(F.max(F.struct("common", F.col("shared") + F.col("often"), "rep", "n", "label")).alias("pivot"))
+        pairs = rows.join(pivots, "mark").where((F.col("label") != F.col("pivot.label")) & sizes_fit("n", "pivot.n"))
+        return similar(pairs.select(F.col("pivot.rep").alias("a"), F.col("rep").alias("b")).distinct())
+
+    def labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+        groups = connected_components(links).select(F.col("node").alias("rep"), "root")
+        return rows.join(groups, "rep", "left").withColumn("label", F.coalesce("root", "rep"))
+
+    first = with_pivots(rows)
+    rows, _ = still_open(labelled(rows, first), held, by_marks)
+    held = written(kept.join(rows.select(F.col("rep").alias("id")).distinct(), "id")
+                   .select(F.col("id").alias("rep"), F.explode(_shingles(words)("text")).alias("part")))
+    rows, held = still_open(rows, held, by_shingles)
+    first = first.unionByName(with_pivots(rows))  # of other components; shingles tell a group's middle more exactly than marks
+    rows = labelled(rows, first)
+    for _ in range(2):  # whoever leaves a list takes shingles along that others counted on
+        rows, held = still_open(rows, held, by_shingles)
+
+    sizes = rows.groupBy("rep").agg(F.min("n").alias("n"), F.max("often").alias("often"))
+    rare = written(held.where(F.col("holders") <= RARE).join(sizes, "rep"))
+    left, right = (rare.select("part", *[F.col(x).alias(x + c) for x in ("rep", "label", "n", "often")]) for c in "ab")
+    by_rare = (left.join(right, "part").where((F.col("labela") < F.col("labelb")) & sizes_fit("na", "nb"))
+               .groupBy(F.col("repa").alias("a"), F.col("repb").alias("b"), "na", "nb", "oftena", "oftenb").count()
+               .where(reach(F.least("oftena", "oftenb") + F.col("count"), F.col("na")) >= percent * F.col("nb")).select("a", "b"))
+
+    # One of two documents of different components is outside the list's main component.
+    rows = rows.withColumn("reach", reach(F.col("often"), F.col("n"))).where(F.col("reach") >= percent * F.col("least"))
+    main = rows.groupBy("mark").agg(F.max_by("label", "reach").alias("main"), F.min("label").alias("x"), F.max("label").alias("y"))
+    rows = written(rows.join(main.where("x != y").select("mark", "main"), "mark"))
+    left, right = (rows.select("mark", "main", *[F.col(x).alias(x + c) for x in ("rep", "label", "n", "reach")]) for c in "ab")
+    by_common = (left.where("labela != main").join(right.drop("main"), "mark")
+                 .where(((F.col("labelb") == F.col("main")) | (F.col("labela") < F.col("labelb"))) & sizes_fit("na", "nb")
+                        & (F.col("reacha") >= percent * F.col("nb")) & (F.col("reachb") >= percent * F.col("na")))
+                 .select(F.col("repa").alias("a"), F.col("repb").alias("b")))
+
+    pairs = by_rare.unionByName(by_common).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = first.unionByName(similar(pairs))
     groups = connected_components(links)
     ids = groups.join(groups.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
     named = classes.join(ids, classes["rep"] == ids["node"], "left").select(
